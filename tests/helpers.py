@@ -1,0 +1,43 @@
+"""Comparison helpers for tests: rows as sorted tuples, floats with tolerance."""
+
+import math
+
+import duckdb
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def rows(df, cols=None):
+    cols = cols or df.columns
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()),
+                  key=repr)
+
+
+def duck_rows(sql, tables, cols):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, path in tables.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    out = [dict(zip(names, r)) for r in res.fetchall()]
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in out), key=repr)
+
+
+def assert_same(actual, expected, rel=1e-9):
+    assert len(actual) == len(expected), (len(actual), len(expected))
+    for a, e in zip(actual, expected):
+        assert len(a) == len(e)
+        for x, y in zip(a, e):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, e)
+            else:
+                assert x == y, (a, e)
