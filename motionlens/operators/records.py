@@ -7,6 +7,8 @@ by message, session and device.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +29,21 @@ def inspect_records(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(records: DataFrame, keep_text: bool = False) -> DataFrame:
+def decode_records(records: DataFrame, keep_text: bool = False,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One row per record with its decoded reading.
 
     Columns: ``partition``, ``offset``, ``arrival_time`` (the record
     timestamp), ``is_object`` (the value is a JSON object), the nine reading
-    fields and ``event_time``.  ``keep_text`` also keeps ``value_text``."""
+    fields and ``event_time``.  ``keep_text`` also keeps ``value_text``;
+    ``carry`` names further input columns to pass through."""
     text = F.col("value").cast("string")
     staged = records.select(
         "partition", "offset", F.col("timestamp").alias("arrival_time"),
-        text.alias("value_text"),
+        text.alias("value_text"), *carry,
     ).select("*", J.parse_once(J.parse_lenient(F.col("value_text"))).alias("_v"))
     decoded = staged.select(
-        "partition", "offset", "arrival_time", "value_text",
+        "partition", "offset", "arrival_time", "value_text", *carry,
         J.is_object(F.col("value_text"), F.col("_v")).alias("is_object"),
         *decode_reading_fields(F.col("_v")),
     ).withColumn("event_time", event_time("timestamp"))
