@@ -50,11 +50,20 @@ def append_new_rows(batch: DataFrame, path: str, key: Sequence[str],
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         touched = fresh.select(*partition_by).distinct()
-        existing_keys = existing.join(touched, list(partition_by), "left_semi").select(*key)
+        existing_keys = _semi_null_safe(existing, touched, partition_by).select(*key)
         fresh = fresh.join(existing_keys, _null_safe(fresh, existing_keys, key), "left_anti")
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def _semi_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, "left_semi")
+
+
 def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]):
     cond = None
     for k in key:
