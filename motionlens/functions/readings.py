@@ -68,7 +68,10 @@ def key_from_fields(timestamp: Column, sensor_type: Column) -> Column:
 def encode_reading(cols: dict[str, Column] | None = None) -> Column:
     """JSON text of a reading with its nine fields in order, nulls written out."""
     cols = cols or {name: F.col(name) for name in READING_COLUMNS}
-    return F.to_json(
+    text = F.to_json(
         F.struct(*[cols[name].alias(name) for name in READING_COLUMNS]),
         {"ignoreNullFields": "false"},
     )
+    # to_json quotes non-finite doubles; write them as bare tokens so the
+    # value decodes back to the same numbers.
+    return F.regexp_replace(text, r'"(x|y|z)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
