@@ -30,7 +30,7 @@ def detect_activity(spark: SparkSession, folder: str,
     run = new_run_dir(spark, "detect_activity")
     src = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
     _run(jobs.start_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
-    return spark.read.parquet(f"{run}/activity").select(*ACTIVITY_COLUMNS)
+    return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
 
 
 def provisional_windows(spark: SparkSession, folder: str,
@@ -91,4 +91,4 @@ def uploads_to_activity_stream(spark: SparkSession, folder: str,
     run = new_run_dir(spark, "uploads_to_activity")
     src = read_table_stream(spark, folder, "uploads", UPLOAD_SCHEMA)
     _run(jobs.start_uploads_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
-    return spark.read.parquet(f"{run}/activity").select(*ACTIVITY_COLUMNS)
+    return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)

@@ -15,6 +15,17 @@ from motionlens.sources.sinks import UpsertLog, append_new_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Layout of an activity table written by the detectors.
+ACTIVITY_SINK_SCHEMA = (
+    "event_timestamp TIMESTAMP, sessionId STRING, deviceId STRING, activity STRING, "
+    "confidence DOUBLE, avg_magnitude DOUBLE, event_date DATE"
+)
+
+
+def read_activity_sink(spark, path: str) -> DataFrame:
+    """The rows a detector committed to ``path`` (none yet is an empty table)."""
+    return spark.read.schema(ACTIVITY_SINK_SCHEMA).parquet(path)
+
 
 def watermarked_readings(records: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Kept readings of a record stream with the event-time watermark.
