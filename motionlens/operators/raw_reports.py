@@ -127,11 +127,12 @@ def late_readings(kept: DataFrame, settings: DetectorSettings) -> DataFrame:
     per = settings.windows_per_reading
     wm = F.col("max_before") - F.lit(settings.watermark_seconds * _US)
     last_end = F.col("_t") - F.pmod(F.col("_t"), F.lit(slide)) + F.lit(length)
-    # Windows containing t end at last_end, last_end - slide, ...; those ending
-    # at or before the watermark are lost.
+    # Windows containing t end at last_end - k * slide for k = 0 .. per - 1;
+    # those ending at or before the watermark (k >= (last_end - wm) / slide)
+    # are lost.
     lost = F.when(wm.isNull(), F.lit(0)).otherwise(
         F.greatest(F.lit(0), F.least(F.lit(per),
-                   F.floor((wm - last_end) / F.lit(slide)) + 1)))
+                   F.lit(per) - F.ceil((last_end - wm) / F.lit(slide)))))
     late = wm.isNotNull() & (F.col("_t") < wm)
     scored = marked.select("deviceId", late.alias("_late"), lost.alias("_lost"),
                            F.when(late, (wm - F.col("_t")) / F.lit(float(_US))).alias("_behind"))
