@@ -62,6 +62,14 @@ def _field(v: Column, path: str) -> Column:
     return F.variant_get(v, f"$.{path}", "variant")
 
 
+def field(v: Column, path: str) -> Column:
+    """The value at ``path`` as a VARIANT; NULL when the key is missing.
+
+    Reading a field once and typing it with the ``as_*`` helpers is cheaper
+    than looking the path up for every check."""
+    return _field(v, path)
+
+
 def json_type(v: Column, path: str) -> Column:
     """Spark's name for the JSON type at ``path``: STRING, BIGINT, DECIMAL(p,s),
     DOUBLE, BOOLEAN, VOID (null), OBJECT<...>, ARRAY<...>; NULL when missing."""
@@ -73,31 +81,44 @@ def has_field(v: Column, path: str) -> Column:
     return _field(v, path).isNotNull()
 
 
+def as_string(f: Column) -> Column:
+    """A field VARIANT as a string, only if it holds a JSON string."""
+    s = F.variant_get(f, "$", "string")
+    return F.when((F.schema_of_variant(f) == "STRING") & ~s.startswith(_MARK), s)
+
+
+def as_long(f: Column) -> Column:
+    return F.when(F.schema_of_variant(f) == "BIGINT", F.try_variant_get(f, "$", "bigint"))
+
+
+def as_int(f: Column) -> Column:
+    return F.when(F.schema_of_variant(f) == "BIGINT", F.try_variant_get(f, "$", "int"))
+
+
+def as_double(f: Column) -> Column:
+    t = F.schema_of_variant(f)
+    expr = F.when((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"),
+                  F.variant_get(f, "$", "double"))
+    s = F.variant_get(f, "$", "string")
+    for token, number in _MARKED.items():
+        expr = expr.when((t == "STRING") & (s == _MARK + token), F.lit(number))
+    return expr
+
+
 def get_string(v: Column, path: str) -> Column:
-    s = F.try_variant_get(v, f"$.{path}", "string")
-    return F.when((json_type(v, path) == "STRING") & ~s.startswith(_MARK), s)
+    return as_string(_field(v, path))
 
 
 def get_long(v: Column, path: str) -> Column:
-    return F.when(json_type(v, path) == "BIGINT",
-                  F.try_variant_get(v, f"$.{path}", "bigint"))
+    return as_long(_field(v, path))
 
 
 def get_int(v: Column, path: str) -> Column:
-    return F.when(json_type(v, path) == "BIGINT",
-                  F.try_variant_get(v, f"$.{path}", "int"))
+    return as_int(_field(v, path))
 
 
 def get_double(v: Column, path: str) -> Column:
-    t = json_type(v, path)
-    s = F.try_variant_get(v, f"$.{path}", "string")
-    expr = F.when(
-        (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"),
-        F.try_variant_get(v, f"$.{path}", "double"),
-    )
-    for token, number in _MARKED.items():
-        expr = expr.when((t == "STRING") & (s == _MARK + token), F.lit(number))
-    return expr
+    return as_double(_field(v, path))
 
 
 def is_json_object_value(v: Column, path: str) -> Column:

@@ -23,20 +23,31 @@ READING_FIELDS: tuple[tuple[str, T.DataType], ...] = (
 READING_COLUMNS: tuple[str, ...] = tuple(name for name, _ in READING_FIELDS)
 READING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in READING_FIELDS])
 
-_GETTERS = {
-    T.LongType(): J.get_long,
-    T.IntegerType(): J.get_int,
-    T.DoubleType(): J.get_double,
-    T.StringType(): J.get_string,
+_TYPERS = {
+    T.LongType(): J.as_long,
+    T.IntegerType(): J.as_int,
+    T.DoubleType(): J.as_double,
+    T.StringType(): J.as_string,
 }
 
 
-def decode_reading_fields(parsed: Column) -> list[Column]:
-    """The nine typed reading fields read from a parsed JSON value.
+def reading_field_variants(parsed: Column) -> list[Column]:
+    """The nine reading fields of a parsed value as VARIANT columns named
+    ``_f_<field>`` (NULL when missing or when the value is not an object)."""
+    return [J.field(parsed, name).alias(f"_f_{name}") for name, _ in READING_FIELDS]
+
+
+def type_reading_fields() -> list[Column]:
+    """Typed reading fields from the ``_f_<field>`` columns.
 
     Missing or mistyped fields are NULL; a value that is not an object gives
     NULL for every field."""
-    return [_GETTERS[t](parsed, name).alias(name) for name, t in READING_FIELDS]
+    return [_TYPERS[t](F.col(f"_f_{name}")).alias(name) for name, t in READING_FIELDS]
+
+
+def decode_reading_fields(parsed: Column) -> list[Column]:
+    """The nine typed reading fields read directly from a parsed JSON value."""
+    return [_TYPERS[t](J.field(parsed, name)).alias(name) for name, t in READING_FIELDS]
 
 
 def event_time(nanos_column: str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from motionlens.functions import json_values as J
 from motionlens.functions.readings import (
-    READING_COLUMNS, decode_reading_fields, event_time, encode_reading, key_from_fields,
-    magnitude,
+    READING_COLUMNS, encode_reading, event_time, key_from_fields, magnitude,
+    reading_field_variants, type_reading_fields,
 )
 from motionlens.config import DetectorSettings
 
@@ -42,10 +42,14 @@ def decode_records(records: DataFrame, keep_text: bool = False,
         "partition", "offset", F.col("timestamp").alias("arrival_time"),
         text.alias("value_text"), *carry,
     ).select("*", J.parse_once(J.parse_lenient(F.col("value_text"))).alias("_v"))
-    decoded = staged.select(
+    fields = staged.select(
         "partition", "offset", "arrival_time", "value_text", *carry,
         J.is_object(F.col("value_text"), F.col("_v")).alias("is_object"),
-        *decode_reading_fields(F.col("_v")),
+        *reading_field_variants(F.col("_v")),
+    )
+    decoded = fields.select(
+        "partition", "offset", "arrival_time", "value_text", *carry, "is_object",
+        *type_reading_fields(),
     ).withColumn("event_time", event_time("timestamp"))
     return decoded if keep_text else decoded.drop("value_text")
 

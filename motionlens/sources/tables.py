@@ -36,8 +36,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of table ``name``; see ``spread_input``."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    Decoding JSON is CPU-bound, and a table stored as one unsplittable row
+    group would otherwise be decoded by one task.  A table of many files
+    already has more splits than slots and is left as it is, so large inputs
+    pay no extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
