@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators.records import decode_records, kept_readings
+from motionlens.plans import sql_fragments as sql
 from motionlens.operators.windows import detect_activity, label_windows, window_stats
 from motionlens.session import use_utc
 from motionlens.sources.sinks import write_partitioned
@@ -62,3 +63,42 @@ def window_mean_tumbling(spark: SparkSession, folder: str,
     """Activity per non-overlapping window (slide equal to length)."""
     tumbling = settings.tumbling()
     return detect_activity(accelerometer_readings(spark, folder, tumbling), tumbling)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+def _windows_sql(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
+    return f"""
+SELECT ws_us, {keys}, count(*) AS readings, count(magnitude) AS magnitudes,
+       avg(magnitude) AS m, stddev_samp(magnitude) AS sd
+FROM ({sql.sliding(keys, length_s, slide_s)}) GROUP BY ALL
+"""
+
+
+def _activity_sql(keys: str, windows: str, length_s: int = 10) -> str:
+    return f"""
+SELECT make_timestamp(ws_us + {length_s * 1000000}) AS event_timestamp, {keys},
+       {sql.band('m')} AS activity, {sql.confidence('m')} AS confidence, m AS avg_magnitude
+FROM ({windows})
+"""
+
+
+BACKFILL_ACTIVITY_SQL = _activity_sql("sessionId, deviceId", _windows_sql("sessionId, deviceId"))
+
+WINDOW_MEAN_SQL = f"""
+SELECT make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 10000000) AS window_end,
+       sessionId, deviceId, readings, m AS avg_magnitude
+FROM ({_windows_sql("sessionId, deviceId")})
+"""
+
+WINDOW_STDDEV_SQL = f"""
+SELECT make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 10000000) AS window_end,
+       sessionId, deviceId, magnitudes AS readings, m AS avg_magnitude, sd AS stddev_magnitude
+FROM ({_windows_sql("sessionId, deviceId")})
+"""
+
+WINDOW_BY_MESSAGE_SQL = _activity_sql("messageId, sessionId, deviceId",
+                                      _windows_sql("messageId, sessionId, deviceId"))
+
+WINDOW_MEAN_TUMBLING_SQL = _activity_sql("sessionId, deviceId",
+                                         _windows_sql("sessionId, deviceId", 10, 10))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators.replay import replayed_windows
 from motionlens.operators.windows import label_windows
+from motionlens.plans import sql_fragments as sql
 from motionlens.plans.detection import accelerometer_readings
 
 
@@ -24,3 +25,34 @@ def upsert_provisional_windows(spark: SparkSession, folder: str,
     micro-batch: every window with a counted reading, open ones included."""
     w = replayed_windows(accelerometer_readings(spark, folder, settings), settings)
     return w.select("window_start", "window_end", "sessionId", "deviceId", "readings", "avg_magnitude")
+
+
+def _replay_sql() -> str:
+    return f"""
+WITH k AS (SELECT *, date_trunc('minute', arrival_time) AS batch FROM ({sql.KEPT_READINGS})),
+b AS (SELECT batch, max(t_us) AS m FROM k GROUP BY batch),
+c AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - 10000000 AS w_prev FROM b),
+x AS (SELECT k.sessionId, k.deviceId, k.magnitude, c.w_prev,
+             (k.t_us // 2000000 - r.i) * 2000000 AS ws_us
+      FROM k JOIN c USING (batch) CROSS JOIN range(5) AS r(i))
+SELECT ws_us, sessionId, deviceId, count(*) AS readings, avg(magnitude) AS m,
+       ws_us + 10000000 <= (SELECT max(t_us) FROM k) - 10000000 AS emitted
+FROM x WHERE w_prev IS NULL OR ws_us + 10000000 > w_prev
+GROUP BY ALL
+"""
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+REPLAY_ACTIVITY_STREAM_SQL = f"""
+SELECT make_timestamp(ws_us + 10000000) AS event_timestamp, sessionId, deviceId,
+       {sql.band('m')} AS activity, {sql.confidence('m')} AS confidence, m AS avg_magnitude
+FROM ({_replay_sql()}) WHERE emitted
+"""
+
+UPSERT_PROVISIONAL_WINDOWS_SQL = f"""
+SELECT make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 10000000) AS window_end,
+       sessionId, deviceId, readings, m AS avg_magnitude
+FROM ({_replay_sql()})
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionlens.operators import reports as R
 from motionlens.operators.activity_table import activity_table, decode_activity_records
 from motionlens.operators.ordered import exact_median
+from motionlens.plans import sql_fragments as sql
 from motionlens.session import use_utc
 from motionlens.sources.tables import read_table
 
@@ -133,3 +134,132 @@ def write_dashboard(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Refresh every panel table under ``out_dir`` (one Parquet table each)."""
     for name, df in dashboard_panels(_table(spark, folder)).items():
         df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+_T = f"({sql.ACTIVITY_TABLE})"
+
+UPSERT_ACTIVITY_SQL = f"""
+SELECT event_timestamp, sessionId, deviceId, activity, confidence, avg_magnitude, "offset" FROM {_T}
+"""
+
+CURRENT_ACTIVITY_SQL = f"""
+SELECT deviceId, event_timestamp, sessionId, activity, confidence, avg_magnitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY deviceId
+      ORDER BY event_timestamp DESC, sessionId DESC NULLS LAST) AS rn FROM {_T})
+WHERE rn = 1
+"""
+
+MAGNITUDE_SERIES_SQL = f"""
+SELECT deviceId, date_trunc('minute', event_timestamp) AS bucket_start, count(*) AS windows,
+       avg(avg_magnitude) AS avg_magnitude
+FROM {_T} GROUP BY ALL
+"""
+
+_SEGMENTS = f"""
+SELECT sessionId, deviceId, any_value(activity) AS activity, min(event_timestamp) AS first_end,
+       max(event_timestamp) AS last_end, count(*) AS windows
+FROM (SELECT *, sum(starts) OVER (PARTITION BY sessionId, deviceId ORDER BY event_timestamp
+                                  ROWS UNBOUNDED PRECEDING) AS seg
+      FROM (SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
+                             OR event_timestamp - lag(event_timestamp) OVER w > INTERVAL 2 SECOND
+                             OR activity IS DISTINCT FROM lag(activity) OVER w THEN 1 ELSE 0 END AS starts
+            FROM {_T} WINDOW w AS (PARTITION BY sessionId, deviceId ORDER BY event_timestamp)))
+GROUP BY sessionId, deviceId, seg
+"""
+
+ACTIVITY_TIMELINE_SQL = _SEGMENTS
+
+ACTIVITY_DISTRIBUTION_SQL = f"""
+SELECT activity, count(*) AS windows, count(*) / sum(count(*)) OVER () AS share
+FROM {_T} GROUP BY activity
+"""
+
+RECENT_ACTIVITY_SQL = f"""
+SELECT event_timestamp, sessionId, deviceId, activity, confidence, avg_magnitude, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY event_timestamp DESC, deviceId ASC NULLS LAST,
+                                     sessionId ASC NULLS LAST) AS INTEGER) AS rank FROM {_T})
+WHERE rank <= 100
+"""
+
+RECENT_ACTIVITY_BY_DEVICE_SQL = f"""
+SELECT event_timestamp, sessionId, deviceId, activity, confidence, avg_magnitude, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY deviceId
+      ORDER BY event_timestamp DESC, sessionId ASC NULLS LAST) AS INTEGER) AS rank FROM {_T})
+WHERE rank <= 5
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId, deviceId, min(event_timestamp) AS first_end, max(event_timestamp) AS last_end,
+       count(*) AS windows,
+       count(*) FILTER (WHERE activity = 'stationary') AS stationary,
+       count(*) FILTER (WHERE activity = 'walking') AS walking,
+       count(*) FILTER (WHERE activity = 'running') AS running,
+       count(*) FILTER (WHERE activity = 'sprinting') AS sprinting,
+       avg(avg_magnitude) AS mean_magnitude
+FROM {_T} GROUP BY ALL
+"""
+
+DEVICE_DAILY_ACTIVITY_SQL = f"""
+SELECT deviceId, CAST(event_timestamp AS DATE) AS day, activity, count(*) AS windows
+FROM {_T} GROUP BY ALL
+"""
+
+ACTIVITY_TRANSITIONS_SQL = f"""
+SELECT from_activity, to_activity, count(*) AS pairs,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_activity) AS share
+FROM (SELECT a.activity AS from_activity, b.activity AS to_activity
+      FROM {_T} a JOIN {_T} b
+        ON a.sessionId IS NOT DISTINCT FROM b.sessionId AND a.deviceId IS NOT DISTINCT FROM b.deviceId
+       AND b.event_timestamp = a.event_timestamp + INTERVAL 2 SECOND)
+GROUP BY from_activity, to_activity
+"""
+
+ACTIVITY_BY_HOUR_OF_DAY_SQL = f"""
+SELECT hour, activity, count(*) AS windows,
+       count(*) / sum(count(*)) OVER (PARTITION BY hour) AS share
+FROM (SELECT CAST(hour(event_timestamp) AS INTEGER) AS hour, activity FROM {_T})
+GROUP BY hour, activity
+"""
+
+TOP_ACTIVE_DEVICES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY active_windows DESC, deviceId ASC NULLS LAST) AS INTEGER) AS rank,
+       deviceId, active_windows, windows
+FROM (SELECT deviceId,
+             count(*) FILTER (WHERE activity IN ('walking', 'running', 'sprinting')) AS active_windows,
+             count(*) AS windows
+      FROM {_T} GROUP BY ALL)
+WHERE active_windows > 0
+QUALIFY rank <= 10
+"""
+
+LONGEST_SEGMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY span_seconds DESC, windows DESC, sessionId ASC NULLS LAST,
+                                  deviceId ASC NULLS LAST, first_end ASC NULLS LAST) AS INTEGER) AS rank,
+         sessionId, deviceId, activity, first_end, last_end, windows, span_seconds
+  FROM (SELECT *, CAST(epoch(last_end) - epoch(first_end) AS BIGINT) AS span_seconds FROM ({_SEGMENTS})))
+WHERE rank <= 20
+"""
+
+MAGNITUDE_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN isfinite(avg_magnitude) THEN CAST(floor(avg_magnitude) AS BIGINT) END AS bin,
+       activity, count(*) AS windows
+FROM {_T} GROUP BY ALL
+"""
+
+DAILY_ACTIVE_DEVICES_SQL = f"""
+SELECT CAST(event_timestamp AS DATE) AS day, count(DISTINCT deviceId) AS devices,
+       count(DISTINCT (sessionId, deviceId)) FILTER (WHERE sessionId IS NOT NULL AND deviceId IS NOT NULL) AS sessions,
+       count(*) AS windows
+FROM {_T} GROUP BY ALL
+"""
+
+EMISSION_LATENCY_SQL = f"""
+SELECT date_trunc('hour', arrival_time) AS hour, count(*) AS records, min(d) AS min_delay,
+       median(d) AS median_delay, max(d) AS max_delay
+FROM (SELECT *, (epoch_us(arrival_time) - epoch_us(event_timestamp)) / 1e6 AS d
+      FROM ({sql.DECODED_ACTIVITY}) WHERE event_timestamp IS NOT NULL)
+GROUP BY ALL
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.functions.activity_values import ACTIVITY_COLUMNS
 from motionlens.operators.reports import activity_distribution
+from motionlens.plans import sql_fragments as sql
+from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, WINDOW_MEAN_SQL
 from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.sinks import UpsertLog
 from motionlens.sources.tables import TOPIC_RECORD_SCHEMA, UPLOAD_SCHEMA, read_table_stream
@@ -92,3 +94,36 @@ def uploads_to_activity_stream(spark: SparkSession, folder: str,
     src = read_table_stream(spark, folder, "uploads", UPLOAD_SCHEMA)
     _run(jobs.start_uploads_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above: what each sink holds once every
+# record has been read.
+
+DETECT_ACTIVITY_SQL = f"""
+SELECT * FROM ({BACKFILL_ACTIVITY_SQL})
+WHERE epoch_us(event_timestamp) <= (SELECT max(t_us) FROM ({sql.KEPT_READINGS})) - 10000000
+"""
+
+PROVISIONAL_WINDOWS_SQL = f"""
+SELECT window_start, window_end, sessionId, deviceId, avg_magnitude FROM ({WINDOW_MEAN_SQL})
+"""
+
+ARCHIVE_RAW_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS arrival_time,
+       CAST("timestamp" AS DATE) AS arrival_date, decode(key) AS key, decode(value) AS value
+FROM sensor_records
+"""
+
+ARCHIVE_ACTIVITY_SQL = f"""
+SELECT "partition", "offset", arrival_time, event_timestamp, sessionId, deviceId, activity,
+       confidence, avg_magnitude, CAST(event_timestamp AS DATE) AS event_date
+FROM ({sql.DECODED_ACTIVITY})
+"""
+
+ACTIVITY_DISTRIBUTION_STREAM_SQL = f"""
+SELECT activity, count(*) AS windows, count(*) / sum(count(*)) OVER () AS share FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_timestamp, sessionId, deviceId
+                               ORDER BY "partition", "offset") AS rn
+  FROM ({sql.DECODED_ACTIVITY}))
+WHERE rn = 1 GROUP BY activity
+"""
