@@ -15,6 +15,7 @@ from motionlens.functions.activity_values import ACTIVITY_COLUMNS
 from motionlens.operators.reports import activity_distribution
 from motionlens.plans import sql_fragments as sql
 from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, WINDOW_MEAN_SQL
+from motionlens.plans.uploads import FLATTEN_PAYLOAD_SQL, UPLOADS_TO_ACTIVITY_SQL
 from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.sinks import UpsertLog
 from motionlens.sources.tables import TOPIC_RECORD_SCHEMA, UPLOAD_SCHEMA, read_table_stream
@@ -127,3 +128,10 @@ SELECT activity, count(*) AS windows, count(*) / sum(count(*)) OVER () AS share
   FROM ({sql.DECODED_ACTIVITY}))
 WHERE rn = 1 GROUP BY activity
 """
+
+UPLOADS_TO_ACTIVITY_STREAM_SQL = f"""
+SELECT * FROM ({UPLOADS_TO_ACTIVITY_SQL})
+WHERE epoch_us(event_timestamp) <= (
+  SELECT max("timestamp" // 1000) FROM ({FLATTEN_PAYLOAD_SQL})
+  WHERE sensorType = 'accelerometer' AND "timestamp" IS NOT NULL) - 10000000
+"""

@@ -9,6 +9,7 @@ from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.functions.readings import event_time, magnitude
 from motionlens.operators import ingest as I
 from motionlens.operators.windows import detect_activity
+from motionlens.plans import sql_fragments as sql
 from motionlens.session import use_utc
 from motionlens.sources.tables import read_table
 
@@ -69,3 +70,107 @@ def uploads_to_activity(spark: SparkSession, folder: str,
                         settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Activity per sliding window straight from landed uploads (batch)."""
     return detect_activity(upload_readings(_judged(spark, folder), settings), settings)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+# Each upload with its checks: the body must be strict JSON (no bare NaN or
+# Infinity), an object with the three ids and an array payload; elements
+# are checked in order.
+_JUDGED_SQL = r"""
+WITH u AS (
+  SELECT upload_id, received_at, body,
+         CASE WHEN json_valid(body)
+               AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]')
+              THEN body END AS j
+  FROM uploads),
+o AS (
+  SELECT *, j IS NOT NULL AND json_type(j) = 'OBJECT' AS obj FROM u),
+h AS (
+  SELECT *,
+         CASE WHEN NOT obj THEN 'malformed'
+              WHEN NOT json_exists(j, '$.messageId') THEN 'messageId'
+              WHEN NOT json_exists(j, '$.sessionId') THEN 'sessionId'
+              WHEN NOT json_exists(j, '$.deviceId') THEN 'deviceId'
+              WHEN json_type(j, '$.payload') IS DISTINCT FROM 'ARRAY' THEN 'payload' END AS head_fail,
+         CASE WHEN obj AND json_type(j, '$.payload') = 'ARRAY'
+              THEN CAST(json_array_length(j, '$.payload') AS BIGINT) END AS n
+  FROM o),
+e AS (
+  SELECT upload_id, i, json_extract(j, '$.payload[' || i || ']') AS el
+  FROM h, range(coalesce(n, 0)) AS r(i) WHERE head_fail IS NULL),
+c AS (
+  SELECT upload_id, i, el,
+         CASE WHEN json_type(el) <> 'OBJECT' THEN ''
+              WHEN NOT json_exists(el, '$.name') THEN '.name'
+              WHEN json_type(el, '$.values') IS DISTINCT FROM 'OBJECT' THEN '.values'
+              WHEN NOT json_exists(el, '$.values.x') THEN '.values.x'
+              WHEN NOT json_exists(el, '$.values.y') THEN '.values.y'
+              WHEN NOT json_exists(el, '$.values.z') THEN '.values.z'
+              WHEN NOT json_exists(el, '$.accuracy') THEN '.accuracy'
+              WHEN NOT json_exists(el, '$.time') THEN '.time' END AS fail
+  FROM e),
+f AS (
+  SELECT upload_id, min(i) AS first_fail FROM c WHERE fail IS NOT NULL GROUP BY upload_id)
+SELECT h.upload_id, h.received_at, h.body, h.j, h.obj, h.n,
+       coalesce(h.head_fail, 'payload[' || f.first_fail || ']' ||
+                (SELECT fail FROM c WHERE c.upload_id = h.upload_id AND c.i = f.first_fail)) AS reason,
+       CASE WHEN h.head_fail IS NOT NULL THEN 0 ELSE coalesce(f.first_fail, h.n) END AS published
+FROM h LEFT JOIN f USING (upload_id)
+"""
+
+VALIDATE_ENVELOPES_SQL = f"""
+SELECT upload_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       reason, CAST(n AS INTEGER) AS payload_readings, CAST(published AS INTEGER) AS published
+FROM ({_JUDGED_SQL})
+"""
+
+_ELEMENTS_SQL = f"""
+SELECT g.upload_id, CAST(r.i AS INTEGER) AS position, g.j,
+       json_extract(g.j, '$.payload[' || r.i || ']') AS el
+FROM ({_JUDGED_SQL}) g, range(CAST(g.published AS BIGINT)) AS r(i)
+"""
+
+FLATTEN_PAYLOAD_SQL = f"""
+SELECT upload_id, position,
+       {sql.typed("j", "messageId", "long")} AS messageId,
+       {sql.typed("j", "sessionId", "string")} AS sessionId,
+       {sql.typed("j", "deviceId", "string")} AS deviceId,
+       {sql.typed("el", "name", "string")} AS sensorType,
+       {sql.typed("el", "values.x", "double")} AS x,
+       {sql.typed("el", "values.y", "double")} AS y,
+       {sql.typed("el", "values.z", "double")} AS z,
+       {sql.typed("el", "accuracy", "int")} AS accuracy,
+       {sql.typed("el", "time", "long")} AS "timestamp"
+FROM ({_ELEMENTS_SQL})
+"""
+
+UPLOADS_TO_ACTIVITY_SQL = f"""
+WITH k AS (SELECT sessionId, deviceId, "timestamp" // 1000 AS t_us, sqrt(x * x + y * y + z * z) AS magnitude
+           FROM ({FLATTEN_PAYLOAD_SQL}) WHERE sensorType = 'accelerometer' AND "timestamp" IS NOT NULL),
+w AS (SELECT (t_us // 2000000 - i) * 2000000 AS ws_us, sessionId, deviceId, avg(magnitude) AS m
+      FROM k CROSS JOIN range(5) AS r(i) GROUP BY ALL)
+SELECT make_timestamp(ws_us + 10000000) AS event_timestamp, sessionId, deviceId,
+       {sql.band('m')} AS activity, {sql.confidence('m')} AS confidence, m AS avg_magnitude
+FROM w
+"""
+
+RETRIED_UPLOADS_SQL = """
+SELECT upload_id, first_upload_id, CAST(copy_number AS INTEGER) AS copy_number, delay_seconds FROM (
+  SELECT upload_id,
+         first_value(upload_id) OVER w AS first_upload_id,
+         row_number() OVER w - 1 AS copy_number,
+         (epoch_us(received_at) - epoch_us(first_value(received_at) OVER w)) / 1e6 AS delay_seconds
+  FROM uploads WINDOW w AS (PARTITION BY body ORDER BY received_at, upload_id))
+WHERE copy_number > 0
+"""
+
+UPLOAD_QUALITY_REPORT_SQL = f"""
+SELECT deviceId, count(*) AS uploads, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE copy > 1) AS retries, sum(published) AS readings_published
+FROM (SELECT *, CASE WHEN obj THEN {sql.typed("j", "deviceId", "string")} END AS deviceId,
+             row_number() OVER (PARTITION BY body ORDER BY received_at, upload_id) AS copy
+      FROM ({_JUDGED_SQL}))
+GROUP BY ALL
+"""

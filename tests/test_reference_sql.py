@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from motionlens.plans import detection, raw_topic, replay, reports, streams
+from motionlens.plans import detection, raw_topic, replay, reports, streams, uploads
 
 TABLES = ("sensor_records", "uploads", "activity_records", "activity_labels", "events")
 
@@ -51,6 +51,12 @@ PAIRS = [
     (streams.archive_activity, streams.ARCHIVE_ACTIVITY_SQL),
     (streams.current_activity_stream, reports.CURRENT_ACTIVITY_SQL),
     (streams.activity_distribution_stream, streams.ACTIVITY_DISTRIBUTION_STREAM_SQL),
+    (uploads.validate_envelopes, uploads.VALIDATE_ENVELOPES_SQL),
+    (uploads.flatten_payload, uploads.FLATTEN_PAYLOAD_SQL),
+    (uploads.uploads_to_activity, uploads.UPLOADS_TO_ACTIVITY_SQL),
+    (uploads.retried_uploads, uploads.RETRIED_UPLOADS_SQL),
+    (uploads.upload_quality_report, uploads.UPLOAD_QUALITY_REPORT_SQL),
+    (streams.uploads_to_activity_stream, streams.UPLOADS_TO_ACTIVITY_STREAM_SQL),
 ]
 
 
