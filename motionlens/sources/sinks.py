@@ -119,3 +119,18 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 __all__ = ["write_partitioned", "append_new_rows", "UpsertLog", "latest_per_key",
            "first_per_key", "path_exists"]
+
+
+def write_topic(records: DataFrame, path: str | None = None, kafka_servers: str | None = None,
+                topic: str | None = None) -> None:
+    """Write ``key``/``value`` records to a Kafka topic, or to a Parquet folder
+    standing in for it (appended).  Keys and values may be strings or bytes."""
+    out = records.select(F.col("key").cast("binary").alias("key"),
+                         F.col("value").cast("binary").alias("value"))
+    if kafka_servers:
+        (out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+            .option("topic", topic).save())
+    elif path:
+        out.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give a Kafka server list and topic, or a folder")

@@ -166,3 +166,40 @@ def start_uploads_detection(uploads: DataFrame, sink: str, checkpoint: str,
                .option("path", sink).option("checkpointLocation", checkpoint)
                .partitionBy("event_date")
                .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Landed uploads to the raw topic, as the upload route handles them.
+
+    Each micro-batch writes, under ``out_dir``: ``raw`` (keyed records of the
+    published readings, key upload_id and position), ``receipts`` (one per
+    upload) and ``quarantine`` (rejected uploads with their reason, and the
+    elements they lost).  Every write appends only keys the table lacks, so a
+    replayed batch or a restart never publishes an upload twice."""
+    from motionlens.operators import ingest as I
+
+    out = out_dir.rstrip("/")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        judged = I.judge_uploads(batch).withColumn("landed_date", F.to_date("received_at"))
+        judged.persist()
+        try:
+            raw = I.raw_records(I.published_elements(judged.drop("landed_date"))).join(
+                judged.select("upload_id", "landed_date"), "upload_id")
+            append_new_rows(raw, f"{out}/raw", ["upload_id", "position"], ["landed_date"])
+            receipts = I.ingest_receipts(judged.drop("landed_date")).join(
+                judged.select("upload_id", "landed_date"), "upload_id")
+            append_new_rows(receipts, f"{out}/receipts", ["upload_id"], ["landed_date"])
+            rejected = judged.where(F.col("status") == "rejected").select(
+                "upload_id", "landed_date", "reason", "body")
+            append_new_rows(rejected, f"{out}/quarantine/uploads", ["upload_id"], ["landed_date"])
+            lost = I.rejected_readings(judged.drop("landed_date")).join(
+                judged.select("upload_id", "landed_date"), "upload_id")
+            append_new_rows(lost, f"{out}/quarantine/readings", ["upload_id", "position"],
+                            ["landed_date"])
+        finally:
+            judged.unpersist()
+
+    return (uploads.writeStream.option("checkpointLocation", checkpoint)
+                   .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
