@@ -91,7 +91,10 @@ def ingest_receipts(judged: DataFrame) -> DataFrame:
     at = F.concat(F.lit("payload["), F.col("fail_index").cast("string"), F.lit("]"))
     element = F.element_at("_payload", (F.col("fail_index") + 1).cast("int"))
     check = F.element_at(F.array(*[F.lit(n) for n in CHECK_NAMES]), F.col("fail_check"))
-    missing_in = lambda key, where: F.concat(F.lit("missing key '"), key, F.lit("' in "), where)
+
+    def missing_in(key: Column, where: Column) -> Column:
+        return F.concat(F.lit("missing key '"), key, F.lit("' in "), where)
+
     message = (
         F.when(ok, F.lit(None).cast("string"))
         .when(F.col("reason") == "malformed", F.lit("body is not a JSON object"))
@@ -148,7 +151,10 @@ def raw_records(elements: DataFrame) -> DataFrame:
     """Keyed raw records as the upload route publishes them: the value copies
     each field as sent (nulls written), the key hashes time and sensor name."""
     v, e = F.col("_v"), F.col("_e")
-    get = lambda c, p: F.variant_get(c, f"$.{p}", "variant")
+
+    def get(c: Column, p: str) -> Column:
+        return F.variant_get(c, f"$.{p}", "variant")
+
     value = F.to_json(F.struct(
         get(v, "messageId").alias("messageId"),
         get(v, "sessionId").alias("sessionId"),

@@ -92,17 +92,35 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str,
     return mid.groupBy(*group).agg(F.first("n").alias("n"), F.avg(value).alias("median"))
 
 
+def carried_max(summary: DataFrame, key: str, value: str, fan: int = 3600) -> DataFrame:
+    """For each row of ``summary`` (one row per BIGINT ``key``), ``_carry`` =
+    the greatest ``value`` over rows with a smaller key.
+
+    Two levels keep every window small: keys are grouped into blocks of
+    ``fan`` consecutive values; block maxima are carried across blocks (one row
+    per block), and within a block across its own keys."""
+    blocks = summary.withColumn("_block", F.floor(F.col(key) / F.lit(fan)))
+    per_block = blocks.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_carry = per_block.select("_block", F.max("_block_max").over(earlier_blocks).alias("_bc"))
+    earlier_keys = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    within = blocks.withColumn("_wc", F.max(value).over(earlier_keys))
+    return (within.join(block_carry, "_block", "left")
+                  .withColumn("_carry", F.greatest("_bc", "_wc"))
+                  .drop("_block", "_bc", "_wc"))
+
+
 def running_max_before(df: DataFrame, order: Sequence[str], value: str,
                        chunk: str) -> DataFrame:
     """Adds ``max_before``: the greatest ``value`` over all rows strictly
     earlier in ``order`` (NULL for the first row).
 
-    ``chunk`` must be a column that never decreases along ``order`` (an
-    arrival second, say).  Maxima of earlier chunks come from a per-chunk
-    summary; within a chunk a window over the chunk's rows adds the rest."""
+    ``chunk`` must be a BIGINT column that never decreases along ``order``
+    (an arrival second, say).  Maxima of earlier chunks come from a per-chunk
+    summary (``carried_max``); within a chunk a window over the chunk's rows
+    adds the rest."""
     summary = df.groupBy(chunk).agg(F.max(value).alias("_chunk_max"))
-    carry_w = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(chunk, F.max("_chunk_max").over(carry_w).alias("_carry"))
+    carry = carried_max(summary, chunk, "_chunk_max").select(chunk, "_carry")
     inner_w = Window.partitionBy(chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.withColumn("_inner", F.max(value).over(inner_w))
     return (inner.join(carry, chunk, "left")

@@ -8,8 +8,8 @@ window is emitted once some w_k reaches its end.
 
 This computes that outcome exactly with batch operators: one aggregate per
 arrival minute gives each minute's carried watermark (a table whose size
-follows the time span, joined back and broadcast by adaptive execution when
-small), then the usual window aggregate runs on the counted (reading, window)
+follows the time span, carried in two levels, and joined back - broadcast by
+adaptive execution when small), then the usual window aggregate runs on the counted (reading, window)
 pairs.  It lets a backfill reproduce, or audit, what the live detector
 emitted.
 """
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.config import DetectorSettings
+from motionlens.operators.ordered import carried_max
 from motionlens.operators.windows import SESSION_KEYS
 
 _US = 1_000_000
@@ -35,12 +36,11 @@ def replayed_windows(kept: DataFrame, settings: DetectorSettings,
 
     Input: kept readings with ``arrival_time``, ``event_time``, ``magnitude``
     and the keys."""
-    t = kept.withColumn("_batch", F.date_trunc(batch_unit, "arrival_time")) \
-            .withColumn("_t", F.unix_micros("event_time"))
+    batch = F.unix_micros(F.date_trunc(batch_unit, "arrival_time"))
+    t = kept.withColumn("_batch", batch).withColumn("_t", F.unix_micros("event_time"))
     per_batch = t.groupBy("_batch").agg(F.max("_t").alias("_m"))
-    before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_batch.select(
-        "_batch", (F.max("_m").over(before) - settings.watermark_seconds * _US).alias("_w_prev"))
+    carried = carried_max(per_batch, "_batch", "_m", fan=24 * 3600 * _US).select(
+        "_batch", (F.col("_carry") - settings.watermark_seconds * _US).alias("_w_prev"))
     final_w = per_batch.agg((F.max("_m") - settings.watermark_seconds * _US).alias("_w_final"))
     staged = t.join(carried, "_batch").select(
         F.window("event_time", settings.window, settings.slide).alias("window"),

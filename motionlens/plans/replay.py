@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators.replay import replayed_windows

@@ -60,19 +60,36 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _file_count(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return sum(1 for st in fs.listStatus(hpath) if st.isFile())
+
+
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        spread: bool = True) -> DataFrame:
     """Stream the Parquet files at ``path``; new files become new micro-batches.
 
     ``path`` may be a folder or a single file (then its folder is watched for
-    that file name only)."""
+    that file name only).  With ``spread``, a source with fewer files than
+    task slots is spread across them before the CPU-heavy decoding; a folder
+    of many files keeps its own splits."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    slots = spark.sparkContext.defaultParallelism
     if _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+        df = reader.option("pathGlobFilter", name).parquet(folder or "/")
+        few = True
+    else:
+        df = reader.parquet(path)
+        few = _file_count(spark, path) < slots
+    return df.repartition(slots) if spread and few else df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
