@@ -40,19 +40,34 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
 
 
 def append_new_rows(batch: DataFrame, path: str, key: Sequence[str],
-                    partition_by: Sequence[str]) -> None:
+                    partition_by: Sequence[str], range_col: str | None = None) -> None:
     """Append the rows of ``batch`` whose key the table at ``path`` lacks.
 
     Copies within the batch keep one row per key.  The anti-join reads only
-    the partitions the batch touches, so its cost follows the batch."""
+    the partitions the batch touches and, with ``range_col`` (a column that
+    grows with arrival, such as a topic offset), only rows inside the batch's
+    range of that column, which Parquet statistics turn into skipped row
+    groups; its cost follows the batch, not the table."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(key))
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        touched = fresh.select(*partition_by).distinct()
-        existing_keys = _semi_null_safe(existing, touched, partition_by).select(*key)
-        fresh = fresh.join(existing_keys, _null_safe(fresh, existing_keys, key), "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    fresh = batch.dropDuplicates(list(key)).persist()
+    try:
+        if path_exists(spark, path):
+            existing = spark.read.parquet(path)
+            if range_col is not None:
+                lo, hi = fresh.agg(F.min(range_col), F.max(range_col)).first()
+                if lo is None:
+                    existing = existing.where(F.col(range_col).isNull())
+                else:
+                    existing = existing.where(F.col(range_col).between(lo, hi)
+                                              | F.col(range_col).isNull())
+            touched = fresh.select(*partition_by).distinct()
+            existing_keys = _semi_null_safe(existing, touched, partition_by).select(*key)
+            new_rows = fresh.join(existing_keys, _null_safe(fresh, existing_keys, key), "left_anti")
+        else:
+            new_rows = fresh
+        new_rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    finally:
+        fresh.unpersist()
 
 
 def _semi_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -101,7 +101,8 @@ def start_raw_archive(records: DataFrame, table: str, checkpoint: str,
     rows = raw_archive_rows(records)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        append_new_rows(batch, table, ["topic", "partition", "offset"], ["arrival_date"])
+        append_new_rows(batch, table, ["topic", "partition", "offset"], ["arrival_date"],
+                        range_col="offset")
 
     return (rows.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -119,7 +120,7 @@ def start_activity_archive(records: DataFrame, table: str, checkpoint: str,
     rows = activity_archive_rows(records)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        append_new_rows(batch, table, ["partition", "offset"], ["event_date"])
+        append_new_rows(batch, table, ["partition", "offset"], ["event_date"], range_col="offset")
 
     return (rows.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -140,11 +141,21 @@ def start_current_activity(records: DataFrame, table: str, checkpoint: str,
 
 
 def start_window_labels(records: DataFrame, table: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        copy_horizon: str | None = None) -> StreamingQuery:
     """Seen window keys as state: for each (event_timestamp, sessionId,
     deviceId) the label of its first copy in (partition, offset) order,
-    whatever the batch split."""
+    whatever the batch split.
+
+    By default every key is kept, which is exact but lets state grow with the
+    number of windows (choose the RocksDB state store for that).  With
+    ``copy_horizon`` (say ``"2 hours"``), keys are forgotten once the
+    watermark on the window end passes them: bounded state, exact as long as
+    copies of a window arrive within the horizon, and rows without a window
+    end are dropped."""
     d = decode_activity_records(records)
+    if copy_horizon:
+        d = d.withWatermark("event_timestamp", copy_horizon)
     state = d.groupBy(*WINDOW_KEY).agg(
         F.min_by("activity", F.struct("partition", "offset")).alias("activity"))
     log = UpsertLog(table, list(WINDOW_KEY))
