@@ -1,7 +1,7 @@
 """Landed uploads: validation the way the upload route checks them, flattening
 into wire readings, keyed raw records, receipts, quarantine and retries.
 
-Each upload is judged alone with expressions over its parsed body, so
+Each upload is checked alone with expressions over its parsed body, so
 validation and flattening are narrow (no shuffle).  Presence counts, not
 value: ``"x": null`` passes, a missing ``x`` does not.  The readings before the
 first incomplete one are published; it and the rest are lost.
@@ -32,7 +32,7 @@ def _element_failure(e: Column) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame) -> DataFrame:
     """Adds the outcome of the upload checks to each upload.
 
     Added columns: ``_v`` (parsed body), ``_payload`` (array of elements or
@@ -79,11 +79,11 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def validate_envelopes(judged: DataFrame) -> DataFrame:
-    return judged.select("upload_id", "status", "reason", "payload_readings", "published")
+def validate_envelopes(checked: DataFrame) -> DataFrame:
+    return checked.select("upload_id", "status", "reason", "payload_readings", "published")
 
 
-def ingest_receipts(judged: DataFrame) -> DataFrame:
+def ingest_receipts(checked: DataFrame) -> DataFrame:
     """The receipt the upload route answers: success with the payload length
     (all sensor types), or an error naming the first missing key."""
     v = F.col("_v")
@@ -110,7 +110,7 @@ def ingest_receipts(judged: DataFrame) -> DataFrame:
               missing_in(check, F.concat(at, F.lit(".values"))))
         .otherwise(missing_in(check, at))
     )
-    return judged.select(
+    return checked.select(
         "upload_id",
         J.get_long(v, "messageId").alias("messageId"),
         J.get_string(v, "sessionId").alias("sessionId"),
@@ -121,10 +121,10 @@ def ingest_receipts(judged: DataFrame) -> DataFrame:
     )
 
 
-def published_elements(judged: DataFrame) -> DataFrame:
+def published_elements(checked: DataFrame) -> DataFrame:
     """One row per published payload element: ``upload_id``, ``position``,
     ``_v`` (the body) and ``_e`` (the element)."""
-    return judged.where(F.col("published") > 0).select(
+    return checked.where(F.col("published") > 0).select(
         "upload_id", "_v",
         F.posexplode(F.slice("_payload", 1, F.col("published"))).alias("position", "_e"),
     ).withColumn("position", F.col("position").cast("int"))
@@ -170,10 +170,10 @@ def raw_records(elements: DataFrame) -> DataFrame:
     return elements.select("upload_id", "position", key.alias("key"), value.alias("value"))
 
 
-def rejected_readings(judged: DataFrame) -> DataFrame:
+def rejected_readings(checked: DataFrame) -> DataFrame:
     """Elements an upload lost: the first failing one with its failed check,
     and every later one as ``skipped``."""
-    lost = judged.where(F.col("fail_index").isNotNull()).select(
+    lost = checked.where(F.col("fail_index").isNotNull()).select(
         "upload_id", "fail_index", "fail_check",
         F.posexplode("_payload").alias("position", "_e"),
     ).where(F.col("position") >= F.col("fail_index"))
@@ -220,10 +220,10 @@ def retried_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_quality_report(judged_marked: DataFrame) -> DataFrame:
+def upload_quality_report(checked_marked: DataFrame) -> DataFrame:
     """Per device: uploads, accepted, rejected, retries and readings published."""
     device = F.when(F.col("body_is_object"), J.get_string(F.col("_v"), "deviceId"))
-    return judged_marked.groupBy(device.alias("deviceId")).agg(
+    return checked_marked.groupBy(device.alias("deviceId")).agg(
         F.count(F.lit(1)).alias("uploads"),
         F.sum((F.col("status") == "accepted").cast("long")).alias("accepted"),
         F.sum((F.col("status") == "rejected").cast("long")).alias("rejected"),

@@ -188,3 +188,20 @@ def window_quantiles_by_activity(table: DataFrame, accuracy: int = 10000) -> Dat
         F.percentile_approx("avg_magnitude", [0.1, 0.5, 0.9], accuracy).alias("_q"))
     return q.select("activity", "windows", F.col("_q")[0].alias("p10"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
+
+
+def activity_copies(decoded: DataFrame) -> DataFrame:
+    """Per arrival hour: activity records, and records repeating a window an
+    earlier record (in partition, offset order) already carried - the copies
+    left behind when the detector restarts.
+
+    The first copy of each window comes from an aggregate on the window key,
+    so a window sent many times is combined map-side."""
+    key = ["event_timestamp", "sessionId", "deviceId"]
+    order = F.struct("partition", "offset")
+    firsts = decoded.groupBy(*key).agg(F.min(order).alias("_first"))
+    tagged = join_null_safe(decoded, firsts, key).withColumn("_copy", order != F.col("_first"))
+    per_hour = tagged.groupBy(F.date_trunc("hour", "arrival_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("_copy").cast("long")).alias("copies"))
+    return per_hour.withColumn("copy_share", F.col("copies") / F.col("records"))

@@ -65,7 +65,7 @@ def window_mean_tumbling(spark: SparkSession, folder: str,
     return detect_activity(accelerometer_readings(spark, folder, tumbling), tumbling)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 def _windows_sql(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
     return f"""
@@ -102,3 +102,23 @@ WINDOW_BY_MESSAGE_SQL = _activity_sql("messageId, sessionId, deviceId",
 
 WINDOW_MEAN_TUMBLING_SQL = _activity_sql("sessionId, deviceId",
                                          _windows_sql("sessionId, deviceId", 10, 10))
+
+
+def sparse_windows(spark: SparkSession, folder: str, min_readings: int = 5,
+                   settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per device and UTC day of the window end: windows, windows holding fewer
+    than ``min_readings`` readings with a magnitude, and their share - where a
+    label rests on too little data."""
+    w = window_stats(accelerometer_readings(spark, folder, settings), settings)
+    per_day = w.groupBy("deviceId", F.to_date("window_end").alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum((F.col("magnitudes") < min_readings).cast("long")).alias("sparse"))
+    return per_day.withColumn("sparse_share", F.col("sparse") / F.col("windows"))
+
+
+SPARSE_WINDOWS_SQL = f"""
+SELECT deviceId, CAST(make_timestamp(ws_us + 10000000) AS DATE) AS day, count(*) AS windows,
+       count(*) FILTER (WHERE magnitudes < 5) AS sparse,
+       count(*) FILTER (WHERE magnitudes < 5) / count(*) AS sparse_share
+FROM ({_windows_sql("sessionId, deviceId")}) GROUP BY ALL
+"""

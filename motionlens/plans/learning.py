@@ -60,3 +60,28 @@ def cluster_magnitude_bands(spark: SparkSession, folder: str,
               .select(F.col("avg_magnitude").alias("value")).checkpoint())
     centres, rounds = L.kmeans_1d(values, "value", START_CENTRES)
     return L.cluster_table(spark, values, "value", centres, rounds)
+
+
+def label_coverage(spark: SparkSession, folder: str,
+                   settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per device: sessions with detector windows, how many of them people
+    labelled, and the share of windows lying inside an agreeing label - how
+    far the labelled data reaches before band limits are learned from it."""
+    w = _windows(spark, folder, settings).select(
+        "window_start", "window_end", "sessionId", "deviceId")
+    labels = read_table(spark, folder, "activity_labels")
+    labelled = L.labelled_windows(w, labels).select(
+        "window_start", "sessionId", "deviceId", F.lit(True).alias("_labelled"))
+    marked = w.join(labelled, ["window_start", "sessionId", "deviceId"], "left")
+    seg_sessions = L.clean_labels(labels).select("sessionId", "deviceId").distinct() \
+        .withColumn("_has_label", F.lit(True))
+    sessions = marked.groupBy("sessionId", "deviceId").agg(
+        F.count(F.lit(1)).alias("_windows"),
+        F.sum(F.coalesce(F.col("_labelled"), F.lit(False)).cast("long")).alias("_lw"))
+    sessions = sessions.join(seg_sessions, ["sessionId", "deviceId"], "left")
+    out = sessions.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.coalesce(F.col("_has_label"), F.lit(False)).cast("long")).alias("labelled_sessions"),
+        F.sum("_windows").alias("windows"),
+        F.sum("_lw").alias("labelled_windows"))
+    return out.withColumn("labelled_share", F.col("labelled_windows") / F.col("windows"))

@@ -114,7 +114,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.ingest_lag_quantiles(rec.decode_records(_records(spark, folder)))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 INSPECT_RECORDS_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset",

@@ -42,7 +42,7 @@ GROUP BY ALL
 """
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 REPLAY_ACTIVITY_STREAM_SQL = f"""
 SELECT make_timestamp(ws_us + 10000000) AS event_timestamp, sessionId, deviceId,

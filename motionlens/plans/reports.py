@@ -136,7 +136,7 @@ def write_dashboard(spark: SparkSession, folder: str, out_dir: str) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 _T = f"({sql.ACTIVITY_TABLE})"
 
@@ -263,3 +263,18 @@ FROM (SELECT *, (epoch_us(arrival_time) - epoch_us(event_timestamp)) / 1e6 AS d
       FROM ({sql.DECODED_ACTIVITY}) WHERE event_timestamp IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def activity_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival hour, activity records that repeat a window already sent."""
+    return R.activity_copies(decode_activity_records(_records(spark, folder)))
+
+
+ACTIVITY_COPIES_SQL = f"""
+SELECT date_trunc('hour', arrival_time) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE rn > 1) AS copies, count(*) FILTER (WHERE rn > 1) / count(*) AS copy_share
+FROM (SELECT *, row_number() OVER (PARTITION BY event_timestamp, sessionId, deviceId
+                                   ORDER BY "partition", "offset") AS rn
+      FROM ({sql.DECODED_ACTIVITY}))
+GROUP BY ALL
+"""

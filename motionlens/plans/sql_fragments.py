@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL used by the reference queries of the jobs.
+"""Pieces of DuckDB SQL used by the SQL statements of the jobs.
 
-The reference queries state each job's result in plain SQL over the same
+The SQL statements state each job's result in plain SQL over the same
 tables (registered as views under their names), independently of the Spark
 plan, and the tests compare the two.  These helpers spell out the typing
 rules once: a field is read only if its JSON type fits.

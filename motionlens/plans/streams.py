@@ -97,7 +97,7 @@ def uploads_to_activity_stream(spark: SparkSession, folder: str,
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the jobs above: what each sink holds once every
+# The results of the jobs above stated in SQL (DuckDB), for tests: what each sink holds once every
 # record has been read.
 
 DETECT_ACTIVITY_SQL = f"""

@@ -14,34 +14,34 @@ from motionlens.session import use_utc
 from motionlens.sources.tables import read_table
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return I.judge_uploads(read_table(spark, folder, "uploads"))
+    return I.check_uploads(read_table(spark, folder, "uploads"))
 
 
 def validate_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Status, first failed check, payload length and published count per upload."""
-    return I.validate_envelopes(_judged(spark, folder))
+    return I.validate_envelopes(_checked(spark, folder))
 
 
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The upload route's receipt for each upload."""
-    return I.ingest_receipts(_judged(spark, folder))
+    return I.ingest_receipts(_checked(spark, folder))
 
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """One typed wire reading per published payload element."""
-    return I.flatten_payload(I.published_elements(_judged(spark, folder)))
+    return I.flatten_payload(I.published_elements(_checked(spark, folder)))
 
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed raw records of every published reading."""
-    return I.raw_records(I.published_elements(_judged(spark, folder)))
+    return I.raw_records(I.published_elements(_checked(spark, folder)))
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Payload elements lost behind an incomplete reading, with the reason."""
-    return I.rejected_readings(_judged(spark, folder))
+    return I.rejected_readings(_checked(spark, folder))
 
 
 def retried_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +54,12 @@ def upload_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted, rejected and retried uploads and published readings per device."""
     use_utc(spark)
     marked = I.mark_retries(read_table(spark, folder, "uploads"))
-    return I.upload_quality_report(I.judge_uploads(marked))
+    return I.upload_quality_report(I.check_uploads(marked))
 
 
-def upload_readings(judged: DataFrame, settings: DetectorSettings) -> DataFrame:
+def upload_readings(checked: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Published readings of the detector's sensor type with event time and magnitude."""
-    flat = I.flatten_payload(I.published_elements(judged))
+    flat = I.flatten_payload(I.published_elements(checked))
     return (flat.where((F.col("sensorType") == settings.sensor_type)
                        & F.col("timestamp").isNotNull())
                 .withColumn("event_time", event_time("timestamp"))
@@ -69,15 +69,15 @@ def upload_readings(judged: DataFrame, settings: DetectorSettings) -> DataFrame:
 def uploads_to_activity(spark: SparkSession, folder: str,
                         settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Activity per sliding window straight from landed uploads (batch)."""
-    return detect_activity(upload_readings(_judged(spark, folder), settings), settings)
+    return detect_activity(upload_readings(_checked(spark, folder), settings), settings)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 # Each upload with its checks: the body must be strict JSON (no bare NaN or
 # Infinity), an object with the three ids and an array payload; elements
 # are checked in order.
-_JUDGED_SQL = r"""
+_CHECKED_UPLOADS_SQL = r"""
 WITH u AS (
   SELECT upload_id, received_at, body,
          CASE WHEN json_valid(body)
@@ -122,13 +122,13 @@ FROM h LEFT JOIN f USING (upload_id)
 VALIDATE_ENVELOPES_SQL = f"""
 SELECT upload_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
        reason, CAST(n AS INTEGER) AS payload_readings, CAST(published AS INTEGER) AS published
-FROM ({_JUDGED_SQL})
+FROM ({_CHECKED_UPLOADS_SQL})
 """
 
 _ELEMENTS_SQL = f"""
 SELECT g.upload_id, CAST(r.i AS INTEGER) AS position, g.j,
        json_extract(g.j, '$.payload[' || r.i || ']') AS el
-FROM ({_JUDGED_SQL}) g, range(CAST(g.published AS BIGINT)) AS r(i)
+FROM ({_CHECKED_UPLOADS_SQL}) g, range(CAST(g.published AS BIGINT)) AS r(i)
 """
 
 FLATTEN_PAYLOAD_SQL = f"""
@@ -171,6 +171,6 @@ SELECT deviceId, count(*) AS uploads, count(*) FILTER (WHERE reason IS NULL) AS
        count(*) FILTER (WHERE copy > 1) AS retries, sum(published) AS readings_published
 FROM (SELECT *, CASE WHEN obj THEN {sql.typed("j", "deviceId", "string")} END AS deviceId,
              row_number() OVER (PARTITION BY body ORDER BY received_at, upload_id) AS copy
-      FROM ({_JUDGED_SQL}))
+      FROM ({_CHECKED_UPLOADS_SQL}))
 GROUP BY ALL
 """

@@ -167,9 +167,9 @@ def start_uploads_detection(uploads: DataFrame, sink: str, checkpoint: str,
                             settings: DetectorSettings = DEFAULT_SETTINGS,
                             trigger: dict | None = None) -> StreamingQuery:
     """Landed uploads straight to closed activity windows, as a stream."""
-    from motionlens.operators.ingest import judge_uploads
+    from motionlens.operators.ingest import check_uploads
     from motionlens.plans.uploads import upload_readings
-    readings = upload_readings(judge_uploads(uploads), settings) \
+    readings = upload_readings(check_uploads(uploads), settings) \
         .withWatermark("event_time", settings.delay)
     out = label_windows(window_stats(readings, settings), settings) \
         .withColumn("event_date", F.to_date("event_timestamp"))
@@ -193,24 +193,24 @@ def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        judged = I.judge_uploads(batch).withColumn("landed_date", F.to_date("received_at"))
-        judged.persist()
+        checked = I.check_uploads(batch).withColumn("landed_date", F.to_date("received_at"))
+        checked.persist()
         try:
-            raw = I.raw_records(I.published_elements(judged.drop("landed_date"))).join(
-                judged.select("upload_id", "landed_date"), "upload_id")
+            raw = I.raw_records(I.published_elements(checked.drop("landed_date"))).join(
+                checked.select("upload_id", "landed_date"), "upload_id")
             append_new_rows(raw, f"{out}/raw", ["upload_id", "position"], ["landed_date"])
-            receipts = I.ingest_receipts(judged.drop("landed_date")).join(
-                judged.select("upload_id", "landed_date"), "upload_id")
+            receipts = I.ingest_receipts(checked.drop("landed_date")).join(
+                checked.select("upload_id", "landed_date"), "upload_id")
             append_new_rows(receipts, f"{out}/receipts", ["upload_id"], ["landed_date"])
-            rejected = judged.where(F.col("status") == "rejected").select(
+            rejected = checked.where(F.col("status") == "rejected").select(
                 "upload_id", "landed_date", "reason", "body")
             append_new_rows(rejected, f"{out}/quarantine/uploads", ["upload_id"], ["landed_date"])
-            lost = I.rejected_readings(judged.drop("landed_date")).join(
-                judged.select("upload_id", "landed_date"), "upload_id")
+            lost = I.rejected_readings(checked.drop("landed_date")).join(
+                checked.select("upload_id", "landed_date"), "upload_id")
             append_new_rows(lost, f"{out}/quarantine/readings", ["upload_id", "position"],
                             ["landed_date"])
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return (uploads.writeStream.option("checkpointLocation", checkpoint)
                    .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())

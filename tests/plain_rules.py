@@ -1,5 +1,5 @@
 """Plain-Python statements of the decoding and validation rules, used as
-brute-force references in tests."""
+brute-force checks in tests."""
 
 import json
 import math
@@ -57,7 +57,7 @@ def strict_loads(text):
         return False, None
 
 
-def judge_upload(body):
+def check_upload(body):
     """(status, reason, payload_readings, published) by the upload checks."""
     ok, obj = strict_loads(body)
     if not ok or not isinstance(obj, dict):

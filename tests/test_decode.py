@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motionlens.functions.readings import READING_COLUMNS
 from motionlens.operators import records as rec
 from motionlens.sources.tables import read_table
-from tests.reference import decode_reading, same_float
+from tests.plain_rules import decode_reading, same_float
 
 FIELDS = READING_COLUMNS
 

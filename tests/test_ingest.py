@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motionlens.operators import ingest as I
 from motionlens.plans import uploads as U
 from motionlens.sources.tables import UPLOAD_SCHEMA, read_table
-from tests.reference import judge_upload, loads
+from tests.plain_rules import check_upload, loads
 
 # Made-up upload bodies for the envelope cases.
 HEAD = '"messageId":1,"sessionId":"s1","deviceId":"d1"'
@@ -43,8 +43,8 @@ def cases(spark):
 
 
 def test_envelope_cases(cases):
-    receipts = {r.upload_id: r for r in I.ingest_receipts(I.judge_uploads(cases)).collect()}
-    published = {r.upload_id: r.published for r in I.judge_uploads(cases).collect()}
+    receipts = {r.upload_id: r for r in I.ingest_receipts(I.check_uploads(cases)).collect()}
+    published = {r.upload_id: r.published for r in I.check_uploads(cases).collect()}
     for i, (body, status, n) in enumerate(CASES):
         assert receipts[i].status == status, body
         assert published[i] == n, body
@@ -57,7 +57,7 @@ def test_envelope_cases(cases):
 
 
 def test_raw_records_key_and_value(cases):
-    recs = I.raw_records(I.published_elements(I.judge_uploads(cases))).collect()
+    recs = I.raw_records(I.published_elements(I.check_uploads(cases))).collect()
     first = [r for r in recs if r.upload_id == 0 and r.position == 0][0]
     assert first.key == "525914caccff14ca86b5bfa95525762498df8719"
     assert json.loads(first.value) == {
@@ -68,10 +68,10 @@ def test_raw_records_key_and_value(cases):
 
 
 def _expected_validation(body):
-    return judge_upload(body)
+    return check_upload(body)
 
 
-def test_validation_matches_reference(spark, odd):
+def test_validation_matches_plain_rules(spark, odd):
     up = read_table(spark, odd, "uploads")
     got = {r.upload_id: r for r in U.validate_envelopes(spark, odd).collect()}
     bodies = {r.upload_id: r.body for r in up.collect()}
@@ -84,13 +84,13 @@ def test_validation_matches_reference(spark, odd):
             assert r.payload_readings == n, body[:300]
 
 
-def test_flatten_and_publish_match_reference(spark, odd):
+def test_flatten_and_publish_match_plain_rules(spark, odd):
     up = {r.upload_id: r.body for r in read_table(spark, odd, "uploads").collect()}
     flat = {(r.upload_id, r.position): r for r in U.flatten_payload(spark, odd).collect()}
     recs = {(r.upload_id, r.position): r for r in U.ingest_uploads(spark, odd).collect()}
     want = {}
     for uid, body in up.items():
-        status, reason, n, published = judge_upload(body)
+        status, reason, n, published = check_upload(body)
         if published:
             obj = loads(body)
             for i, e in enumerate(obj["payload"][:published]):
@@ -115,7 +115,7 @@ def test_rejected_readings(spark, odd):
     got = {(r.upload_id, r.position): r for r in U.rejected_readings(spark, odd).collect()}
     want = {}
     for uid, body in up.items():
-        status, reason, n, published = judge_upload(body)
+        status, reason, n, published = check_upload(body)
         if reason and reason.startswith("payload["):
             payload = loads(body)["payload"]
             tail = reason.split("]", 1)[1]

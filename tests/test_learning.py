@@ -93,3 +93,14 @@ def test_labelled_windows_rules(spark):
     ], "window_start timestamp, window_end timestamp, sessionId string, deviceId string, avg_magnitude double")
     got = {r.window_start.second: r.label for r in L.labelled_windows(windows, labels).collect()}
     assert got == {10: "walking", 56: "running"}
+
+
+def test_label_coverage_counts(spark, odd):
+    cov = P.label_coverage(spark, odd).collect()
+    conf = P.activity_confusion(spark, odd).collect()
+    from motionlens.plans import detection
+    windows = detection.window_mean(spark, odd).count()
+    assert sum(r.windows for r in cov) == windows
+    finite_labelled = sum(r.windows for r in conf)
+    assert sum(r.labelled_windows for r in cov) >= finite_labelled
+    assert all(0 <= r.labelled_sessions <= r.sessions for r in cov)

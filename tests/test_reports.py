@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionlens.plans import reports as P
 from motionlens.sources.tables import read_table
-from tests.reference import loads
+from tests.plain_rules import loads
 
 LABELS = ("stationary", "walking", "running", "sprinting")
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its result stated in SQL, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -57,6 +57,8 @@ PAIRS = [
     (uploads.retried_uploads, uploads.RETRIED_UPLOADS_SQL),
     (uploads.upload_quality_report, uploads.UPLOAD_QUALITY_REPORT_SQL),
     (streams.uploads_to_activity_stream, streams.UPLOADS_TO_ACTIVITY_STREAM_SQL),
+    (reports.activity_copies, reports.ACTIVITY_COPIES_SQL),
+    (detection.sparse_windows, detection.SPARSE_WINDOWS_SQL),
 ]
 
 
@@ -101,7 +103,7 @@ def compare(spark_df, names, rows):
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,query", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_dir, which, job, query):
+def test_job_matches_its_sql_statement(spark, data_dir, which, job, query):
     folder = os.path.join(data_dir, which)
     names, rows = duck(folder, query)
     compare(job(spark, folder), names, rows)
