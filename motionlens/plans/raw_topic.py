@@ -118,7 +118,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 INSPECT_RECORDS_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset",
-       "timestamp", timestampType
+       timezone('UTC', "timestamp") AS "timestamp", timestampType
 FROM sensor_records
 """
 

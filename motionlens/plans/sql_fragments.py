@@ -1,6 +1,8 @@
 """Pieces of DuckDB SQL used by the SQL statements of the jobs.
 
-The SQL statements state each job's result in plain SQL over the same
+Zoned timestamps are turned into UTC wall-clock TIMESTAMPs first, so the
+results do not depend on the DuckDB session's time zone.  The SQL statements
+state each job's result in plain SQL over the same
 tables (registered as views under their names), independently of the Spark
 plan, and the tests compare the two.  These helpers spell out the typing
 rules once: a field is read only if its JSON type fits.
@@ -29,7 +31,7 @@ READING_KINDS = (("messageId", "long"), ("sessionId", "string"), ("deviceId", "s
 
 # Every raw record with its decoded reading (bare NaN and Infinity accepted).
 DECODED_READINGS = f"""
-SELECT "partition", "offset", "timestamp" AS arrival_time, key, value,
+SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrival_time, key, value,
        j IS NOT NULL AND json_type(j) = 'OBJECT' AS is_object,
        {", ".join(f'{typed("j", n, k)} AS "{n}"' for n, k in READING_KINDS)}
 FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j
@@ -71,7 +73,7 @@ ACTIVITY_KINDS = (("sessionId", "string"), ("deviceId", "string"), ("activity",
 
 # Every activity record decoded, copies kept.
 DECODED_ACTIVITY = f"""
-SELECT "partition", "offset", "timestamp" AS arrival_time,
+SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrival_time,
        TRY_STRPTIME({typed("j", "timestamp", "string")}, '%Y-%m-%d %H:%M:%S') AS event_timestamp,
        {", ".join(f'{typed("j", n, k)} AS "{n}"' for n, k in ACTIVITY_KINDS)}
 FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j

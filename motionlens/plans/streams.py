@@ -28,11 +28,15 @@ def _run(query) -> None:
 
 def detect_activity(spark: SparkSession, folder: str,
                     settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Closed windows of the raw topic, emitted once each by the streaming detector."""
+    """Closed windows of the raw topic, emitted once each by the streaming
+    detector, then published as JSON records to an activity-topic folder by a
+    second stream that reads the detector's table."""
     use_utc(spark)
     run = new_run_dir(spark, "detect_activity")
     src = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
     _run(jobs.start_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
+    table = spark.readStream.schema(jobs.ACTIVITY_SINK_SCHEMA).parquet(f"{run}/activity")
+    _run(jobs.start_activity_publisher(table, f"{run}/activity_topic", f"{run}/publish_checkpoint"))
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
 
 
@@ -110,8 +114,9 @@ SELECT window_start, window_end, sessionId, deviceId, avg_magnitude FROM ({WINDO
 """
 
 ARCHIVE_RAW_SQL = """
-SELECT topic, "partition", "offset", "timestamp" AS arrival_time,
-       CAST("timestamp" AS DATE) AS arrival_date, decode(key) AS key, decode(value) AS value
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS arrival_time,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, decode(key) AS key,
+       decode(value) AS value
 FROM sensor_records
 """
 

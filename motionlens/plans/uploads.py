@@ -79,7 +79,7 @@ def uploads_to_activity(spark: SparkSession, folder: str,
 # are checked in order.
 _CHECKED_UPLOADS_SQL = r"""
 WITH u AS (
-  SELECT upload_id, received_at, body,
+  SELECT upload_id, timezone('UTC', received_at) AS received_at, body,
          CASE WHEN json_valid(body)
                AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]')
               THEN body END AS j
@@ -161,7 +161,8 @@ SELECT upload_id, first_upload_id, CAST(copy_number AS INTEGER) AS copy_number,
          first_value(upload_id) OVER w AS first_upload_id,
          row_number() OVER w - 1 AS copy_number,
          (epoch_us(received_at) - epoch_us(first_value(received_at) OVER w)) / 1e6 AS delay_seconds
-  FROM uploads WINDOW w AS (PARTITION BY body ORDER BY received_at, upload_id))
+  FROM (SELECT upload_id, timezone('UTC', received_at) AS received_at, body FROM uploads)
+  WINDOW w AS (PARTITION BY body ORDER BY received_at, upload_id))
 WHERE copy_number > 0
 """
 

@@ -78,7 +78,8 @@ def _key(row):
 
 def duck(folder, query):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC: the statements must not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     res = con.execute(query)
