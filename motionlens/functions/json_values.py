@@ -84,7 +84,8 @@ def has_field(v: Column, path: str) -> Column:
 def as_string(f: Column) -> Column:
     """A field VARIANT as a string, only if it holds a JSON string."""
     s = F.variant_get(f, "$", "string")
-    return F.when((F.schema_of_variant(f) == "STRING") & ~s.startswith(_MARK), s)
+    markers = [F.lit(_MARK + token) for token in _MARKED]
+    return F.when((F.schema_of_variant(f) == "STRING") & ~s.isin(*markers), s)
 
 
 def as_long(f: Column) -> Column:

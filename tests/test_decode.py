@@ -45,6 +45,7 @@ def test_decode_edge_values(spark):
         ('[{"messageId": 1}]',), ("123",), ("{}",),
         ('{"x": Infinity, "y": -Infinity, "z": 1e3, "accuracy": 99999999999, '
          '"messageId": 99999999999999999999}',),
+        ('{"sessionId": "\\u0000abc", "deviceId": NaN, "sensorType": "a: NaN, b"}',),
     ]
     df = spark.createDataFrame([(bytearray(r[0].encode()), 0, i) for i, r in enumerate(rows)],
                                "value binary, partition int, offset long") \
@@ -59,6 +60,8 @@ def test_decode_edge_values(spark):
     e = out[5]
     assert e.x == float("inf") and e.y == float("-inf") and e.z == 1000.0
     assert e.accuracy is None and e.messageId is None
+    s = out[6]
+    assert s.sessionId == "\u0000abc" and s.deviceId is None and s.sensorType == "a: NaN, b"
 
 
 def test_event_time_cases(spark):
