@@ -33,7 +33,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     In overwrite mode only the partitions present in ``df`` are replaced, so a
     rerun over the same input replaces its earlier output and leaves other
     dates alone."""
-    (df.write.mode(mode)
+    (df.hint("rebalance", *partition_by).write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -65,7 +65,8 @@ def append_new_rows(batch: DataFrame, path: str, key: Sequence[str],
             new_rows = fresh.join(existing_keys, _null_safe(fresh, existing_keys, key), "left_anti")
         else:
             new_rows = fresh
-        new_rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+        (new_rows.hint("rebalance", *partition_by)
+                 .write.mode("append").partitionBy(*partition_by).parquet(path))
     finally:
         fresh.unpersist()
 
@@ -100,12 +101,24 @@ class UpsertLog:
         self.path = path.rstrip("/")
         self.key = list(key)
 
+    ROWS_PER_FILE = 1_000_000
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(self.SLICE, F.lit(int(batch_id)))
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(self.SLICE)
-              .parquet(self.path))
+        """Store ``batch`` as slice ``batch_id``, in files of about
+        ``ROWS_PER_FILE`` rows (micro-batches run without adaptive execution,
+        so the file count is chosen here from the batch's size)."""
+        batch = batch.persist()
+        try:
+            rows = batch.count()
+            files = max(1, min(batch.sparkSession.sparkContext.defaultParallelism * 4,
+                               -(-rows // self.ROWS_PER_FILE)))
+            (batch.repartition(files).withColumn(self.SLICE, F.lit(int(batch_id)))
+                  .write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(self.SLICE)
+                  .parquet(self.path))
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)

@@ -42,12 +42,21 @@ def activity_stream(records: DataFrame, settings: DetectorSettings = DEFAULT_SET
     return label_windows(windows, settings)
 
 
+def _by_date(activity: DataFrame) -> DataFrame:
+    """Adds ``event_date`` and gathers each micro-batch's rows of one date in
+    one task, so a trigger writes one file per date rather than one per state
+    partition and date.  The output (one row per window) is far smaller than
+    the readings, so this shuffle is cheap; bound the first batch of a
+    backfill with ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``."""
+    return activity.withColumn("event_date", F.to_date("event_timestamp")).repartition("event_date")
+
+
 def start_detection(records: DataFrame, sink: str, checkpoint: str,
                     settings: DetectorSettings = DEFAULT_SETTINGS,
                     trigger: dict | None = None) -> StreamingQuery:
     """Detect activity into a Parquet table partitioned by UTC date of the
     window end.  The file sink commits each micro-batch exactly once."""
-    out = activity_stream(records, settings).withColumn("event_date", F.to_date("event_timestamp"))
+    out = _by_date(activity_stream(records, settings))
     return (out.writeStream.format("parquet").outputMode("append")
                .option("path", sink).option("checkpointLocation", checkpoint)
                .partitionBy("event_date")
@@ -171,8 +180,7 @@ def start_uploads_detection(uploads: DataFrame, sink: str, checkpoint: str,
     from motionlens.plans.uploads import upload_readings
     readings = upload_readings(check_uploads(uploads), settings) \
         .withWatermark("event_time", settings.delay)
-    out = label_windows(window_stats(readings, settings), settings) \
-        .withColumn("event_date", F.to_date("event_timestamp"))
+    out = _by_date(label_windows(window_stats(readings, settings), settings))
     return (out.writeStream.format("parquet").outputMode("append")
                .option("path", sink).option("checkpointLocation", checkpoint)
                .partitionBy("event_date")
