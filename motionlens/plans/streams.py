@@ -26,6 +26,11 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a fresh run: two per task slot."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def detect_activity(spark: SparkSession, folder: str,
                     settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Closed windows of the raw topic, emitted once each by the streaming
@@ -34,7 +39,8 @@ def detect_activity(spark: SparkSession, folder: str,
     use_utc(spark)
     run = new_run_dir(spark, "detect_activity")
     src = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
-    _run(jobs.start_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
+    _run(jobs.start_detection(src, f"{run}/activity", f"{run}/checkpoint", settings,
+                                    state_partitions=_state_partitions(spark)))
     table = spark.readStream.schema(jobs.ACTIVITY_SINK_SCHEMA).parquet(f"{run}/activity")
     _run(jobs.start_activity_publisher(table, f"{run}/activity_topic", f"{run}/publish_checkpoint"))
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
@@ -46,7 +52,8 @@ def provisional_windows(spark: SparkSession, folder: str,
     use_utc(spark)
     run = new_run_dir(spark, "provisional_windows")
     src = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
-    _run(jobs.start_provisional_windows(src, f"{run}/windows", f"{run}/checkpoint", settings))
+    _run(jobs.start_provisional_windows(src, f"{run}/windows", f"{run}/checkpoint", settings,
+                                              state_partitions=_state_partitions(spark)))
     table = UpsertLog(f"{run}/windows", ["window_start", "sessionId", "deviceId"]).read(spark)
     return table.select("window_start", "window_end", "sessionId", "deviceId", "avg_magnitude")
 
@@ -76,7 +83,8 @@ def current_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "current_activity")
     src = read_table_stream(spark, folder, "activity_records", TOPIC_RECORD_SCHEMA)
-    _run(jobs.start_current_activity(src, f"{run}/state", f"{run}/checkpoint"))
+    _run(jobs.start_current_activity(src, f"{run}/state", f"{run}/checkpoint",
+                                           state_partitions=_state_partitions(spark)))
     return UpsertLog(f"{run}/state", ["deviceId"]).read(spark).select(
         "deviceId", "event_timestamp", "sessionId", "activity", "confidence", "avg_magnitude")
 
@@ -86,7 +94,8 @@ def activity_distribution_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "activity_distribution")
     src = read_table_stream(spark, folder, "activity_records", TOPIC_RECORD_SCHEMA)
-    _run(jobs.start_window_labels(src, f"{run}/windows", f"{run}/checkpoint"))
+    _run(jobs.start_window_labels(src, f"{run}/windows", f"{run}/checkpoint",
+                                        state_partitions=_state_partitions(spark)))
     seen = UpsertLog(f"{run}/windows", ["event_timestamp", "sessionId", "deviceId"]).read(spark)
     return activity_distribution(seen)
 
@@ -97,7 +106,8 @@ def uploads_to_activity_stream(spark: SparkSession, folder: str,
     use_utc(spark)
     run = new_run_dir(spark, "uploads_to_activity")
     src = read_table_stream(spark, folder, "uploads", UPLOAD_SCHEMA)
-    _run(jobs.start_uploads_detection(src, f"{run}/activity", f"{run}/checkpoint", settings))
+    _run(jobs.start_uploads_detection(src, f"{run}/activity", f"{run}/checkpoint", settings,
+                                            state_partitions=_state_partitions(spark)))
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
 
 
