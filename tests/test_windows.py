@@ -121,3 +121,15 @@ def test_settings_are_parameters(spark, odd):
         assert r.activity == expect
     with pytest.raises(ValueError):
         DetectorSettings(window_seconds=10, slide_seconds=3)
+
+
+def test_encode_activity_leaves_out_null_fields(spark):
+    import json
+    from motionlens.functions.activity_values import encode_activity
+    df = spark.createDataFrame(
+        [(datetime(2024, 1, 1, 0, 0, 12), "s", "d", "sprinting", 0.7, None)],
+        "event_timestamp timestamp, sessionId string, deviceId string, activity string, "
+        "confidence double, avg_magnitude double")
+    value = json.loads(df.select(encode_activity().alias("v")).first().v)
+    assert value == {"timestamp": "2024-01-01 00:00:12", "sessionId": "s", "deviceId": "d",
+                     "activity": "sprinting", "confidence": 0.7}
