@@ -41,6 +41,9 @@ class DetectorSettings:
     slide_seconds: int = 2
     watermark_seconds: int = 10
     bands: tuple[Band, ...] = field(default=DEFAULT_BANDS)
+    # Label for windows whose mean is NULL or NaN; by default they fall in the
+    # last band like any mean that passes no limit.
+    undefined_label: str | None = None
 
     def __post_init__(self) -> None:
         if self.window_seconds <= 0 or self.slide_seconds <= 0:
@@ -81,6 +84,10 @@ class DetectorSettings:
         )
         return replace(self, bands=bands)
 
+    def with_undefined_label(self, label: str) -> "DetectorSettings":
+        """The same settings, labelling NULL or NaN means ``label``."""
+        return replace(self, undefined_label=label)
+
     def tumbling(self) -> "DetectorSettings":
         """Non-overlapping windows: slide equal to the window length."""
         return replace(self, slide_seconds=self.window_seconds)

@@ -56,8 +56,8 @@ def label_windows(windows: DataFrame, settings: DetectorSettings,
     return windows.select(
         F.col("window_end").alias("event_timestamp"),
         *keys,
-        activity_label(mean, settings.bands).alias("activity"),
-        activity_confidence(mean, settings.bands).alias("confidence"),
+        activity_label(mean, settings.bands, settings.undefined_label).alias("activity"),
+        activity_confidence(mean, settings.bands, settings.undefined_label).alias("confidence"),
         mean.alias("avg_magnitude"),
     )
 

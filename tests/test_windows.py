@@ -133,3 +133,12 @@ def test_encode_activity_leaves_out_null_fields(spark):
     value = json.loads(df.select(encode_activity().alias("v")).first().v)
     assert value == {"timestamp": "2024-01-01 00:00:12", "sessionId": "s", "deviceId": "d",
                      "activity": "sprinting", "confidence": 0.7}
+
+
+def test_optional_label_for_undefined_means(spark):
+    s = DEFAULT_SETTINGS.with_undefined_label("unknown")
+    df = spark.createDataFrame([(None,), (float("nan"),), (25.0,), (1.0,)], "m double")
+    got = df.select(activity_label(F.col("m"), s.bands, s.undefined_label).alias("a"),
+                    activity_confidence(F.col("m"), s.bands, s.undefined_label).alias("c")).collect()
+    assert [(r.a, r.c) for r in got] == [("unknown", None), ("unknown", None),
+                                        ("sprinting", 0.70), ("stationary", 0.95)]
