@@ -110,3 +110,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
+
+
+def read_upload_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Uploads landed as JSON lines, one ``{"upload_id", "received_at",
+    "body"}`` object per line (``body`` holding the request text), as a batch
+    or as a stream of new files."""
+    reader = spark.readStream if stream else spark.read
+    return (reader.schema(UPLOAD_SCHEMA)
+                  .option("mode", "PERMISSIVE")
+                  .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+                  .json(path))

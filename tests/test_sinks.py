@@ -78,3 +78,14 @@ def test_activity_publisher(spark, odd):
     assert topic.count() == spark.read.parquet(f"{root}/activity").count()
     sample = topic.select(F.col("value").cast("string").alias("v")).first().v
     assert '"timestamp":"' in sample
+
+
+def test_upload_lines_round_trip(spark, odd):
+    from motionlens.sources.tables import read_upload_lines
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    uploads = read_table(spark, odd, "uploads")
+    uploads.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{root}/landed")
+    back = read_upload_lines(spark, f"{root}/landed")
+    assert back.exceptAll(uploads).count() == 0 and back.count() == uploads.count()
+    stream = read_upload_lines(spark, f"{root}/landed", stream=True)
+    assert stream.isStreaming
