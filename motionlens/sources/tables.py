@@ -49,21 +49,38 @@ def spread_input(df: DataFrame) -> DataFrame:
     group would otherwise be decoded by one task.  A table of many files
     already has more splits than slots and is left as it is, so large inputs
     pay no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if splits < slots else df
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    """Hadoop file system and path objects, or None where the session has no
+    JVM of its own (a Spark Connect client)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    except Exception:
+        return None
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = _hadoop_fs(spark, path)
+    if found is None:
+        return path.rstrip("/").endswith(".parquet")
+    fs, hpath = found
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _file_count(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_count(spark: SparkSession, path: str) -> int | None:
+    found = _hadoop_fs(spark, path)
+    if found is None:
+        return None
+    fs, hpath = found
     if not fs.exists(hpath):
         return 0
     return sum(1 for st in fs.listStatus(hpath) if st.isFile())
@@ -81,14 +98,18 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    slots = spark.sparkContext.defaultParallelism
+    try:
+        slots = spark.sparkContext.defaultParallelism
+    except Exception:
+        slots = None
     if _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         df = reader.option("pathGlobFilter", name).parquet(folder or "/")
-        few = True
+        files = 1
     else:
         df = reader.parquet(path)
-        few = _file_count(spark, path) < slots
+        files = _file_count(spark, path)
+    few = slots is not None and files is not None and files < slots
     return df.repartition(slots) if spread and few else df
 
 
