@@ -2,9 +2,9 @@
 
 Inputs have one row per window with ``event_timestamp``, ``sessionId``,
 ``deviceId``, ``activity``, ``confidence`` and ``avg_magnitude``.  Most
-reports are single hash aggregates.  The segment reports order each session
-and device by time; after de-duplication a session holds at most one row per
-window end, so its size follows its duration, not the data volume.
+reports are single hash aggregates; the segment reports work in hourly chunks
+of each session, and per-device top-k is salted, so a busy session or device
+is never handled by one task.
 """
 
 from __future__ import annotations
@@ -33,21 +33,45 @@ def magnitude_series(table: DataFrame, bucket: str = "minute") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("windows"), F.avg("avg_magnitude").alias("avg_magnitude"))
 
 
+_HOUR_US = 3600 * 1_000_000
+
+
 def segments(table: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs of consecutive windows of a session and device with the same label
-    (NULL equal to NULL), each at most one slide after the previous."""
+    (NULL equal to NULL), each at most one slide after the previous.
+
+    Rows are ordered within hourly chunks of a session and device; the first
+    row of a chunk is compared with the last row of the previous non-empty
+    chunk, and segment numbers carry across chunks through a per-chunk
+    summary.  No step orders a whole session in one task."""
     keys = ["sessionId", "deviceId"]
-    w = Window.partitionBy(*keys).orderBy("event_timestamp")
-    prev_ts = F.lag("event_timestamp").over(w)
-    prev_act = F.lag("activity").over(w)
-    gap = F.unix_micros("event_timestamp") - F.unix_micros(prev_ts)
-    starts = (prev_ts.isNull() | (gap > settings.slide_seconds * 1_000_000)
+    t = table.select(*keys, "event_timestamp", "activity").withColumn(
+        "_ts", F.unix_micros("event_timestamp")).withColumn(
+        "_chunk", F.floor(F.col("_ts") / F.lit(_HOUR_US)))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy("_ts")
+    t = (t.withColumn("_prev_ts", F.lag("_ts").over(inner))
+          .withColumn("_prev_act", F.lag("activity").over(inner))
+          .withColumn("_head", F.row_number().over(inner) == 1))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    tails = t.groupBy(*keys, "_chunk").agg(
+        F.max("_ts").alias("_last_ts"), F.max_by("activity", "_ts").alias("_last_act"))
+    edges = tails.select(*keys, "_chunk",
+                         F.lag("_last_ts").over(across).alias("_edge_ts"),
+                         F.lag("_last_act").over(across).alias("_edge_act"))
+    t = join_null_safe(t, edges, [*keys, "_chunk"])
+    prev_ts = F.when(F.col("_head"), F.col("_edge_ts")).otherwise(F.col("_prev_ts"))
+    prev_act = F.when(F.col("_head"), F.col("_edge_act")).otherwise(F.col("_prev_act"))
+    starts = (prev_ts.isNull() | (F.col("_ts") - prev_ts > settings.slide_seconds * 1_000_000)
               | ~F.col("activity").eqNullSafe(prev_act))
-    marked = table.select(*keys, "event_timestamp", "activity", starts.cast("int").alias("_start"))
-    numbered = marked.withColumn(
-        "_seg", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "_seg").agg(
-        F.first("activity").alias("activity"),
+    t = t.withColumn("_start", starts.cast("long")).withColumn(
+        "_inner_seg", F.sum("_start").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = t.groupBy(*keys, "_chunk").agg(F.sum("_start").alias("_n"))
+    carry = counts.select(*keys, "_chunk", F.coalesce(
+        F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
+    t = join_null_safe(t, carry, [*keys, "_chunk"]).withColumn(
+        "_seg", F.col("_carry") + F.col("_inner_seg"))
+    return t.groupBy(*keys, "_seg").agg(
+        F.max("activity").alias("activity"),
         F.min("event_timestamp").alias("first_end"),
         F.max("event_timestamp").alias("last_end"),
         F.count(F.lit(1)).alias("windows"),

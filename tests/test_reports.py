@@ -188,3 +188,24 @@ def test_emission_latency(spark, odd):
 def test_dashboard_has_all_panels(spark, odd):
     panels = {r.panel for r in P.activity_dashboard(spark, odd).select("panel").distinct().collect()}
     assert panels == set(P.PANELS)
+
+
+def test_segments_across_hour_boundaries(spark):
+    from motionlens.operators import reports as R
+    t0 = datetime(2026, 3, 2, 10, 58, 0)
+    rows = []
+    # Made-up windows: runs that cross 11:00 and 12:00, a gap, NULL labels and a NULL session.
+    for session in ("s1", None):
+        for i in range(0, 3700, 2):
+            if 300 <= i < 320:
+                continue
+            label = None if 1000 <= i < 1010 else ("walking" if (i // 400) % 2 else "running")
+            rows.append(dict(event_timestamp=t0 + timedelta(seconds=i), sessionId=session,
+                             deviceId="d", activity=label, confidence=None, avg_magnitude=1.0))
+    df = spark.createDataFrame(rows, "event_timestamp timestamp, sessionId string, deviceId string, "
+                                     "activity string, confidence double, avg_magnitude double")
+    got = sorted(((r.sessionId, r.activity, r.first_end, r.last_end, r.windows)
+                  for r in R.segments(df).collect()), key=repr)
+    want = sorted(((s["sessionId"], s["activity"], s["first_end"], s["last_end"], s["windows"])
+                   for s in _segments(rows)), key=repr)
+    assert got == want
