@@ -81,3 +81,48 @@ def test_plans_stay_in_the_jvm(spark, odd):
         assert "Python" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in ingest
     assert windows.count("Exchange") == 1
+
+
+def _element():
+    values = st.fixed_dictionaries({}, optional={
+        "x": st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False)),
+        "y": st.just(1.0), "z": st.just(2.0), "lux": st.just(5)})
+    return st.one_of(
+        st.fixed_dictionaries({}, optional={
+            "name": st.one_of(st.none(), st.sampled_from(["accelerometer", "gyroscope"]), st.just(3)),
+            "time": st.one_of(st.none(), st.integers(0, 2 ** 62), st.just("t")),
+            "accuracy": st.integers(0, 3),
+            "values": st.one_of(values, st.just([1, 2, 3]), st.none()),
+        }),
+        st.just(5), st.just("reading"))
+
+
+def _body():
+    import json
+    envelope = st.fixed_dictionaries({}, optional={
+        "messageId": st.one_of(st.none(), st.integers(-5, 5), st.just("m-1")),
+        "sessionId": st.just("s"), "deviceId": st.one_of(st.just("d"), st.just(7)),
+        "payload": st.one_of(st.lists(_element(), max_size=6), st.just({}), st.just(""), st.none()),
+    })
+    text = envelope.map(lambda e: json.dumps(e, separators=(",", ":")))
+    # Made-up damaged bodies: cut short, or carrying a bare NaN.
+    damaged = st.one_of(text.map(lambda t: t[: max(1, len(t) // 2)]),
+                        text.map(lambda t: t.replace('"y":1.0', '"y":NaN')))
+    return st.one_of(text, text, damaged, st.just("[1,2]"), st.just("null"))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_body(), min_size=5, max_size=60))
+def test_upload_checks_match_plain_rules(spark, bodies):
+    from datetime import datetime
+    from motionlens.sources.tables import UPLOAD_SCHEMA
+    from tests.plain_rules import check_upload
+    df = spark.createDataFrame([(i, datetime(2026, 3, 2), b) for i, b in enumerate(bodies)],
+                               UPLOAD_SCHEMA)
+    got = {r.upload_id: r for r in I.validate_envelopes(I.check_uploads(df)).collect()}
+    for i, body in enumerate(bodies):
+        status, reason, n, published = check_upload(body)
+        r = got[i]
+        assert (r.status, r.reason, r.published) == (status, reason, published), body
+        if reason != "malformed":
+            assert r.payload_readings == n, body
