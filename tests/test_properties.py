@@ -75,12 +75,30 @@ def test_plans_stay_in_the_jvm(spark, odd):
     records = read_table(spark, odd, "sensor_records", spread=False)
     uploads = read_table(spark, odd, "uploads", spread=False)
     kept = rec.kept_readings(rec.decode_records(records), DEFAULT_SETTINGS)
-    windows = _plan(window_stats(kept, DEFAULT_SETTINGS))
+    windows = _plan(window_stats(kept, DEFAULT_SETTINGS, method="expand"))
+    panes = _plan(window_stats(kept, DEFAULT_SETTINGS, method="panes"))
     ingest = _plan(I.flatten_payload(I.published_elements(I.check_uploads(uploads))))
-    for plan in (windows, ingest, _plan(detection.backfill_activity(spark, odd))):
+    for plan in (windows, panes, ingest, _plan(detection.backfill_activity(spark, odd))):
         assert "Python" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in ingest
     assert windows.count("Exchange") == 1
+    assert panes.count("Exchange") == 2
+
+
+def test_pane_and_expand_plans_agree(spark, odd):
+    kept = rec.kept_readings(rec.decode_records(read_table(spark, odd, "sensor_records")),
+                             DEFAULT_SETTINGS)
+    a = {(r.window_start, r.sessionId, r.deviceId): r
+         for r in window_stats(kept, DEFAULT_SETTINGS, method="expand").collect()}
+    b = {(r.window_start, r.sessionId, r.deviceId): r
+         for r in window_stats(kept, DEFAULT_SETTINGS, method="panes").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k].readings, a[k].magnitudes, a[k].window_end) == \
+            (b[k].readings, b[k].magnitudes, b[k].window_end)
+        x, y = a[k].avg_magnitude, b[k].avg_magnitude
+        assert (x is None and y is None) or (math.isnan(x) and math.isnan(y)) or \
+            math.isclose(x, y, rel_tol=1e-12)
 
 
 def _element():
