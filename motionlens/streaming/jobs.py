@@ -22,7 +22,8 @@ ACTIVITY_SINK_SCHEMA = (
 )
 
 
-def start_with_state_partitions(writer, state_partitions: int | None) -> StreamingQuery:
+def start_with_state_partitions(writer, state_partitions: int | None,
+                                spark=None) -> StreamingQuery:
     """Start ``writer`` with ``state_partitions`` shuffle partitions.
 
     A stateful query keeps the partition count of its first start in its
@@ -30,8 +31,9 @@ def start_with_state_partitions(writer, state_partitions: int | None) -> Streami
     starts and restored right after; restarts keep the recorded count."""
     if not state_partitions:
         return writer.start()
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
+    if spark is None:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))
@@ -73,15 +75,15 @@ def _by_date(activity: DataFrame) -> DataFrame:
 def start_detection(records: DataFrame, sink: str, checkpoint: str,
                     settings: DetectorSettings = DEFAULT_SETTINGS,
                     trigger: dict | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Detect activity into a Parquet table partitioned by UTC date of the
     window end.  The file sink commits each micro-batch exactly once."""
     out = _by_date(activity_stream(records, settings))
-    return start_with_state_partitions(
-        out.writeStream.format("parquet").outputMode("append")
-               .option("path", sink).option("checkpointLocation", checkpoint)
-               .partitionBy("event_date")
-               .trigger(**(trigger or AVAILABLE_NOW)), state_partitions)
+    writer = (out.writeStream.format("parquet").outputMode("append")
+                 .option("path", sink).option("checkpointLocation", checkpoint)
+                 .partitionBy("event_date")
+                 .trigger(**(trigger or AVAILABLE_NOW)))
+    return start_with_state_partitions(writer, state_partitions, out.sparkSession)
 
 
 def start_activity_publisher(activity: DataFrame, sink: str, checkpoint: str,
@@ -102,17 +104,17 @@ def start_activity_publisher(activity: DataFrame, sink: str, checkpoint: str,
 def start_provisional_windows(records: DataFrame, table: str, checkpoint: str,
                               settings: DetectorSettings = DEFAULT_SETTINGS,
                               trigger: dict | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Running means of windows still open, in update mode; each trigger's
     changed windows are merged into a table keyed by window."""
     windows = window_stats(watermarked_readings(records, settings), settings).select(
         "window_start", "window_end", "sessionId", "deviceId", "readings", "avg_magnitude")
     log = UpsertLog(table, ["window_start", "sessionId", "deviceId"])
-    return start_with_state_partitions(
-        windows.writeStream.outputMode("update")
-                   .option("checkpointLocation", checkpoint)
-                   .foreachBatch(log.write)
-                   .trigger(**(trigger or AVAILABLE_NOW)), state_partitions)
+    writer = (windows.writeStream.outputMode("update")
+                     .option("checkpointLocation", checkpoint)
+                     .foreachBatch(log.write)
+                     .trigger(**(trigger or AVAILABLE_NOW)))
+    return start_with_state_partitions(writer, state_partitions, windows.sparkSession)
 
 
 def raw_archive_rows(records: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def start_activity_archive(records: DataFrame, table: str, checkpoint: str,
 
 def start_current_activity(records: DataFrame, table: str, checkpoint: str,
                            trigger: dict | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Live per-device state: the latest window (ties: greatest sessionId, then
     the newest copy).  State holds one row per device."""
     d = decode_activity_records(records).where(F.col("event_timestamp").isNotNull())
@@ -171,13 +173,13 @@ def start_current_activity(records: DataFrame, table: str, checkpoint: str,
     log = UpsertLog(table, ["deviceId"])
     writer = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(log.write).trigger(**(trigger or AVAILABLE_NOW)))
-    return start_with_state_partitions(writer, state_partitions)
+    return start_with_state_partitions(writer, state_partitions, rows.sparkSession)
 
 
 def start_window_labels(records: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None,
                         copy_horizon: str | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Seen window keys as state: for each (event_timestamp, sessionId,
     deviceId) the label of its first copy in (partition, offset) order,
     whatever the batch split.
@@ -196,24 +198,24 @@ def start_window_labels(records: DataFrame, table: str, checkpoint: str,
     log = UpsertLog(table, list(WINDOW_KEY))
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                    .foreachBatch(log.write).trigger(**(trigger or AVAILABLE_NOW)))
-    return start_with_state_partitions(writer, state_partitions)
+    return start_with_state_partitions(writer, state_partitions, state.sparkSession)
 
 
 def start_uploads_detection(uploads: DataFrame, sink: str, checkpoint: str,
                             settings: DetectorSettings = DEFAULT_SETTINGS,
                             trigger: dict | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Landed uploads straight to closed activity windows, as a stream."""
     from motionlens.operators.ingest import check_uploads
     from motionlens.plans.uploads import upload_readings
     readings = upload_readings(check_uploads(uploads), settings) \
         .withWatermark("event_time", settings.delay)
     out = _by_date(label_windows(window_stats(readings, settings), settings))
-    return start_with_state_partitions(
-        out.writeStream.format("parquet").outputMode("append")
-               .option("path", sink).option("checkpointLocation", checkpoint)
-               .partitionBy("event_date")
-               .trigger(**(trigger or AVAILABLE_NOW)), state_partitions)
+    writer = (out.writeStream.format("parquet").outputMode("append")
+                 .option("path", sink).option("checkpointLocation", checkpoint)
+                 .partitionBy("event_date")
+                 .trigger(**(trigger or AVAILABLE_NOW)))
+    return start_with_state_partitions(writer, state_partitions, out.sparkSession)
 
 
 def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
