@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from motionlens.config import ACTIVITY_LABELS, DetectorSettings
 from motionlens.functions.bands import activity_label
+from motionlens.operators.ordered import attach_totals
 
 _HOUR_US = 3600 * 1_000_000
 
@@ -109,7 +110,7 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
         (F.col("A.f1") + F.col("f2") + F.col("C.f3")).alias("_gain"),
         (-F.col("A.neg")).alias("a"), F.col("idx").alias("b"), (-F.col("C.neg")).alias("c"),
     ).agg(F.max_by(F.struct("a", "b", "c", "_gain"), F.col("_gain")).alias("_best"))
-    return best.crossJoin(total_windows).select(
+    return attach_totals(best, total_windows).select(
         (F.col("_best.a") / F.lit(float(per_unit))).alias("t1"),
         (F.col("_best.b") / F.lit(float(per_unit))).alias("t2"),
         (F.col("_best.c") / F.lit(float(per_unit))).alias("t3"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.config import DetectorSettings
-from motionlens.operators.ordered import carried_max
+from motionlens.operators.ordered import attach_totals, carried_max
 from motionlens.operators.windows import SESSION_KEYS
 
 _US = 1_000_000
@@ -49,7 +49,7 @@ def replayed_windows(kept: DataFrame, settings: DetectorSettings,
                            | (F.unix_micros(F.col("window.end")) > F.col("_w_prev")))
     grouped = counted.groupBy("window", *keys).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("magnitude").alias("avg_magnitude"))
-    return grouped.crossJoin(final_w).select(
+    return attach_totals(grouped, final_w).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *keys, "readings", "avg_magnitude",

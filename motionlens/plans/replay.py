@@ -32,9 +32,9 @@ WITH k AS (SELECT *, date_trunc('minute', arrival_time) AS batch FROM ({sql.KEPT
 b AS (SELECT batch, max(t_us) AS m FROM k GROUP BY batch),
 c AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                     - 10000000 AS w_prev FROM b),
-x AS (SELECT k.sessionId, k.deviceId, k.magnitude, c.w_prev,
-             (k.t_us // 2000000 - r.i) * 2000000 AS ws_us
-      FROM k JOIN c USING (batch) CROSS JOIN range(5) AS r(i))
+x AS (SELECT sessionId, deviceId, magnitude, w_prev, (t_us // 2000000 - i) * 2000000 AS ws_us
+      FROM (SELECT k.sessionId, k.deviceId, k.magnitude, k.t_us, c.w_prev, unnest(range(5)) AS i
+            FROM k JOIN c USING (batch)))
 SELECT ws_us, sessionId, deviceId, count(*) AS readings, avg(magnitude) AS m,
        ws_us + 10000000 <= (SELECT max(t_us) FROM k) - 10000000 AS emitted
 FROM x WHERE w_prev IS NULL OR ws_us + 10000000 > w_prev

@@ -54,7 +54,7 @@ def sliding(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
     return f"""
 SELECT {keys}, magnitude, arrival_time, t_us,
        (t_us // {slide_s * 1000000} - i) * {slide_s * 1000000} AS ws_us
-FROM ({KEPT_READINGS}) CROSS JOIN range({n}) AS r(i)
+FROM (SELECT *, unnest(range({n})) AS i FROM ({KEPT_READINGS}))
 """
 
 

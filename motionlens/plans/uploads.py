@@ -98,7 +98,7 @@ h AS (
   FROM o),
 e AS (
   SELECT upload_id, i, json_extract(j, '$.payload[' || i || ']') AS el
-  FROM h, range(coalesce(n, 0)) AS r(i) WHERE head_fail IS NULL),
+  FROM (SELECT upload_id, j, unnest(range(coalesce(n, 0))) AS i FROM h WHERE head_fail IS NULL)),
 c AS (
   SELECT upload_id, i, el,
          CASE WHEN json_type(el) <> 'OBJECT' THEN ''
@@ -126,9 +126,10 @@ FROM ({_CHECKED_UPLOADS_SQL})
 """
 
 _ELEMENTS_SQL = f"""
-SELECT g.upload_id, CAST(r.i AS INTEGER) AS position, g.j,
-       json_extract(g.j, '$.payload[' || r.i || ']') AS el
-FROM ({_CHECKED_UPLOADS_SQL}) g, range(CAST(g.published AS BIGINT)) AS r(i)
+SELECT upload_id, CAST(i AS INTEGER) AS position, j,
+       json_extract(j, '$.payload[' || i || ']') AS el
+FROM (SELECT upload_id, j, unnest(range(CAST(published AS BIGINT))) AS i
+      FROM ({_CHECKED_UPLOADS_SQL}))
 """
 
 FLATTEN_PAYLOAD_SQL = f"""
@@ -149,7 +150,7 @@ UPLOADS_TO_ACTIVITY_SQL = f"""
 WITH k AS (SELECT sessionId, deviceId, "timestamp" // 1000 AS t_us, sqrt(x * x + y * y + z * z) AS magnitude
            FROM ({FLATTEN_PAYLOAD_SQL}) WHERE sensorType = 'accelerometer' AND "timestamp" IS NOT NULL),
 w AS (SELECT (t_us // 2000000 - i) * 2000000 AS ws_us, sessionId, deviceId, avg(magnitude) AS m
-      FROM k CROSS JOIN range(5) AS r(i) GROUP BY ALL)
+      FROM (SELECT *, unnest(range(5)) AS i FROM k) GROUP BY ALL)
 SELECT make_timestamp(ws_us + 10000000) AS event_timestamp, sessionId, deviceId,
        {sql.band('m')} AS activity, {sql.confidence('m')} AS confidence, m AS avg_magnitude
 FROM w
