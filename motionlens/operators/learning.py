@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from motionlens.config import ACTIVITY_LABELS, DetectorSettings
 from motionlens.functions.bands import activity_label
-from motionlens.operators.ordered import attach_totals
 
 _HOUR_US = 3600 * 1_000_000
 
@@ -104,18 +103,18 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
         o.rowsBetween(1, Window.unboundedFollowing))
     per_b = limits.select("idx", "f2", best_a.alias("A"), best_c.alias("C")) \
         .where(F.col("A").isNotNull() & F.col("C").isNotNull())
-    total_windows = labelled.agg(F.count(F.lit(1)).alias("windows"),
-                                 F.sum((F.col("label") == p).cast("long")).alias("_p"))
+    windows = labelled.agg(F.count(F.lit(1))).scalar()
+    sprinting = labelled.agg(F.sum((F.col("label") == p).cast("long"))).scalar()
     best = per_b.select(
         (F.col("A.f1") + F.col("f2") + F.col("C.f3")).alias("_gain"),
         (-F.col("A.neg")).alias("a"), F.col("idx").alias("b"), (-F.col("C.neg")).alias("c"),
     ).agg(F.max_by(F.struct("a", "b", "c", "_gain"), F.col("_gain")).alias("_best"))
-    return attach_totals(best, total_windows).select(
+    return best.select(
         (F.col("_best.a") / F.lit(float(per_unit))).alias("t1"),
         (F.col("_best.b") / F.lit(float(per_unit))).alias("t2"),
         (F.col("_best.c") / F.lit(float(per_unit))).alias("t3"),
-        "windows",
-        ((F.col("_best._gain") + F.col("_p")) / F.col("windows")).alias("accuracy"),
+        windows.alias("windows"),
+        ((F.col("_best._gain") + sprinting) / windows).alias("accuracy"),
     )
 
 

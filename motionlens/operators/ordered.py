@@ -56,17 +56,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[f"_r_{k}" for k in keys]) if how not in ("left_semi", "left_anti") else out
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of ``totals``, a global aggregate (exactly one row),
-    to every row of ``df``.
-
-    The one-row side is broadcast (its size is fixed at one row) and joined
-    on a constant key, so ``df`` is neither shuffled nor paired with
-    anything but that row."""
-    one = F.lit(1).alias("_one")
-    return df.select("*", one).join(F.broadcast(totals.select("*", one)), "_one").drop("_one")
-
-
 def exact_median(df: DataFrame, group: Sequence[str], value: str,
                  accuracy: int = 100000) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even

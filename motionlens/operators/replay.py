@@ -9,9 +9,9 @@ window is emitted once some w_k reaches its end.
 This computes that outcome exactly with batch operators: one aggregate per
 arrival minute gives each minute's carried watermark (a table whose size
 follows the time span, carried in two levels, and joined back - broadcast by
-adaptive execution when small), then the usual window aggregate runs on the counted (reading, window)
-pairs.  It lets a backfill reproduce, or audit, what the live detector
-emitted.
+adaptive execution when small), the final watermark is a scalar subquery, and
+the usual window aggregate runs on the counted (reading, window) pairs.  It
+lets a backfill reproduce, or audit, what the live detector emitted.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.config import DetectorSettings
-from motionlens.operators.ordered import attach_totals, carried_max
+from motionlens.operators.ordered import carried_max
 from motionlens.operators.windows import SESSION_KEYS
 
 _US = 1_000_000
@@ -41,7 +41,7 @@ def replayed_windows(kept: DataFrame, settings: DetectorSettings,
     per_batch = t.groupBy("_batch").agg(F.max("_t").alias("_m"))
     carried = carried_max(per_batch, "_batch", "_m", fan=24 * 3600 * _US).select(
         "_batch", (F.col("_carry") - settings.watermark_seconds * _US).alias("_w_prev"))
-    final_w = per_batch.agg((F.max("_m") - settings.watermark_seconds * _US).alias("_w_final"))
+    final_w = per_batch.agg(F.max("_m") - settings.watermark_seconds * _US).scalar()
     staged = t.join(carried, "_batch").select(
         F.window("event_time", settings.window, settings.slide).alias("window"),
         *keys, "magnitude", "_w_prev")
@@ -49,9 +49,9 @@ def replayed_windows(kept: DataFrame, settings: DetectorSettings,
                            | (F.unix_micros(F.col("window.end")) > F.col("_w_prev")))
     grouped = counted.groupBy("window", *keys).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("magnitude").alias("avg_magnitude"))
-    return attach_totals(grouped, final_w).select(
+    return grouped.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *keys, "readings", "avg_magnitude",
-        (F.unix_micros(F.col("window.end")) <= F.col("_w_final")).alias("emitted"),
+        (F.unix_micros(F.col("window.end")) <= final_w).alias("emitted"),
     )
