@@ -86,14 +86,19 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
     grid = spark.range(0, grid_size + 1).withColumnRenamed("id", "cell")
     dense = grid.join(hist, "cell", "left").fillna(0, subset=names)
     below = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    whole_grid = Window.partitionBy()
     s, w_, r, p = names
-    pref = dense.select("cell", *[F.coalesce(F.sum(n).over(below), F.lit(0)).alias(n) for n in names])
-    p_total = F.sum(p).over(Window.partitionBy())
+    # Every window here runs over the grid-sized table (grid_size + 1 rows).
+    pref = dense.select(
+        "cell", *[F.coalesce(F.sum(n).over(below), F.lit(0)).alias(n) for n in names],
+        F.sum(p).over(whole_grid).alias("_sprinting"),
+        F.sum(F.col(s) + F.col(w_) + F.col(r) + F.col(p)).over(whole_grid).alias("_windows"))
     scored = pref.select(
         F.col("cell").alias("idx"),
         (F.col(s) - F.col(w_)).alias("f1"),
         (F.col(w_) - F.col(r)).alias("f2"),
         (F.col(r) - F.col(p)).alias("f3"),
+        "_sprinting", "_windows",
     )
     limits = scored.where((F.col("idx") >= 1) & (F.col("idx") <= grid_size))
     o = Window.orderBy("idx")
@@ -101,20 +106,21 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
         o.rowsBetween(Window.unboundedPreceding, -1))
     best_c = F.max(F.struct(F.col("f3"), (-F.col("idx")).alias("neg"))).over(
         o.rowsBetween(1, Window.unboundedFollowing))
-    per_b = limits.select("idx", "f2", best_a.alias("A"), best_c.alias("C")) \
+    per_b = limits.select("idx", "f2", "_sprinting", "_windows",
+                          best_a.alias("A"), best_c.alias("C")) \
         .where(F.col("A").isNotNull() & F.col("C").isNotNull())
-    windows = labelled.agg(F.count(F.lit(1))).scalar()
-    sprinting = labelled.agg(F.sum((F.col("label") == p).cast("long"))).scalar()
     best = per_b.select(
         (F.col("A.f1") + F.col("f2") + F.col("C.f3")).alias("_gain"),
         (-F.col("A.neg")).alias("a"), F.col("idx").alias("b"), (-F.col("C.neg")).alias("c"),
-    ).agg(F.max_by(F.struct("a", "b", "c", "_gain"), F.col("_gain")).alias("_best"))
+        "_sprinting", "_windows",
+    ).agg(F.max_by(F.struct("a", "b", "c", "_gain", "_sprinting", "_windows"),
+                   F.col("_gain")).alias("_best"))
     return best.select(
         (F.col("_best.a") / F.lit(float(per_unit))).alias("t1"),
         (F.col("_best.b") / F.lit(float(per_unit))).alias("t2"),
         (F.col("_best.c") / F.lit(float(per_unit))).alias("t3"),
-        windows.alias("windows"),
-        ((F.col("_best._gain") + sprinting) / windows).alias("accuracy"),
+        F.col("_best._windows").alias("windows"),
+        ((F.col("_best._gain") + F.col("_best._sprinting")) / F.col("_best._windows")).alias("accuracy"),
     )
 
 
