@@ -67,7 +67,7 @@ def window_mean_tumbling(spark: SparkSession, folder: str,
 
 # The results of the jobs above stated in SQL (DuckDB), for tests.
 
-def _windows_sql(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
+def window_aggregate_sql(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
     return f"""
 SELECT ws_us, {keys}, count(*) AS readings, count(magnitude) AS magnitudes,
        avg(magnitude) AS m, stddev_samp(magnitude) AS sd
@@ -83,25 +83,25 @@ FROM ({windows})
 """
 
 
-BACKFILL_ACTIVITY_SQL = _activity_sql("sessionId, deviceId", _windows_sql("sessionId, deviceId"))
+BACKFILL_ACTIVITY_SQL = _activity_sql("sessionId, deviceId", window_aggregate_sql("sessionId, deviceId"))
 
 WINDOW_MEAN_SQL = f"""
 SELECT make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 10000000) AS window_end,
        sessionId, deviceId, readings, m AS avg_magnitude
-FROM ({_windows_sql("sessionId, deviceId")})
+FROM ({window_aggregate_sql("sessionId, deviceId")})
 """
 
 WINDOW_STDDEV_SQL = f"""
 SELECT make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 10000000) AS window_end,
        sessionId, deviceId, magnitudes AS readings, m AS avg_magnitude, sd AS stddev_magnitude
-FROM ({_windows_sql("sessionId, deviceId")})
+FROM ({window_aggregate_sql("sessionId, deviceId")})
 """
 
 WINDOW_BY_MESSAGE_SQL = _activity_sql("messageId, sessionId, deviceId",
-                                      _windows_sql("messageId, sessionId, deviceId"))
+                                      window_aggregate_sql("messageId, sessionId, deviceId"))
 
 WINDOW_MEAN_TUMBLING_SQL = _activity_sql("sessionId, deviceId",
-                                         _windows_sql("sessionId, deviceId", 10, 10))
+                                         window_aggregate_sql("sessionId, deviceId", 10, 10))
 
 
 def sparse_windows(spark: SparkSession, folder: str, min_readings: int = 5,
@@ -120,5 +120,5 @@ SPARSE_WINDOWS_SQL = f"""
 SELECT deviceId, CAST(make_timestamp(ws_us + 10000000) AS DATE) AS day, count(*) AS windows,
        count(*) FILTER (WHERE magnitudes < 5) AS sparse,
        count(*) FILTER (WHERE magnitudes < 5) / count(*) AS sparse_share
-FROM ({_windows_sql("sessionId, deviceId")}) GROUP BY ALL
+FROM ({window_aggregate_sql("sessionId, deviceId")}) GROUP BY ALL
 """

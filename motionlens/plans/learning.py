@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators import learning as L
 from motionlens.operators.windows import window_stats
-from motionlens.plans.detection import accelerometer_readings
+from motionlens.plans import sql_fragments as sql
+from motionlens.plans.detection import window_aggregate_sql, accelerometer_readings
 from motionlens.session import shared_root
 from motionlens.sources.tables import read_table
 
@@ -85,3 +86,48 @@ def label_coverage(spark: SparkSession, folder: str,
         F.sum("_windows").alias("windows"),
         F.sum("_lw").alias("labelled_windows"))
     return out.withColumn("labelled_share", F.col("labelled_windows") / F.col("windows"))
+
+
+# The results of the jobs above stated in SQL (DuckDB), for tests.
+
+def _labelled_windows_sql(finite_only: bool) -> str:
+    where = "WHERE isfinite(m)" if finite_only else ""
+    return rf"""
+WITH w AS (SELECT ws_us, sessionId, deviceId, m FROM ({window_aggregate_sql("sessionId, deviceId")}) {where}),
+l AS (SELECT DISTINCT sessionId, deviceId, lower(regexp_replace(activity, '^\s+|\s+$', '', 'g')) AS label,
+             epoch_us(start_time) AS s_us, epoch_us(end_time) AS e_us
+      FROM activity_labels WHERE activity IS NOT NULL),
+j AS (SELECT w.ws_us, w.sessionId, w.deviceId, w.m, l.label
+      FROM w JOIN l ON w.sessionId = l.sessionId AND w.deviceId = l.deviceId
+       AND l.s_us <= w.ws_us AND w.ws_us + 10000000 <= l.e_us
+      WHERE l.label IN ('stationary', 'walking', 'running', 'sprinting'))
+SELECT ws_us, sessionId, deviceId, any_value(m) AS m, min(label) AS label
+FROM j GROUP BY ws_us, sessionId, deviceId HAVING min(label) = max(label)
+"""
+
+
+ACTIVITY_CONFUSION_SQL = f"""
+SELECT true_activity, predicted_activity, count(*) AS windows,
+       count(*) / sum(count(*)) OVER (PARTITION BY true_activity) AS share
+FROM (SELECT label AS true_activity, {sql.band('m')} AS predicted_activity
+      FROM ({_labelled_windows_sql(True)}))
+GROUP BY true_activity, predicted_activity
+"""
+
+LABEL_COVERAGE_SQL = rf"""
+WITH w AS (SELECT ws_us, sessionId, deviceId FROM ({window_aggregate_sql("sessionId, deviceId")})),
+g AS ({_labelled_windows_sql(False)}),
+seg AS (SELECT DISTINCT sessionId, deviceId FROM activity_labels
+        WHERE activity IS NOT NULL
+          AND lower(regexp_replace(activity, '^\s+|\s+$', '', 'g'))
+              IN ('stationary', 'walking', 'running', 'sprinting')),
+per_session AS (
+  SELECT w.sessionId, w.deviceId, count(*) AS windows, count(g.ws_us) AS labelled_windows
+  FROM w LEFT JOIN g ON w.ws_us = g.ws_us AND w.sessionId = g.sessionId AND w.deviceId = g.deviceId
+  GROUP BY w.sessionId, w.deviceId)
+SELECT p.deviceId, count(*) AS sessions, count(seg.sessionId) AS labelled_sessions,
+       sum(p.windows) AS windows, sum(p.labelled_windows) AS labelled_windows,
+       sum(p.labelled_windows) / sum(p.windows) AS labelled_share
+FROM per_session p LEFT JOIN seg ON p.sessionId = seg.sessionId AND p.deviceId = seg.deviceId
+GROUP BY p.deviceId
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from motionlens.plans import detection, raw_topic, replay, reports, streams, uploads
+from motionlens.plans import detection, learning, raw_topic, replay, reports, streams, uploads
 
 TABLES = ("sensor_records", "uploads", "activity_records", "activity_labels", "events")
 
@@ -59,6 +59,8 @@ PAIRS = [
     (streams.uploads_to_activity_stream, streams.UPLOADS_TO_ACTIVITY_STREAM_SQL),
     (reports.activity_copies, reports.ACTIVITY_COPIES_SQL),
     (detection.sparse_windows, detection.SPARSE_WINDOWS_SQL),
+    (learning.activity_confusion, learning.ACTIVITY_CONFUSION_SQL),
+    (learning.label_coverage, learning.LABEL_COVERAGE_SQL),
 ]
 
 
