@@ -176,3 +176,27 @@ FROM (SELECT *, CASE WHEN obj THEN {sql.typed("j", "deviceId", "string")} END AS
       FROM ({_CHECKED_UPLOADS_SQL}))
 GROUP BY ALL
 """
+
+INGEST_RECEIPTS_SQL = rf"""
+SELECT upload_id,
+       CASE WHEN obj THEN {sql.typed("j", "messageId", "long")} END AS messageId,
+       CASE WHEN obj THEN {sql.typed("j", "sessionId", "string")} END AS sessionId,
+       CASE WHEN obj THEN {sql.typed("j", "deviceId", "string")} END AS deviceId,
+       CASE WHEN reason IS NULL THEN 'success' ELSE 'error' END AS status,
+       CASE WHEN reason IS NULL THEN CAST(n AS INTEGER) END AS processed_readings,
+       CASE WHEN reason IS NULL THEN NULL
+            WHEN reason = 'malformed' THEN 'body is not a JSON object'
+            WHEN reason IN ('messageId', 'sessionId', 'deviceId') THEN 'missing key ''' || reason || ''''
+            WHEN reason = 'payload' THEN
+                 CASE WHEN json_exists(j, '$.payload') THEN 'payload is not an array'
+                      ELSE 'missing key ''payload''' END
+            WHEN suffix = '' THEN elem_path || ' is not an object'
+            WHEN suffix = '.values' AND json_exists(json_extract(j, '$.' || elem_path), '$.values')
+                 THEN elem_path || '.values is not an object'
+            WHEN suffix LIKE '.values.%' THEN
+                 'missing key ''' || substr(suffix, 9) || ''' in ' || elem_path || '.values'
+            ELSE 'missing key ''' || substr(suffix, 2) || ''' in ' || elem_path END AS message
+FROM (SELECT *, regexp_extract(reason, '^(payload\[\d+\])', 1) AS elem_path,
+             regexp_extract(reason, '^payload\[\d+\](.*)$', 1) AS suffix
+      FROM ({_CHECKED_UPLOADS_SQL}))
+"""

@@ -53,6 +53,7 @@ PAIRS = [
     (streams.activity_distribution_stream, streams.ACTIVITY_DISTRIBUTION_STREAM_SQL),
     (uploads.validate_envelopes, uploads.VALIDATE_ENVELOPES_SQL),
     (uploads.flatten_payload, uploads.FLATTEN_PAYLOAD_SQL),
+    (uploads.ingest_receipts, uploads.INGEST_RECEIPTS_SQL),
     (uploads.uploads_to_activity, uploads.UPLOADS_TO_ACTIVITY_SQL),
     (uploads.retried_uploads, uploads.RETRIED_UPLOADS_SQL),
     (uploads.upload_quality_report, uploads.UPLOAD_QUALITY_REPORT_SQL),
