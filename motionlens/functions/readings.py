@@ -45,11 +45,6 @@ def type_reading_fields() -> list[Column]:
     return [_TYPERS[t](F.col(f"_f_{name}")).alias(name) for name, t in READING_FIELDS]
 
 
-def decode_reading_fields(parsed: Column) -> list[Column]:
-    """The nine typed reading fields read directly from a parsed JSON value."""
-    return [_TYPERS[t](J.field(parsed, name)).alias(name) for name, t in READING_FIELDS]
-
-
 def event_time(nanos_column: str) -> Column:
     """Event time from the epoch-nanosecond column of that name, by integer
     division to microseconds.
