@@ -160,3 +160,17 @@ def test_approximate_statistics(spark, odd, decoded):
     for r in P.approx_active_devices_hourly(spark, odd).collect():
         exact = len(devices[r.hour])
         assert abs(r.devices - exact) <= max(1, 0.05 * exact)
+
+
+def test_reading_gaps_on_made_up_silences(spark):
+    from datetime import datetime
+    from motionlens.config import DEFAULT_SETTINGS
+    from motionlens.operators import raw_reports as R
+    # Made-up readings: silences of 30 s, 10 s (not longer than a window) and
+    # one across 11:00, plus a repeated time.
+    times = ["10:59:00", "10:59:30", "10:59:40", "10:59:40", "11:00:05", "11:00:06"]
+    rows = [("s", "d", datetime.strptime(f"2026-03-02 {t}", "%Y-%m-%d %H:%M:%S")) for t in times]
+    df = spark.createDataFrame(rows, "sessionId string, deviceId string, event_time timestamp")
+    got = sorted((r.gap_start.strftime("%H:%M:%S"), r.gap_end.strftime("%H:%M:%S"), r.gap_seconds)
+                 for r in R.reading_gaps(df, DEFAULT_SETTINGS).collect())
+    assert got == [("10:59:00", "10:59:30", 30.0), ("10:59:40", "11:00:05", 25.0)]
