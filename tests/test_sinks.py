@@ -89,3 +89,14 @@ def test_upload_lines_round_trip(spark, odd):
     assert back.exceptAll(uploads).count() == 0 and back.count() == uploads.count()
     stream = read_upload_lines(spark, f"{root}/landed", stream=True)
     assert stream.isStreaming
+
+
+def test_spreading_only_for_under_split_inputs(spark):
+    from motionlens.sources.tables import read_table as read
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.range(4000).withColumn("v", F.col("id") * 2)
+    df.coalesce(1).write.parquet(f"{root}/one.parquet")
+    df.repartition(3 * spark.sparkContext.defaultParallelism).write.parquet(f"{root}/many.parquet")
+    plan = lambda d: d._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" in plan(read(spark, root, "one"))
+    assert "RoundRobinPartitioning" not in plan(read(spark, root, "many"))
