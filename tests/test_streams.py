@@ -151,3 +151,21 @@ def test_live_state_tables_match_batch(spark, odd):
     for a in first.values():
         want[a] = want.get(a, 0) + 1
     assert got == want
+
+
+def test_window_labels_with_a_copy_horizon(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_table(spark, odd, "activity_records")
+    for p in range(3):
+        records.where(F.pmod("offset", F.lit(3)) == p).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    key = ["event_timestamp", "sessionId", "deviceId"]
+    src = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+    jobs.start_window_labels(src, f"{root}/kept", f"{root}/ck1").awaitTermination()
+    src = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+    jobs.start_window_labels(src, f"{root}/bounded", f"{root}/ck2",
+                             copy_horizon="3650 days").awaitTermination()
+    full = UpsertLog(f"{root}/kept", key).read(spark).where(F.col("event_timestamp").isNotNull())
+    bounded = UpsertLog(f"{root}/bounded", key).read(spark)
+    a = sorted(map(tuple, full.select(*key, "activity").collect()), key=repr)
+    b = sorted(map(tuple, bounded.select(*key, "activity").collect()), key=repr)
+    assert a == b and len(a) > 0
