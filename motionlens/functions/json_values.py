@@ -55,7 +55,8 @@ def parse_once(parsed: Column) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed and its top level is a JSON object."""
-    return parsed.isNotNull() & text.rlike(r"^\s*\{")
+    starts_object = F.when(text.startswith("{"), F.lit(True)).otherwise(text.rlike(r"^\s*\{"))
+    return parsed.isNotNull() & starts_object
 
 
 def _field(v: Column, path: str) -> Column:
