@@ -31,62 +31,77 @@ def upsert_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, the label and confidence of its latest window (state panel and gauge)."""
     return R.current_activity(_table(spark, folder))
 
 
 def magnitude_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of window means per device and minute, for the magnitude chart."""
     return R.magnitude_series(_table(spark, folder))
 
 
 def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive windows with one label per session and device."""
     return R.activity_timeline(_table(spark, folder))
 
 
 def activity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows and share per label, for the pie chart."""
     return R.activity_distribution(_table(spark, folder))
 
 
 def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 newest windows, ranked, for the dashboard table."""
     return R.recent_activity(_table(spark, folder))
 
 
 def recent_activity_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """The five newest windows of every device, ranked."""
     return R.recent_activity_by_device(_table(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session and device: time range, windows per label and mean magnitude."""
     return R.session_summary(_table(spark, folder))
 
 
 def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows per device, UTC day and label."""
     return R.device_daily_activity(_table(spark, folder))
 
 
 def activity_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often one label follows another one slide later, with shares."""
     return R.activity_transitions(_table(spark, folder))
 
 
 def activity_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows and share per UTC hour of day and label."""
     return R.activity_by_hour_of_day(_table(spark, folder))
 
 
 def top_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten devices with the most walking, running or sprinting windows."""
     return R.top_active_devices(_table(spark, folder))
 
 
 def longest_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty longest runs of one label, ranked by span."""
     return R.longest_segments(_table(spark, folder))
 
 
 def magnitude_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows per 1 m/s^2 bin of the mean and per label."""
     return R.magnitude_histogram(_table(spark, folder))
 
 
 def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: distinct devices, sessions and windows."""
     return R.daily_active_devices(_table(spark, folder))
 
 
 def approx_window_quantiles_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p10, p50, p90 of window means per label."""
     return R.window_quantiles_by_activity(_table(spark, folder))
 
 
