@@ -16,6 +16,8 @@ from motionlens.sources.tables import read_table
 
 def accelerometer_readings(spark: SparkSession, folder: str,
                            settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Decoded raw readings of the detector's sensor type with a time, their
+    event time and magnitude."""
     use_utc(spark)
     records = read_table(spark, folder, "sensor_records").select("value", "partition", "offset", "timestamp")
     return kept_readings(decode_records(records), settings)
@@ -68,6 +70,8 @@ def window_mean_tumbling(spark: SparkSession, folder: str,
 # The results of the jobs above stated in SQL (DuckDB), for tests.
 
 def window_aggregate_sql(keys: str, length_s: int = 10, slide_s: int = 2) -> str:
+    """DuckDB SQL of the window aggregate: start (microseconds), keys, counts,
+    mean ``m`` and sample standard deviation ``sd``."""
     return f"""
 SELECT ws_us, {keys}, count(*) AS readings, count(magnitude) AS magnitudes,
        avg(magnitude) AS m, stddev_samp(magnitude) AS sd
