@@ -13,12 +13,10 @@ from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from motionlens.llm.shared import table
+from motionlens.llm.shared import map_texts, table
 
 WINDOW = 10
 #: Items in one slice.  A text of a few hundred words makes about 30 kB of windows.
@@ -104,22 +102,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _scan(documents: DataFrame, windows: Windows) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(windows)
 
-    @pandas_udf("n_words long, hit_words array<int>, hit_items array<string>")
-    def scan(texts: pd.Series, before: pd.Series, items: pd.Series) -> pd.DataFrame:
+    def scan(texts: list[str]) -> list[tuple]:
         rows = []
-        for text, old, owners in zip(texts, before, items):
-            words = words_of(text)
-            hit, new = shared.value.hits(words)
-            places = np.flatnonzero(hit)
-            if len(old):
-                places = np.union1d(places, old)
-            rows.append((len(words), places.astype(np.int32), sorted(new.union(owners))))
-        return pd.DataFrame(rows, columns=["n_words", "hit_words", "hit_items"])
-
-    scanned = documents.withColumn(
-        "_scan", scan.asNondeterministic()("text", "hit_words", "hit_items"))
-    return scanned.withColumns({
-        c: F.col("_scan")[c] for c in ("n_words", "hit_words", "hit_items")}).drop("_scan")
+        for words in map(words_of, texts):
+            hit, items = shared.value.hits(words)
+            rows.append((len(words), np.flatnonzero(hit).tolist(), sorted(items)))
+        return rows
+
+    found = map_texts(scan, "struct<n_words:bigint,hit_words:array<int>,hit_items:array<string>>")
+    add = lambda name: F.array_sort(F.array_union(name, F.col("_scan")[name]))
+    return documents.withColumn("_scan", found("text")).withColumns({
+        "n_words": F.col("_scan")["n_words"], "hit_words": add("hit_words"),
+        "hit_items": add("hit_items")}).drop("_scan")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from motionlens.llm.shared import id_remainder, sample, table, text_slices
+from motionlens.llm.shared import id_remainder, map_texts, sample, table, text_slices
 
 DIMENSIONS = 1024
 TRAINING_TEXTS = 8_000
@@ -106,21 +105,19 @@ def identify_language(documents: DataFrame, languages: dict[str, np.ndarray]) ->
     names = sorted(languages)
     against = np.array([languages[n] for n in names], np.float32).reshape(-1, DIMENSIONS).T
 
-    @pandas_udf("lang_pred string, score double, has_letters boolean")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        found: list[tuple] = []
-        for part in text_slices(texts):
-            vectors, letters = text_vectors(part)
-            near = _unit(vectors) @ against
-            for row, count in zip(near, letters):
-                if count and names:
-                    best = int(row.argmax())
-                    found.append((names[best], float(np.clip(row[best], 0, 1)), True))
-                else:
-                    found.append((UNKNOWN, 0.0, bool(count)))
-        return pd.DataFrame(found, columns=["lang_pred", "score", "has_letters"])
-
-    judged = documents.withColumn("_judged", judge.asNondeterministic()("text"))
+    def judge(texts: list[str]) -> list[tuple]:
+        vectors, letters = text_vectors(texts)
+        near = _unit(vectors) @ against
+        found = []
+        for row, count in zip(near, letters):
+            best = int(row.argmax()) if count and names else None
+            known = best is not None
+            found.append((names[best] if known else UNKNOWN,
+                          float(np.clip(row[best], 0, 1)) if known else 0.0, bool(count)))
+        return found
+
+    told = map_texts(judge, "struct<lang_pred:string,score:double,has_letters:boolean>")
+    judged = documents.withColumn("_judged", told("text"))
     return judged.withColumns(
         {c: F.col("_judged")[c] for c in ("lang_pred", "score", "has_letters")}).drop("_judged")
 

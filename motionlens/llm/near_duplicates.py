@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from motionlens.llm.components import connected_components
-from motionlens.llm.shared import settle, table, text_slices
+from motionlens.llm.shared import map_texts, may_be_among, settle, table
 from motionlens.llm.shingles import mix, shingle_sets
 
 #: Links have a Jaccard similarity of at least 75 in 100.
@@ -64,36 +64,27 @@ def odd_sketches(least: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(texts, -1), axis=1).view(np.int64)
 
 
-PRINT = "node long, n_shingles long, bands array<long>, sketch array<long>"
+def fingerprints(texts: list[str]) -> pa.Array:
+    sets, starts = shingle_sets(texts)
+    least = min_hashes(sets, starts)
+    bands = np.zeros((BANDS, len(texts)), np.uint64)
+    for k in range(ROWS):
+        bands = mix(bands + least[k::ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None])
+    lists = [pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+             for rows in (np.ascontiguousarray(bands.T).view(np.int64), odd_sketches(least))]
+    return pa.StructArray.from_arrays(
+        [pa.array(set_keys(sets, starts)), pa.array(np.diff(starts)), *lists],
+        ["node", "n_shingles", "bands", "sketch"])
 
 
-def fingerprint(texts: pd.Series) -> pd.DataFrame:
-    parts = []
-    for part in text_slices(texts):
-        sets, starts = shingle_sets(part)
-        least = min_hashes(sets, starts)
-        bands = np.zeros((BANDS, len(part)), np.uint64)
-        for k in range(ROWS):
-            bands = mix(bands + least[k::ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None])
-        parts.append(pd.DataFrame({
-            "node": set_keys(sets, starts), "n_shingles": np.diff(starts),
-            "bands": list(np.ascontiguousarray(bands.T).view(np.int64)),
-            "sketch": list(odd_sketches(least))}))
-    return pd.concat(parts) if parts else pd.DataFrame(
-        columns=["node", "n_shingles", "bands", "sketch"])
+def full_sets(texts: list[str]) -> list[tuple]:
+    sets, starts = shingle_sets(texts)
+    return [(int(key), sets[a:b].tobytes())
+            for key, a, b in zip(set_keys(sets, starts), starts, starts[1:])]
 
 
-def full_sets(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for part in text_slices(texts):
-        sets, starts = shingle_sets(part)
-        rows += zip(set_keys(sets, starts), (sets[a:b].tobytes() for a, b in zip(starts, starts[1:])))
-    return pd.DataFrame(rows, columns=["node", "shingles"])
-
-
-def set_key(texts: pd.Series) -> pd.Series:
-    return pd.Series([key for part in text_slices(texts) for key in set_keys(*shingle_sets(part))],
-                     dtype="int64")
+def set_numbers(texts: list[str]) -> pa.Array:
+    return pa.array(set_keys(*shingle_sets(texts)))
 
 
 def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
@@ -134,7 +125,9 @@ def find_duplicates(documents: DataFrame) -> DataFrame:
     documents that bear it.  Texts that are null or hold no word are linked with
     nothing.  A row without an id is kept, has no component and links nothing.
     Rows that repeat an id are linked by their texts like any others."""
-    prints = settle(documents.select(F.col("doc_id").cast("long"), pandas_udf(fingerprint, PRINT)("text").alias("f"))
+    prints = map_texts(fingerprints, "struct<node:bigint,n_shingles:bigint,bands:array<bigint>,"
+                                     "sketch:array<bigint>>")
+    prints = settle(documents.select(F.col("doc_id").cast("long"), prints("text").alias("f"))
                     .select("doc_id", "f.*"), "fingerprints")
     named = prints.where("doc_id is not null and n_shingles > 0")
     nodes = settle(named.groupBy("node").agg(
@@ -174,7 +167,9 @@ def _links(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` that connect all similar nodes of each group."""
     wanted = groups.select(F.col("node").alias("wanted"), F.col("doc_id").alias("wanted_id"))
     texts = documents.select(F.col("doc_id").cast("long").alias("wanted_id"), "text")
-    sets = settle(texts.join(wanted, "wanted_id").withColumn("s", pandas_udf(full_sets, "node long, shingles binary")("text"))
+    texts = texts.where(may_be_among(wanted.select("wanted_id"), "wanted_id"))
+    sets = settle(texts.join(wanted, "wanted_id").withColumn("s", map_texts(
+        full_sets, "struct<node:bigint,shingles:binary>")("text"))
                   .where("s.node = wanted").select("s.*"), "sets")
     slices = groups.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).alias("slices"))
@@ -211,14 +206,22 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     The row with the smallest id stays; of rows that share it, the one whose text
     comes first by its set's number.  Rows without an id, and texts without a word, all stay."""
-    found = find_duplicates(documents).where("doc_id is not null and n_shingles > 0")
-    stay = found.groupBy("component_id", "node").agg(F.min("doc_id").alias("doc_id"))
-    stay = (stay.where("doc_id = component_id").select(
-        F.col("doc_id").alias("_id"), F.col("node").alias("_node")))
-    keyed = documents.withColumn("_set", pandas_udf(set_key, "long")("text"))
-    single = (keyed.join(stay, (F.col("doc_id") == F.col("_id")) & (F.col("_set") == F.col("_node")))
-              .dropDuplicates(["_id", "_node"]).select(*documents.columns))
-    return single.union(keyed.where("doc_id is null or _set = 0").select(*documents.columns))
+    found = settle(find_duplicates(documents).where("doc_id is not null and n_shingles > 0"), "copies")
+    copied = found.groupBy("component_id").count().where("count > 1")
+    several = found.join(copied, "component_id", "left_semi")
+    stay = several.where("kept").groupBy("component_id").agg(F.min("node").alias("_node"))
+    go = (several.select("doc_id", "node", "component_id").distinct()
+          .join(stay, "component_id").where("doc_id != component_id or node != _node")
+          .select(F.col("doc_id").alias("_id"), F.col("node").alias("_set")))
+
+    marked = documents.withColumn("_copied", F.coalesce(
+        may_be_among(several.select("doc_id"), "doc_id"), F.lit(False)) & F.col("doc_id").isNotNull())
+    marked = marked.withColumn("_id", F.col("doc_id").cast("long"))
+    suspects = marked.where("_copied").withColumn("_set", map_texts(set_numbers, "bigint")("text"))
+    left = suspects.join(go, ["_id", "_set"], "left_anti")
+    wordless = left.where("_set = 0").select(*documents.columns)
+    single = left.where("_set != 0").dropDuplicates(["_id", "_set"]).select(*documents.columns)
+    return marked.where("not _copied").select(*documents.columns).union(single).union(wordless)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from motionlens.llm.shared import settle, table, text_slices
+from motionlens.llm.shared import map_texts, settle, table
 from motionlens.llm.shingles import shingle_sets
 from motionlens.llm.tokens import counter
 
@@ -34,17 +33,15 @@ def measure(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
     smallest shingle, which copies share as often as they share shingles; it is null
     for a text without words."""
 
-    @pandas_udf("n_tokens long, cluster long")
-    def sizes(texts: pd.Series) -> pd.DataFrame:
-        rows, count = [], counter(ranks, pattern).count
-        for part in text_slices(texts):
-            sets, starts = shingle_sets(part)
-            sets = sets.view(np.int64)
-            rows += [(count(text) + 1, int(sets[a]) if b > a else None)
-                     for text, a, b in zip(part, starts, starts[1:])]
-        return pd.DataFrame(rows, columns=["n_tokens", "cluster"]).astype({"cluster": "Int64"})
-
-    return documents.select("doc_id", "source", sizes("text").alias("m")).select(
+    def sizes(texts: list[str]) -> list[tuple]:
+        count = counter(ranks, pattern).count
+        sets, starts = shingle_sets(texts)
+        sets = sets.view(np.int64)
+        return [(count(text) + 1, int(sets[a]) if b > a else None)
+                for text, a, b in zip(texts, starts, starts[1:])]
+
+    measured = map_texts(sizes, "struct<n_tokens:bigint,cluster:bigint>")
+    return documents.select("doc_id", "source", measured("text").alias("m")).select(
         "doc_id", "source", "m.*")
 
 

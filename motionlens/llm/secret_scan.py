@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from motionlens.llm.shared import table
+from motionlens.llm.shared import map_texts, table
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "novel")
@@ -82,12 +82,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     A null or empty text has none.  An input column of that name is replaced."""
 
-    @pandas_udf("array<struct<kind:string,start:int,end:int>>")
-    def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": KINDS[k], "start": a, "end": b}
-                           for a, k, b in find_spans(t or "")] for t in texts], dtype=object)
+    def scan(texts: list[str]) -> list[list[dict]]:
+        return [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t)] for t in texts]
 
-    return documents.withColumn("secrets", scan("text"))
+    return documents.withColumn(
+        "secrets", map_texts(scan, "array<struct<kind:string,start:int,end:int>>")("text"))
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
@@ -95,11 +94,8 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     Spans that overlap or touch become one mark; other texts stay as they are."""
 
-    @pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None else _masked(t, mark) for t in texts], dtype=object)
-
-    return documents.withColumn("text", redact("text"))
+    redact = map_texts(lambda texts: [_masked(t, mark) for t in texts], "string")
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), redact("text")))
 
 
 def _masked(text: str, mark: str) -> str:

@@ -3,11 +3,15 @@ results, and samples of a stated size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from motionlens.session import new_run_dir
 
@@ -42,7 +46,7 @@ def sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*identity), F.lit(1 << 40)) < share)
 
 
-def text_slices(texts: pd.Series, characters: int = 1_000_000,
+def text_slices(texts: Iterable[str | None], characters: int = 1_000_000,
                 rows: int = 512) -> Iterator[list[str]]:
     """The texts (null: empty) in order, cut into lists of bounded length and total size.
 
@@ -58,3 +62,54 @@ def text_slices(texts: pd.Series, characters: int = 1_000_000,
         held += len(text)
     if part:
         yield part
+
+
+def map_texts(function: Callable[[list[str]], list | pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function over a text column, worked out a slice of texts at a time.
+
+    ``function`` turns a list of texts (null: empty) into as many values, tuples for
+    a struct.  Only one slice is held as Python strings, so memory does not follow
+    the size of Spark's batches."""
+
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def run(texts: pa.Array) -> pa.Array:
+        strings = (text.as_py() for text in texts)
+        parts = [found if isinstance(found, pa.Array) else _array(found, kind)
+                 for found in map(function, text_slices(strings))]
+        return pa.concat_arrays([_array([], kind), *parts])
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return arrow_udf(run, returns).asNondeterministic()
+
+
+def _array(values: list, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_struct(kind):
+        names = [field.name for field in kind]
+        values = [dict(zip(names, value)) for value in values]
+    return pa.array(values, kind)
+
+
+FILTER_BITS = 1 << 25
+
+
+def may_be_among(ids: DataFrame, column: str) -> Column:
+    """Whether a column's value may be in the one column of ``ids``; false is certain.
+
+    Rows that are surely not wanted can so stay out of a join's shuffle.  The filter
+    is a bitmap of fixed size (4 MB), whatever the number of ids; a very full one
+    only lets more rows through."""
+    spot = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
+    bits = ids.select(spot(ids.columns[0]).alias("spot"))
+    words = bits.groupBy(F.shiftright("spot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(spot % 64))")).alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    def look(spots: pa.Array) -> pa.Array:
+        at = spots.to_numpy(zero_copy_only=False).astype(np.int64)
+        return pa.array((shared.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
+
+    look.__annotations__ = {"spots": pa.Array, "return": pa.Array}
+    return arrow_udf(look, "boolean")(spot(column))

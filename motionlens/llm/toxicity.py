@@ -14,12 +14,10 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from motionlens.llm.shared import id_remainder, sample, table, text_slices
+from motionlens.llm.shared import id_remainder, map_texts, sample, table
 
 TRAINING_TEXTS = 6_000
 LANDMARKS = 384
@@ -177,16 +175,14 @@ def score_toxicity(documents: DataFrame, model: Model | None) -> DataFrame:
     model every score is 0.  An input column of that name is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @pandas_udf("double")
-    def judge(texts: pd.Series) -> pd.Series:
+    def judge(texts: list[str]) -> list[float]:
         if shared.value is None:
-            return pd.Series(0.0, index=texts.index)
+            return [0.0] * len(texts)
         weights, scale = shared.value
-        parts = [worst_scores([words_of(t) for t in part], weights)[0] for part in text_slices(texts)]
-        scores = np.vstack([np.zeros((0, WORST)), *parts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(scores @ scale[:-1] + scale[-1], -30, 30))))
+        scores, _ = worst_scores([words_of(t) for t in texts], weights)
+        return (1 / (1 + np.exp(-np.clip(scores @ scale[:-1] + scale[-1], -30, 30)))).tolist()
 
-    return documents.withColumn("score", judge.asNondeterministic()("text"))
+    return documents.withColumn("score", map_texts(judge, "double")("text"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
