@@ -22,13 +22,22 @@ from pyspark.sql import functions as F
 # Bare non-finite number tokens in value position (after a key's colon).
 _NONFINITE_TOKEN = r'("\s*:\s*)(NaN|Infinity|-Infinity)(\s*[,}])'
 # Marker strings that stand for those tokens inside the variant.
+_END = "end of text"
 _MARK = "\u0000"
 _MARKED = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
 
 
 def parse_strict(text: Column) -> Column:
-    """VARIANT of a JSON text; NULL unless the whole text is valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; NULL unless the whole text is one valid JSON value.
+
+    The parser stops behind the first value and ignores what follows.  The text
+    is therefore read as the first of two elements: unless the second is the
+    mark put there, something else follows the value."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = lambda v: ((F.try_variant_get(v, "$[1]", "string") == _END)
+                       & F.variant_get(v, "$[2]", "variant").isNull())
+    return F.transform(F.array(parsed), lambda v: F.when(
+        alone(v), F.variant_get(v, "$[0]", "variant")))[0]
 
 
 def parse_lenient(text: Column) -> Column:
@@ -40,7 +49,7 @@ def parse_lenient(text: Column) -> Column:
         F.instr(text, "NaN") + F.instr(text, "Infinity") > 0,
         F.regexp_replace(text, _NONFINITE_TOKEN, '$1"\\\\u0000$2"$3'),
     ).otherwise(text)
-    return F.try_parse_json(marked)
+    return parse_strict(marked)
 
 
 def parse_once(parsed: Column) -> Column:

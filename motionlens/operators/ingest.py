@@ -211,7 +211,8 @@ def mark_retries(uploads: DataFrame) -> DataFrame:
 def retried_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads repeating an earlier body, with the copy number and delay."""
     marked = mark_retries(uploads)
-    ranked = rank_in_groups(marked, ["_digest"], ["received_at", "upload_id"])
+    ranked = rank_in_groups(marked, ["_digest"], ["received_at", "upload_id"],
+                            F.date_trunc("hour", "received_at"))
     return ranked.where("is_retry").select(
         "upload_id", "first_upload_id",
         (F.col("rank") - 1).cast("int").alias("copy_number"),

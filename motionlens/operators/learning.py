@@ -75,7 +75,7 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
 
     Each value falls in cell c = number of grid limits <= value, so a window
     is predicted stationary iff c < a for t1 = a / per_unit, and so on."""
-    v = F.col(value)
+    v = F.greatest(F.lit(0.0), F.least(F.col(value), F.lit((grid_size + 1) / per_unit)))
     j = F.floor(v * per_unit).cast("long")
     cell = (j + F.when((j + 1) / F.lit(float(per_unit)) <= v, 1).otherwise(0)
             - F.when(j / F.lit(float(per_unit)) > v, 1).otherwise(0))
@@ -120,7 +120,8 @@ def best_limits(spark: SparkSession, labelled: DataFrame, value: str,
         (F.col("_best.b") / F.lit(float(per_unit))).alias("t2"),
         (F.col("_best.c") / F.lit(float(per_unit))).alias("t3"),
         F.col("_best._windows").alias("windows"),
-        ((F.col("_best._gain") + F.col("_best._sprinting")) / F.col("_best._windows")).alias("accuracy"),
+        F.try_divide(F.col("_best._gain") + F.col("_best._sprinting"),
+                     F.col("_best._windows")).alias("accuracy"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -128,19 +128,19 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str,
                  .drop("_carry", "_inner"))
 
 
-def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                   chunk: Column) -> DataFrame:
     """Adds ``rank``: 1-based row number within each group in ``order``
     (which must be unique within a group), without one task per group.
 
-    Rows are range-partitioned on (group, order), so a large group spans
-    several contiguous slices; rows are numbered within (group, slice) and
-    each slice adds the sizes of the group's earlier slices."""
+    ``chunk`` is worked out from the row itself and never decreases along
+    ``order`` (an arrival hour, say).  Rows are numbered within (group, chunk)
+    and each chunk adds the sizes of the group's earlier chunks."""
     group = list(group)
-    sliced = (df.repartitionByRange(*group, *order)
-                .withColumn("_slice", F.spark_partition_id()))
+    sliced = df.withColumn("_slice", chunk)
     local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
     local = sliced.withColumn("_local", F.row_number().over(local_w))
-    sizes = local.groupBy(*group, "_slice").agg(F.max("_local").alias("_size"))
+    sizes = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     prior_w = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(prior_w), F.lit(0))) \
                    .drop("_size")

@@ -9,7 +9,7 @@ from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators.records import decode_records, kept_readings
 from motionlens.plans import sql_fragments as sql
 from motionlens.operators.windows import detect_activity, label_windows, window_stats
-from motionlens.session import use_utc
+from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.sinks import write_partitioned
 from motionlens.sources.tables import read_table
 
@@ -36,6 +36,17 @@ def write_activity_table(activity: DataFrame, path: str) -> None:
                       path, ["event_date"])
 
 
+def store_activity(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Writes the whole activity history as a table by date and returns it as stored.
+
+    ``path`` is by default a new folder below ``spark.checkpoint.dir``.  A rerun
+    over the same input replaces what it wrote before."""
+    activity = backfill_activity(spark, folder)
+    path = path or new_run_dir(spark, "activity")
+    write_activity_table(activity, path)
+    return spark.read.schema(activity.schema).parquet(path)
+
+
 def window_mean(spark: SparkSession, folder: str,
                 settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Mean magnitude and reading count per sliding window, without labels."""

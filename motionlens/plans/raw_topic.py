@@ -10,7 +10,8 @@ from motionlens.operators import approx as A
 from motionlens.operators import raw_reports as R
 from motionlens.operators import records as rec
 from motionlens.plans import sql_fragments as sql
-from motionlens.session import use_utc
+from motionlens.session import new_run_dir, use_utc
+from motionlens.sources.sinks import write_topic
 from motionlens.sources.tables import read_table
 
 
@@ -39,6 +40,15 @@ def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     return rec.publish_readings(_records(spark, folder))
 
 
+def replay_readings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publishes the re-encoded readings to a topic's folder and returns that topic's
+    records with their source position.  ``path`` is by default a new folder."""
+    path = path or new_run_dir(spark, "replayed-readings")
+    write_topic(publish_readings(spark, folder), path, also=["partition", "offset"])
+    return spark.read.parquet(path).select(
+        "partition", "offset", *(F.col(c).cast("string").alias(c) for c in ("key", "value")))
+
+
 def rebuild_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Upload envelopes rebuilt from readings."""
     return rec.rebuild_envelopes(_records(spark, folder))

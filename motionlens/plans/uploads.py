@@ -10,7 +10,7 @@ from motionlens.functions.readings import event_time, magnitude
 from motionlens.operators import ingest as I
 from motionlens.operators.windows import detect_activity
 from motionlens.plans import sql_fragments as sql
-from motionlens.session import use_utc
+from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.tables import read_table
 
 
@@ -24,6 +24,17 @@ def validate_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return I.validate_envelopes(_checked(spark, folder))
 
 
+def quarantine_uploads(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Judges every upload and adds the rejected ones, with reason and body, to a
+    quarantine table; ``path`` is by default a new folder."""
+    judged = validate_envelopes(spark, folder)
+    rejected = judged.where("status = 'rejected'").select("upload_id", "reason")
+    bodies = read_table(spark, folder, "uploads")
+    (bodies.join(rejected, "upload_id").write.mode("append")
+     .parquet(path or new_run_dir(spark, "quarantine")))
+    return judged
+
+
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The upload route's receipt for each upload."""
     return I.ingest_receipts(_checked(spark, folder))

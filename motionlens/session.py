@@ -11,11 +11,13 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Interpret and print timestamps in UTC, whatever the cluster default.
+    """Interpret and print timestamps in UTC, whatever the cluster default; read
+    JSON objects that repeat a key, whose last value counts.
 
     Hour and day buckets, ``yyyy-MM-dd HH:mm:ss`` strings and the conversion of
     zone-less timestamps all depend on the session zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="motionlens-")

@@ -15,22 +15,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system it lives on."""
-    try:
-        jvm = spark.sparkContext._jvm
+    """Whether ``path`` exists, asked of the Hadoop file system it lives on.
+
+    Only a missing path gives False; a store that cannot be reached, or refuses,
+    raises, so that no caller takes an existing table for a new one."""
+    jvm = getattr(getattr(spark, "_sc", None), "_jvm", None)
+    if jvm is not None:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-    except Exception:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
+    try:
+        return spark.read.parquet(path).schema is not None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return False
+        raise
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -145,25 +149,18 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return picked.select("_row.*")
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    cols = df.columns
-    picked = df.groupBy(*key).agg(
-        F.min_by(F.struct(*cols), F.struct(*order)).alias("_row"))
-    return picked.select("_row.*")
-
-
 __all__ = ["write_partitioned", "append_new_rows", "UpsertLog", "latest_per_key",
-           "first_per_key", "path_exists"]
+           "path_exists", "write_topic"]
 
 
 def write_topic(records: DataFrame, path: str | None = None, kafka_servers: str | None = None,
-                topic: str | None = None) -> None:
+                topic: str | None = None, also: Sequence[str] = ()) -> None:
     """Write ``key``/``value`` records to a Kafka topic, or to a Parquet folder
-    standing in for it (appended).  Keys and values may be strings or bytes."""
-    out = records.select(F.col("key").cast("binary").alias("key"),
-                         F.col("value").cast("binary").alias("value"))
+    standing in for it (appended).  Keys and values may be strings or bytes.
+    A folder keeps the columns named in ``also`` beside them."""
+    out = records.select(*(F.col(c).cast("binary").alias(c) for c in ("key", "value")), *also)
     if kafka_servers:
-        (out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+        (out.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
             .option("topic", topic).save())
     elif path:
         out.write.mode("append").parquet(path)

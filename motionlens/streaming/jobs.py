@@ -63,13 +63,18 @@ def activity_stream(records: DataFrame, settings: DetectorSettings = DEFAULT_SET
     return label_windows(windows, settings)
 
 
+#: Tasks that share the output of one date in a micro-batch.
+DATE_WRITERS = 8
+
+
 def _by_date(activity: DataFrame) -> DataFrame:
-    """Adds ``event_date`` and gathers each micro-batch's rows of one date in
-    one task, so a trigger writes one file per date rather than one per state
-    partition and date.  The output (one row per window) is far smaller than
+    """Adds ``event_date`` and gathers each micro-batch's rows of one date in a
+    few tasks, so a trigger writes up to ``DATE_WRITERS`` files per date rather
+    than one per state partition and date.  The output (one row per window) is far smaller than
     the readings, so this shuffle is cheap; bound the first batch of a
     backfill with ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``."""
-    return activity.withColumn("event_date", F.to_date("event_timestamp")).repartition("event_date")
+    return activity.withColumn("event_date", F.to_date("event_timestamp")).repartition(
+        "event_date", F.pmod(F.hash("sessionId", "deviceId"), F.lit(DATE_WRITERS)))
 
 
 def start_detection(records: DataFrame, sink: str, checkpoint: str,

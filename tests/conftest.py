@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from motionlens.session import use_utc
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    use_utc(session)
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.conf.set("spark.checkpoint.dir", root)

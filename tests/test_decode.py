@@ -125,3 +125,13 @@ def test_rebuild_envelopes_flatten_back(spark, odd):
     flat = env.select(F.explode("payload").alias("e"))
     assert flat.count() == rec.decode_records(raw).where("is_object").count()
     assert env.agg(F.sum("readings")).first()[0] == flat.count()
+
+
+def test_text_behind_an_object_and_repeated_keys(spark):
+    """Made-up values: only a whole text that is one object counts; a repeated key's last value does."""
+    values = ['{"timestamp": 1} x', '{"timestamp": 1}]', '{"timestamp": 1},{"timestamp": 2}', '{"timestamp": 1} ',
+              '{"timestamp": 1, "timestamp": 5}', '{"timestamp": 1},"end of text"', ""]
+    rows = spark.createDataFrame([(k, v.encode()) for k, v in enumerate(values)], "offset long, value binary")
+    rows = rows.withColumns({"partition": F.lit(0), "timestamp": F.current_timestamp()})
+    found = {r.offset: r.timestamp for r in rec.decode_records(rows).select("offset", "timestamp").collect()}
+    assert found == {0: None, 1: None, 2: None, 3: 1, 4: 5, 5: None, 6: None}

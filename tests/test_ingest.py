@@ -154,3 +154,14 @@ def test_uploads_to_activity_counts(spark, odd):
     acts = U.uploads_to_activity(spark, odd)
     assert acts.where(F.col("activity").isNull()).count() == 0
     assert acts.count() == acts.select("event_timestamp", "sessionId", "deviceId").distinct().count()
+
+
+def test_every_retry_of_a_frequent_body_is_found(spark):
+    """A third of 1.5 million uploads share one body; all but the first are retries."""
+    uploads = spark.range(1_500_000).select(
+        F.col("id").alias("upload_id"), F.timestamp_seconds(1_772_409_600 + F.floor(F.col("id") / 5)).alias("received_at"),
+        F.when(F.col("id") % 3 == 0, "{}").otherwise(F.col("id").cast("string")).alias("body"))
+    found = I.retried_uploads(uploads).agg(
+        F.count("*"), F.countDistinct("copy_number"), F.max("copy_number"),
+        F.sum((F.col("copy_number") * 3 == F.col("upload_id")).cast("int"))).first()
+    assert tuple(found) == (499_999,) * 4

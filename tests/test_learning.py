@@ -104,3 +104,11 @@ def test_label_coverage_counts(spark, odd):
     finite_labelled = sum(r.windows for r in conf)
     assert sum(r.labelled_windows for r in cov) >= finite_labelled
     assert all(0 <= r.labelled_sessions <= r.sessions for r in cov)
+
+
+def test_best_limits_without_labels_and_with_huge_values(spark):
+    none = spark.createDataFrame([], "label string, value double")
+    empty = L.best_limits(spark, none, "value", 10, 20).first()
+    assert empty.windows == 0 and empty.accuracy is None
+    huge = spark.createDataFrame([("sprinting", 1e20), ("stationary", 0.05)], "label string, value double")
+    assert L.best_limits(spark, huge, "value", 10, 20).first().accuracy == 1

@@ -32,7 +32,8 @@ def test_exact_median(spark):
 
 def test_rank_in_groups(spark):
     df, rows = _data(spark)
-    got = {r.id: r["rank"] for r in rank_in_groups(df, ["g"], ["t", "id"]).collect()}
+    got = {r.id: r["rank"] for r in rank_in_groups(
+        df, ["g"], ["t", "id"], F.floor(F.col("t") / 50)).collect()}
     w = Window.partitionBy("g").orderBy("t", "id")
     want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     assert got == want
