@@ -44,7 +44,7 @@ def store_activity(spark: SparkSession, folder: str, path: str | None = None) ->
     activity = backfill_activity(spark, folder)
     path = path or new_run_dir(spark, "activity")
     write_activity_table(activity, path)
-    return spark.read.schema(activity.schema).parquet(path)
+    return spark.read.parquet(path).select(*activity.columns)
 
 
 def window_mean(spark: SparkSession, folder: str,
