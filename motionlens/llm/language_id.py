@@ -21,7 +21,7 @@ from motionlens.llm.shared import id_remainder, map_texts, sample, table, text_s
 DIMENSIONS = 1024
 TRAINING_TEXTS = 8_000
 UNKNOWN = "und"
-BLOCK = 1 << 13
+BLOCK = 1 << 12
 GAP = ord(" ")
 
 

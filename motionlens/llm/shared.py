@@ -46,8 +46,8 @@ def sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*identity), F.lit(1 << 40)) < share)
 
 
-def text_slices(texts: Iterable[str | None], characters: int = 1_000_000,
-                rows: int = 512) -> Iterator[list[str]]:
+def text_slices(texts: Iterable[str | None], characters: int = 400_000,
+                rows: int = 256) -> Iterator[list[str]]:
     """The texts (null: empty) in order, cut into lists of bounded length and total size.
 
     A single text longer than the bound forms a list of its own."""

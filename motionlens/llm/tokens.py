@@ -20,6 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN = re.compile(rf"([{LETTERS}]+)([.,]?)")
 KEPT_WORDS = 500_000
+COUNTED_WORDS = 125_000
 
 
 class WordEncoder(dict):
@@ -91,7 +92,7 @@ class WordCounter(dict):
 
     def __missing__(self, word: str) -> int:
         found = len(self.library.encode_ordinary(f" {word}"))
-        if len(self) < KEPT_WORDS:
+        if len(self) < COUNTED_WORDS:
             self[word] = found
         return found
 
