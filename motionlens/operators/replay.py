@@ -28,6 +28,40 @@ from motionlens.operators.windows import SESSION_KEYS
 _US = 1_000_000
 
 
+def arrival_peaks(kept: DataFrame, batch_unit: str = "minute") -> DataFrame:
+    """``arrival, peak``: the greatest event time of each arrival minute, in microseconds."""
+    return kept.groupBy(F.unix_micros(F.date_trunc(batch_unit, "arrival_time")).alias("arrival")).agg(
+        F.max(F.unix_micros("event_time")).alias("peak"))
+
+
+def window_parts(kept: DataFrame, peaks: DataFrame, settings: DetectorSettings,
+                 keys: Sequence[str] = SESSION_KEYS, batch_unit: str = "minute") -> DataFrame:
+    """Counts and sums per (window, *keys) over the readings that were not late.
+
+    ``peaks`` has one row for every arrival minute up to the last one in ``kept``.
+    Parts of the same window from several sets of readings can be added up."""
+    carried = carried_max(peaks, "arrival", "peak", fan=24 * 3600 * _US).select(
+        "arrival", (F.col("_carry") - settings.watermark_seconds * _US).alias("_w_prev"))
+    staged = (kept.withColumn("arrival", F.unix_micros(F.date_trunc(batch_unit, "arrival_time")))
+              .join(carried, "arrival")
+              .select(F.window("event_time", settings.window, settings.slide).alias("window"),
+                      *keys, "magnitude", "_w_prev"))
+    counted = staged.where(F.col("_w_prev").isNull()
+                           | (F.unix_micros(F.col("window.end")) > F.col("_w_prev")))
+    return counted.groupBy("window", *keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("magnitude").alias("magnitudes"),
+        F.sum("magnitude").alias("total")).select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            *keys, "readings", "magnitudes", "total")
+
+
+def added_up(parts: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+    """One row per window from its parts, with ``readings`` and ``avg_magnitude``."""
+    return parts.groupBy("window_start", "window_end", *keys).agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("total"), F.sum("magnitudes")).alias("avg_magnitude"))
+
+
 def replayed_windows(kept: DataFrame, settings: DetectorSettings,
                      keys: Sequence[str] = SESSION_KEYS, batch_unit: str = "minute") -> DataFrame:
     """Per (window, *keys) with a counted reading: ``window_start``,
@@ -36,22 +70,7 @@ def replayed_windows(kept: DataFrame, settings: DetectorSettings,
 
     Input: kept readings with ``arrival_time``, ``event_time``, ``magnitude``
     and the keys."""
-    batch = F.unix_micros(F.date_trunc(batch_unit, "arrival_time"))
-    t = kept.withColumn("_batch", batch).withColumn("_t", F.unix_micros("event_time"))
-    per_batch = t.groupBy("_batch").agg(F.max("_t").alias("_m"))
-    carried = carried_max(per_batch, "_batch", "_m", fan=24 * 3600 * _US).select(
-        "_batch", (F.col("_carry") - settings.watermark_seconds * _US).alias("_w_prev"))
-    final_w = per_batch.agg(F.max("_m") - settings.watermark_seconds * _US).scalar()
-    staged = t.join(carried, "_batch").select(
-        F.window("event_time", settings.window, settings.slide).alias("window"),
-        *keys, "magnitude", "_w_prev")
-    counted = staged.where(F.col("_w_prev").isNull()
-                           | (F.unix_micros(F.col("window.end")) > F.col("_w_prev")))
-    grouped = counted.groupBy("window", *keys).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("magnitude").alias("avg_magnitude"))
-    return grouped.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *keys, "readings", "avg_magnitude",
-        (F.unix_micros(F.col("window.end")) <= final_w).alias("emitted"),
-    )
+    peaks = arrival_peaks(kept, batch_unit)
+    final_w = peaks.agg(F.max("peak") - settings.watermark_seconds * _US).scalar()
+    windows = added_up(window_parts(kept, peaks, settings, keys, batch_unit), keys)
+    return windows.withColumn("emitted", F.unix_micros("window_end") <= final_w)

@@ -5,25 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
-from motionlens.operators.replay import replayed_windows
-from motionlens.operators.windows import label_windows
 from motionlens.plans import sql_fragments as sql
-from motionlens.plans.detection import accelerometer_readings
+from motionlens.session import new_run_dir, use_utc
+from motionlens.sources.tables import TOPIC_RECORD_SCHEMA, read_table_stream
+from motionlens.streaming import jobs
+
+
+def _replayed(spark: SparkSession, folder: str, settings: DetectorSettings) -> str:
+    """Replays the stored topic to its end; returns the folder of its tables."""
+    use_utc(spark)
+    run = new_run_dir(spark, "replay")
+    records = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
+    jobs.start_replay(records, f"{run}/table", f"{run}/checkpoint", settings,
+                      state_partitions=2 * spark.sparkContext.defaultParallelism).awaitTermination()
+    return f"{run}/table"
 
 
 def replay_activity_stream(spark: SparkSession, folder: str,
                            settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Activity rows a detector fed one arrival minute per micro-batch emits."""
-    w = replayed_windows(accelerometer_readings(spark, folder, settings), settings)
-    return label_windows(w.where("emitted"), settings)
+    return jobs.replayed_activity(spark, _replayed(spark, folder, settings))
 
 
 def upsert_provisional_windows(spark: SparkSession, folder: str,
                                settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Final state of an update-mode window table fed one arrival minute per
     micro-batch: every window with a counted reading, open ones included."""
-    w = replayed_windows(accelerometer_readings(spark, folder, settings), settings)
-    return w.select("window_start", "window_end", "sessionId", "deviceId", "readings", "avg_magnitude")
+    return jobs.replayed_means(spark, _replayed(spark, folder, settings))
 
 
 def _replay_sql() -> str:

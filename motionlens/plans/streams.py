@@ -78,6 +78,31 @@ def archive_activity(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "arrival_time", *ACTIVITY_COLUMNS, "event_date")
 
 
+def merge_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity topic merged into a table with one row per window."""
+    use_utc(spark)
+    run = new_run_dir(spark, "merge_activity")
+    src = read_table_stream(spark, folder, "activity_records", TOPIC_RECORD_SCHEMA)
+    _run(jobs.start_activity_upsert(src, f"{run}/activity", f"{run}/checkpoint",
+                                    state_partitions=_state_partitions(spark)))
+    return jobs.activity_log(f"{run}/activity").read(spark).select(*ACTIVITY_COLUMNS, "offset")
+
+
+def _publish(spark: SparkSession, folder: str, run: str) -> None:
+    src = read_table_stream(spark, folder, "uploads", UPLOAD_SCHEMA)
+    _run(jobs.start_upload_ingest(src, f"{run}/published", f"{run}/publish_checkpoint"))
+
+
+def publish_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed uploads published to the raw topic, with receipts and quarantine beside
+    it; returns the records as published."""
+    use_utc(spark)
+    run = new_run_dir(spark, "publish_uploads")
+    _publish(spark, folder, run)
+    return spark.read.schema("upload_id long, position int, key string, value string").parquet(
+        f"{run}/published/raw")
+
+
 def current_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-device current activity kept live from the activity topic."""
     use_utc(spark)
@@ -102,9 +127,11 @@ def activity_distribution_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def uploads_to_activity_stream(spark: SparkSession, folder: str,
                                settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Closed activity windows from landed uploads read as a stream."""
+    """Closed activity windows from landed uploads read as a stream; the uploads are
+    also published to the raw topic, with receipts."""
     use_utc(spark)
     run = new_run_dir(spark, "uploads_to_activity")
+    _publish(spark, folder, run)
     src = read_table_stream(spark, folder, "uploads", UPLOAD_SCHEMA)
     _run(jobs.start_uploads_detection(src, f"{run}/activity", f"{run}/checkpoint", settings,
                                             state_partitions=_state_partitions(spark)))

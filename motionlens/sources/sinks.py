@@ -103,14 +103,16 @@ class UpsertLog:
     """A keyed table kept as slices, one per micro-batch.
 
     ``write(batch, batch_id)`` stores the batch's rows in slice ``batch_id``
-    (replacing that slice if the batch runs again); ``read()`` returns the row
-    of the highest slice for every key."""
+    (replacing that slice if the batch runs again); ``read()`` returns one row
+    for every key: that of the highest slice or, with ``order``, the one greatest
+    in those columns, whichever batch brought it."""
 
     SLICE = "_slice"
 
-    def __init__(self, path: str, key: Sequence[str]):
+    def __init__(self, path: str, key: Sequence[str], order: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.order = list(order) or [self.SLICE]
 
     ROWS_PER_FILE = 1_000_000
 
@@ -135,9 +137,14 @@ class UpsertLog:
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c != self.SLICE]
         latest = (log.groupBy(*self.key)
-                     .agg(F.max_by(F.struct(*cols), F.col(self.SLICE)).alias("_row")))
+                     .agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_row")))
         return latest.select("_row.*")
 
+    def slices(self, spark: SparkSession, schema: str, end: int | None = None) -> DataFrame:
+        """All stored rows, or those of the slices before ``end``; maybe none."""
+        log = spark.read.schema(f"{schema}, {self.SLICE} long").parquet(self.path)
+        return (log if end is None else log.where(F.col(self.SLICE) < end)).drop(self.SLICE)
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key (NULLs forming their own group): the one greatest in

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.functions.activity_values import encode_activity
-from motionlens.operators.activity_table import WINDOW_KEY, decode_activity_records
+from motionlens.operators.activity_table import WINDOW_KEY, activity_table, decode_activity_records
 from motionlens.operators.records import decode_records, kept_readings
+from motionlens.operators.replay import added_up, arrival_peaks, window_parts
 from motionlens.operators.windows import label_windows, window_stats
-from motionlens.sources.sinks import UpsertLog, append_new_rows
+from motionlens.sources.sinks import UpsertLog, append_new_rows, write_topic
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -122,6 +123,82 @@ def start_provisional_windows(records: DataFrame, table: str, checkpoint: str,
     return start_with_state_partitions(writer, state_partitions, windows.sparkSession)
 
 
+PEAKS_SCHEMA = "arrival LONG, peak LONG"
+PARTS_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sessionId STRING, deviceId STRING, "
+                "readings LONG, magnitudes LONG, total DOUBLE")
+REPLAYED_SCHEMA = ("event_timestamp TIMESTAMP, sessionId STRING, deviceId STRING, activity STRING, "
+                   "confidence DOUBLE, avg_magnitude DOUBLE")
+
+
+def start_replay(records: DataFrame, table: str, checkpoint: str,
+                 settings: DetectorSettings = DEFAULT_SETTINGS, trigger: dict | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Replay stored records as if each arrival minute had been a micro-batch of its own.
+
+    One real micro-batch may hold many minutes, as long as none comes after a later
+    one.  Each adds a slice to three logs below ``table``: ``peaks`` (event time
+    reached per arrival minute), ``windows`` (sums of the readings that were not
+    late) and ``activity`` (the windows that closed, each once).  A batch that runs
+    again after a stop replaces its own slices, so no reading counts twice."""
+    kept = kept_readings(decode_records(records), settings)
+    peaks, windows, activity = (UpsertLog(f"{table}/{name}", ()) for name in
+                                ("peaks", "windows", "activity"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def reached(end: int) -> int | None:
+            top = peaks.slices(spark, PEAKS_SCHEMA, end).agg(F.max("peak")).first()[0]
+            return None if top is None else top - settings.watermark_seconds * 1_000_000
+
+        batch = batch.persist()
+        try:
+            peaks.write(arrival_peaks(batch), batch_id)
+            known = peaks.slices(spark, PEAKS_SCHEMA, batch_id + 1).groupBy("arrival").agg(
+                F.max("peak").alias("peak"))
+            windows.write(window_parts(batch, known, settings), batch_id)
+        finally:
+            batch.unpersist()
+        before, now = reached(batch_id), reached(batch_id + 1)
+        end = F.unix_micros("window_end")
+        closed = F.lit(False) if now is None else (end <= now) & (F.lit(before is None) | (end > before))
+        parts = windows.slices(spark, PARTS_SCHEMA, batch_id + 1).where(closed)
+        activity.write(label_windows(added_up(parts), settings), batch_id)
+
+    writer = (kept.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(add).trigger(**(trigger or AVAILABLE_NOW)))
+    return start_with_state_partitions(writer, state_partitions, kept.sparkSession)
+
+
+def replayed_activity(spark, table: str) -> DataFrame:
+    """The windows that a replay into ``table`` has closed."""
+    return UpsertLog(f"{table}/activity", ()).slices(spark, REPLAYED_SCHEMA)
+
+
+def replayed_means(spark, table: str) -> DataFrame:
+    """Every window that a replay into ``table`` has counted a reading in, open ones included."""
+    return added_up(UpsertLog(f"{table}/windows", ()).slices(spark, PARTS_SCHEMA))
+
+
+def activity_log(table: str) -> UpsertLog:
+    """The keyed activity table at ``table``: the newest record of each window counts."""
+    return UpsertLog(table, WINDOW_KEY, order=("partition", "offset"))
+
+
+def start_activity_upsert(records: DataFrame, table: str, checkpoint: str,
+                          trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
+    """Merge the activity topic into a table with one row per window.
+
+    Later records replace earlier ones by (partition, offset), so the table does
+    not depend on how the topic was cut into batches."""
+    log = activity_log(table)
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+                     .foreachBatch(lambda batch, batch_id: log.write(activity_table(batch), batch_id))
+                     .trigger(**(trigger or AVAILABLE_NOW)))
+    return start_with_state_partitions(writer, state_partitions, records.sparkSession)
+
+
 def raw_archive_rows(records: DataFrame) -> DataFrame:
     """Raw records as stored for replay: nothing decoded or dropped."""
     return records.select(
@@ -224,14 +301,17 @@ def start_uploads_detection(uploads: DataFrame, sink: str, checkpoint: str,
 
 
 def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, kafka_servers: str | None = None,
+                        topic: str = "raw_sensor_data") -> StreamingQuery:
     """Landed uploads to the raw topic, as the upload route handles them.
 
     Each micro-batch writes, under ``out_dir``: ``raw`` (keyed records of the
     published readings, key upload_id and position), ``receipts`` (one per
     upload) and ``quarantine`` (rejected uploads with their reason, and the
     elements they lost).  Every write appends only keys the table lacks, so a
-    replayed batch or a restart never publishes an upload twice."""
+    replayed batch or a restart never publishes an upload twice.  With
+    ``kafka_servers`` the records also go to that topic, before anything is stored;
+    there, a batch that was cut off is sent again."""
     from motionlens.operators import ingest as I
 
     out = out_dir.rstrip("/")
@@ -242,6 +322,8 @@ def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
         try:
             raw = I.raw_records(I.published_elements(checked.drop("landed_date"))).join(
                 checked.select("upload_id", "landed_date"), "upload_id")
+            if kafka_servers:
+                write_topic(raw, kafka_servers=kafka_servers, topic=topic)
             append_new_rows(raw, f"{out}/raw", ["upload_id", "position"], ["landed_date"])
             receipts = I.ingest_receipts(checked.drop("landed_date")).join(
                 checked.select("upload_id", "landed_date"), "upload_id")

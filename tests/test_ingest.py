@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlens.operators import ingest as I
+from motionlens.plans import streams
 from motionlens.plans import uploads as U
 from motionlens.sources.tables import UPLOAD_SCHEMA, read_table
 from tests.plain_rules import check_upload, loads
@@ -165,3 +166,10 @@ def test_every_retry_of_a_frequent_body_is_found(spark):
         F.count("*"), F.countDistinct("copy_number"), F.max("copy_number"),
         F.sum((F.col("copy_number") * 3 == F.col("upload_id")).cast("int"))).first()
     assert tuple(found) == (499_999,) * 4
+
+
+def test_published_records_equal_the_batch_form(spark, odd):
+    columns = ["upload_id", "position", "key", "value"]
+    published = streams.publish_uploads(spark, odd).select(*columns).collect()
+    assert sorted(published) == sorted(U.ingest_uploads(spark, odd).select(*columns).collect())
+    assert published

@@ -28,6 +28,7 @@ PAIRS = [
     (raw_topic.reading_gaps, raw_topic.READING_GAPS_SQL),
     (raw_topic.late_readings, raw_topic.LATE_READINGS_SQL),
     (reports.upsert_activity, reports.UPSERT_ACTIVITY_SQL),
+    (streams.merge_activity, reports.UPSERT_ACTIVITY_SQL),
     (reports.current_activity, reports.CURRENT_ACTIVITY_SQL),
     (reports.magnitude_series, reports.MAGNITUDE_SERIES_SQL),
     (reports.activity_timeline, reports.ACTIVITY_TIMELINE_SQL),

@@ -1,4 +1,5 @@
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -111,6 +112,49 @@ def test_replay_matches_minute_by_minute_stream(spark, odd):
     assert c == d
 
 
+def _rounded(rows, *columns):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+                   for row in rows.select(*columns).collect()), key=repr)
+
+
+def test_replay_in_parts_with_a_stop_equals_the_whole(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_table(spark, odd, "sensor_records")
+    minutes = F.date_trunc("minute", "timestamp")
+    cuts = records.select(F.percentile_approx(F.unix_micros(minutes), [0.3, 0.6])).first()[0]
+    low = F.lit(None)
+    for cut in [*cuts, 1 << 62]:
+        part = records.where((F.unix_micros(minutes) <= cut) & F.coalesce(F.unix_micros(minutes) > low, F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA)
+        jobs.start_replay(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+        low = F.lit(cut)
+    # A batch whose commit was lost runs again.
+    for name in os.listdir(f"{root}/ck/commits"):
+        if name.strip(".").startswith("2"):
+            os.remove(f"{root}/ck/commits/{name}")
+    stream = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA)
+    jobs.start_replay(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    whole = replayed_windows(kept_readings(decode_records(records), DEFAULT_SETTINGS), DEFAULT_SETTINGS)
+    key = ["sessionId", "deviceId", "avg_magnitude"]
+    means = _rounded(jobs.replayed_means(spark, f"{root}/out"), "window_start", "readings", *key)
+    assert means == _rounded(whole, "window_start", "readings", *key)
+    closed = _rounded(jobs.replayed_activity(spark, f"{root}/out"), "event_timestamp", *key)
+    assert closed == _rounded(whole.where("emitted"), "window_end", *key) and closed
+
+
+def test_activity_merged_in_any_order(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_table(spark, odd, "activity_records")
+    for part in (2, 0, 1):
+        records.where(F.pmod("offset", F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA)
+        jobs.start_activity_upsert(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    columns = ["event_timestamp", "sessionId", "deviceId", "activity", "avg_magnitude", "offset"]
+    merged = _rounded(jobs.activity_log(f"{root}/out").read(spark), *columns)
+    assert merged == _rounded(activity_table(records), *columns) and merged
+
+
 def test_archives_never_add_a_row_twice(spark, odd):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for run in ("ck1", "ck1", "ck2"):
