@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm.shared import id_remainder, map_texts, sample, table, text_slices
+from motionlens.llm.shared import bound_batches, id_remainder, map_texts, sample, table, text_slices
 
 DIMENSIONS = 1024
 TRAINING_TEXTS = 8_000
@@ -89,6 +89,7 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
         for lang, vector in total.items():
             yield pd.DataFrame({"lang": lang, "at": range(DIMENSIONS), "value": vector})
 
+    bound_batches(labelled.sparkSession)
     parts = (labelled.where("text is not null and lang is not null").select("text", "lang")
              .mapInPandas(sums, "lang string, at int, value double"))
     rows = parts.groupBy("lang", "at").agg(F.sum("value").alias("value")).toPandas()

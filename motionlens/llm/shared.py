@@ -64,13 +64,24 @@ def text_slices(texts: Iterable[str | None], characters: int = 400_000,
         yield part
 
 
+#: Rows travel to Python in batches of about this size.  A batch exists several times
+#: over, in Spark's and in Python's memory, for every task that runs at once.
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Cuts batches for Python by size, since a fixed count of long texts is no bound."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_texts(function: Callable[[list[str]], list | pa.Array], returns: str) -> Callable[..., Column]:
     """A column function over a text column, worked out a slice of texts at a time.
 
     ``function`` turns a list of texts (null: empty) into as many values, tuples for
     a struct.  Only one slice is held as Python strings, so memory does not follow
-    the size of Spark's batches."""
+    the size of Spark's batches, which are bounded too."""
 
+    bound_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionlens.llm.shared import settle, table, text_slices
+from motionlens.llm.shared import bound_batches, settle, table, text_slices
 from motionlens.llm.tokens import encoder
 from motionlens.session import new_run_dir
 
@@ -58,6 +58,7 @@ def write_token_files(documents: DataFrame, folder: str, definition: str, end_id
         if count:
             yield pd.DataFrame({"shard": [shard], "documents": [count], "tokens": [tokens], "name": [name]})
 
+    bound_batches(documents.sparkSession)
     ordered = (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
                .repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
                .select(F.col("doc_id").cast("string"), "text",
