@@ -100,7 +100,7 @@ def publish_uploads(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "publish_uploads")
     _publish(spark, folder, run)
     return spark.read.schema("upload_id long, position int, key string, value string").parquet(
-        f"{run}/published/raw")
+        f"{run}/published/raw").select("upload_id", "position", "key", "value")
 
 
 def current_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
