@@ -90,6 +90,8 @@ def set_numbers(texts: list[str]) -> pa.Array:
 def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
     """Links within some rows of ``node, probe, shingles`` that connect all that are similar.
 
+    They tie every node to the smallest that confirmed similarities lead to, so that
+    joining the links of all slices takes few rounds.
     Each probe is compared with every row, unless it already belongs to the largest
     set of connected rows when its turn comes: then the rows outside, each a probe
     itself or compared elsewhere, find it."""
@@ -102,20 +104,22 @@ def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
     first = np.cumsum(count) - count
     ends = np.cumsum(sizes)
     label = np.arange(len(sets))
-    links = []
+    linked = False
     for one in np.flatnonzero(group["probe"].to_numpy(bool)):
-        if links and label[one] == np.bincount(label).argmax():
+        if linked and label[one] == np.bincount(label).argmax():
             continue
         own = place[ends[one] - sizes[one]:ends[one]]
         lengths = count[own]
         at = np.arange(lengths.sum()) + np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths)
         shared = np.bincount(holder[at], minlength=len(sets))
         union = sizes + sizes[one] - shared
-        for other in np.flatnonzero(SIMILARITY[1] * shared >= SIMILARITY[0] * union):
-            if label[other] != label[one]:
-                label[label == label[other]] = label[one]
-                links.append((nodes[one], nodes[other]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        similar = SIMILARITY[1] * shared >= SIMILARITY[0] * union
+        linked |= similar.sum() > 1
+        label[np.isin(label, label[similar])] = label[one]
+    least = nodes.copy()
+    np.minimum.at(least, label, nodes)
+    root = least[label]
+    return pd.DataFrame({"a": nodes, "b": root})[nodes != root]
 
 
 def find_duplicates(documents: DataFrame) -> DataFrame:
