@@ -92,9 +92,10 @@ def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
 
     They tie every node to the smallest that confirmed similarities lead to, so that
     joining the links of all slices takes few rounds.
-    Each probe is compared with every row, unless it already belongs to the largest
-    set of connected rows when its turn comes: then the rows outside, each a probe
-    itself or compared elsewhere, find it."""
+    Rows that are no probes are known to be connected.  Each probe is compared with
+    every row, unless it already belongs to the leading set of connected rows: theirs,
+    or else the largest.  If another set takes the lead, the probes passed over get
+    their turn again, so that in the end all rows not compared belong to one set."""
     nodes = group["node"].to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
@@ -104,18 +105,28 @@ def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
     first = np.cumsum(count) - count
     ends = np.cumsum(sizes)
     label = np.arange(len(sets))
-    linked = False
-    for one in np.flatnonzero(group["probe"].to_numpy(bool)):
-        if linked and label[one] == np.bincount(label).argmax():
-            continue
-        own = place[ends[one] - sizes[one]:ends[one]]
-        lengths = count[own]
-        at = np.arange(lengths.sum()) + np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths)
-        shared = np.bincount(holder[at], minlength=len(sets))
-        union = sizes + sizes[one] - shared
-        similar = SIMILARITY[1] * shared >= SIMILARITY[0] * union
-        linked |= similar.sum() > 1
-        label[np.isin(label, label[similar])] = label[one]
+    probe = group["probe"].to_numpy(bool)
+    known = np.flatnonzero(~probe)
+    label[known] = known[:1]
+    linked = len(known) > 0
+    lead = lambda: label[known[0]] if len(known) else np.bincount(label).argmax()
+    waiting, passed = np.flatnonzero(probe), []
+    while len(waiting):
+        for one in waiting:
+            if linked and label[one] == lead():
+                passed.append(one)
+                continue
+            own = place[ends[one] - sizes[one]:ends[one]]
+            lengths = count[own]
+            at = np.arange(lengths.sum()) + np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths)
+            shared = np.bincount(holder[at], minlength=len(sets))
+            union = sizes + sizes[one] - shared
+            similar = SIMILARITY[1] * shared >= SIMILARITY[0] * union
+            linked |= similar.sum() > 1
+            label[np.isin(label, label[similar])] = label[one]
+        leading = lead()
+        waiting = [k for k in passed if label[k] != leading]
+        passed = [k for k in passed if label[k] == leading]
     least = nodes.copy()
     np.minimum.at(least, label, nodes)
     root = least[label]
@@ -195,8 +206,9 @@ def _links(documents: DataFrame, groups: DataFrame) -> DataFrame:
                .select("node", "component", "slices", F.explode(
                    F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")))
     probes = outside.withColumn("probe", F.lit(True))
-    rest = large.join(outside.select("component").distinct(), "component", "left_semi").select(
-        "node", "component", "slices", "slice").withColumn("probe", F.lit(False))
+    rest = (parts.join(main, "component").where("part = main")
+            .join(outside.select("component").distinct(), "component", "left_semi")
+            .select("node", "component", "slices", "slice").withColumn("probe", F.lit(False)))
     return inside.union(_compare(rest.union(probes), sets))
 
 

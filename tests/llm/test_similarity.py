@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 from motionlens.llm import near_duplicates, vector_search
@@ -55,6 +56,23 @@ def test_components_equal_a_search_of_all_pairs(spark, monkeypatch):
     assert names == [*sorted(set(expected.values())), None]
 
 
+def _linked(order: list[int], probes: set[int]) -> int:
+    """How many sets of connected rows a chain of revisions, each similar to the next only, forms."""
+    sets = {k: np.arange(k * 10, k * 10 + 100, dtype=np.uint64).tobytes() for k in order}
+    links = near_duplicates.confirmed_links(pd.DataFrame(
+        {"node": order, "probe": [k in probes for k in order], "shingles": [sets[k] for k in order]}))
+    root = dict(zip(links["a"], links["b"]))
+    return len({root.get(k, k) for k in order})
+
+
+def test_chains_stay_whole_when_another_set_takes_the_lead():
+    assert _linked([2, 3, 5, 6, 4, 1, 7], set(range(1, 8))) == 1
+
+
+def test_rows_outside_reach_the_connected_ones_through_each_other():
+    assert _linked([1, 3, 2], {2, 3}) == 1
+
+
 def test_no_documents_have_no_copies(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_duplicates(none).count() == 0
