@@ -6,7 +6,8 @@ shingle sets confirm.
    paired with two of them, so pairs grow with the rows and not with their square.
 3. The samples are also folded into a bitmap by parity.  The bits in which two
    bitmaps differ estimate their similarity; pairs clearly below the threshold go,
-   the rest tie nodes to groups.
+   the rest tie nodes to parts.  Where a bucket holds several parts, all nodes outside
+   its most frequent one are compared with the whole bucket; parts tied so form groups.
 4. Inside a group every link is settled on the full sets.  A group is dealt out in
    slices of bounded size; some nodes common to all slices join them, and nodes that
    these do not reach are compared with every slice.
@@ -35,6 +36,8 @@ SKETCH_BITS = 512
 MOST_DIFFERENT = 72
 SLICE_SHINGLES = 400_000
 COMMON_NODES = 16
+#: Rows of buckets that are compared by their bitmaps in one go, about.
+TILE_ROWS = 50_000
 FACTORS = np.random.default_rng(10).integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
 
 
@@ -133,6 +136,28 @@ def confirmed_links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes, "b": root})[nodes != root]
 
 
+def tied_parts(tile: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of parts ``a, b`` tied by similar bitmaps, among rows of ``key, part, probe`` and
+    a bitmap's words: each bucket's probes are compared with all of its rows."""
+    tile = tile.sort_values("key")
+    parts, probe = tile["part"].to_numpy(), tile["probe"].to_numpy(bool)
+    words = [tile[f"word_{k}"].to_numpy().view(np.uint64) for k in range(SKETCH_BITS // 64)]
+    keys = tile["key"].to_numpy()
+    cuts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+    found = set()
+    for low, high in zip(cuts, cuts[1:]):
+        probes = low + np.flatnonzero(probe[low:high])
+        step = max(1, (1 << 18) // (high - low))
+        for some in (probes[a:a + step] for a in range(0, len(probes), step)):
+            apart = np.zeros((len(some), high - low), np.uint16)
+            for word in words:
+                apart += np.bitwise_count(word[some, None] ^ word[low:high])
+            one, other = np.nonzero(apart <= MOST_DIFFERENT)
+            a, b = parts[some[one]], parts[low + other]
+            found.update(zip(np.minimum(a, b)[a != b].tolist(), np.maximum(a, b)[a != b].tolist()))
+    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+
+
 def find_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, node, n_shingles, component_id, kept`` for each row of ``doc_id, text``.
 
@@ -166,8 +191,10 @@ def find_duplicates(documents: DataFrame) -> DataFrame:
 def _groups(nodes: DataFrame) -> DataFrame:
     """``node, doc_id, n_shingles, component``: nodes that may have links, by group."""
     keys = nodes.select("node", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    pairs = (keys.join(buckets.where("low != high"), "key")
+    buckets = settle(keys.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+        .where("low != high"), "buckets")
+    pairs = (keys.join(buckets, "key")
              .select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     for end in "ab":
@@ -175,7 +202,38 @@ def _groups(nodes: DataFrame) -> DataFrame:
     apart = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
                  for k in range(SKETCH_BITS // 64)), F.lit(0))
     close = pairs.where(apart <= MOST_DIFFERENT).select("a", "b")
-    return connected_components(close).join(nodes.select("node", "doc_id", "n_shingles"), "node")
+    parts = settle(connected_components(close), "parts")
+    # Up to three nodes, the two ends leave no pair out.
+    ties = settle(_ties(nodes, keys.join(buckets.where("size > 3").select("key"), "key"), parts), "ties")
+    joined = connected_components(ties).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    single = joined.select(F.col("component").alias("node"), "component").join(parts, "node", "left_anti")
+    return (parts.union(single).join(joined, "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component"))
+            .join(nodes.select("node", "doc_id", "n_shingles"), "node"))
+
+
+def _ties(nodes: DataFrame, keys: DataFrame, parts: DataFrame) -> DataFrame:
+    """``a, b``: parts with similar nodes in one of the buckets ``node, key``.
+
+    A node without a part is one by itself.  Two nodes of different parts are never both
+    in a bucket's most frequent part, so probing the others misses no pair."""
+    rows = settle(keys.join(parts.withColumnRenamed("component", "part"), "node", "left")
+                  .withColumn("part", F.coalesce("part", "node")), "crowded")
+    mixed = settle(rows.groupBy("key", "part").count().groupBy("key").agg(
+        F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("size"),
+        F.count("*").alias("n_parts")).where("n_parts > 1"), "mixed")
+    tiles = (mixed.agg(F.sum("size")).first()[0] or 0) // TILE_ROWS + 1
+    slices = F.ceil(F.col("size") / TILE_ROWS)
+    placed = rows.join(mixed, "key").withColumn("probe", F.col("part") != F.col("main")).select(
+        "key", "node", "part", F.pmod("key", F.lit(tiles)).alias("tile"), slices.alias("slices"), "probe")
+    home = F.pmod("node", "slices")
+    rest = placed.withColumn("slice", home).withColumn("probe", F.col("probe") & (F.col("slices") == 1))
+    spread = (placed.where("probe and slices > 1")
+              .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))))
+    words = [F.col("sketch")[k].alias(f"word_{k}") for k in range(SKETCH_BITS // 64)]
+    return (rest.unionByName(spread).join(nodes.select("node", "sketch"), "node")
+            .select("key", "part", "tile", "slice", "probe", *words)
+            .groupBy("tile", "slice").applyInPandas(tied_parts, "a long, b long").distinct())
 
 
 def _links(documents: DataFrame, groups: DataFrame) -> DataFrame:

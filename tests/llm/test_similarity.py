@@ -73,6 +73,20 @@ def test_rows_outside_reach_the_connected_ones_through_each_other():
     assert _linked([1, 3, 2], {2, 3}) == 1
 
 
+def test_similar_nodes_meet_in_buckets_whose_ends_are_unlike_them(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    sketches = draw.integers(-2**63, 2**63, (40, 8))
+    sketches[21] = sketches[20] ^ 1
+    sketches[30:33] = sketches[30] ^ np.array([[0], [2**6 - 1], [2**12 - 1]])
+    rows = [(k, k, 9, [7], s.tolist()) for k, s in enumerate(sketches)]
+    nodes = spark.createDataFrame(
+        rows, "node long, doc_id long, n_shingles int, bands array<long>, sketch array<long>")
+    for size in (50_000, 12):
+        monkeypatch.setattr(near_duplicates, "TILE_ROWS", size)
+        found = near_duplicates._groups(nodes).collect()
+        assert {r.node: r.component for r in found} == {20: 20, 21: 20, 30: 30, 31: 30, 32: 30}
+
+
 def test_no_documents_have_no_copies(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_duplicates(none).count() == 0
