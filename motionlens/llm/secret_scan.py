@@ -27,11 +27,24 @@ ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A candidate: a long unbroken string, at most this far behind a sensitive word.
+#: A candidate: a long unbroken string, at most this far behind a sensitive word, or
+#: next to a candidate that is, like the lines of a key and the parts of a signed token.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"(?ai:auth|bearer|credential|key|passw|private|secret|signature|token)")
 REACH = 48
+ADJOINS = re.compile(r"""[\s.\\"',]{1,48}""")
+#: The last line of a key may be too short for a candidate.
+LAST_LINE = re.compile(r"(?:\s|\\[rn])+[A-Za-z0-9+/=]{1,15}(?=(?:\s|\\[rn])+-----END)")
 NOVELTY = 0.55
+#: Strings without a digit are measured behind this prose as well, so that short
+#: surroundings do not make long words look new.  Words and names then reach 0.72, random
+#: letters of both cases mostly exceed 0.8.  Random letters of one case measure like words
+#: and are not told from them.
+PROSE = """Whoever reads this page will find that most long words follow ordinary habits of
+spelling; Quick Brown Foxes Jump Over Lazy Dogs, Many Big Jackdaws Love My Sphinx Of
+Quartz/Pack-Your_Box With Five Dozen Liquor Jugs, internal/external measurement,
+characterisation and standardised organisation."""
+LETTERS_NOVELTY = 0.75
 #: Words and code that candidates are measured against.
 COMMON = b"""
 import from return class function const static public private void string int
@@ -66,14 +79,21 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((start, end) for start, _, end in found)
+    sensitive, last = False, 0
     for m in CANDIDATE.finditer(text):
         before = text[max(0, m.start() - REACH):m.start()]
-        if (not any(c.isdigit() for c in m[0]) or not SENSITIVE.search(before)
-                or any(start < m.end() and m.start() < end for start, end in known)):
+        carried = sensitive and ADJOINS.fullmatch(text, last, m.start())
+        sensitive, last = bool(carried or SENSITIVE.search(before)), m.end()
+        if not sensitive or any(start < m.end() and m.start() < end for start, end in known):
             continue
         around = before + text[m.end():m.end() + REACH]
-        if novelty(around, m[0]) >= NOVELTY:
-            found.append((m.start(), 3, m.end()))
+        if any(c.isdigit() for c in m[0]):
+            new = novelty(around, m[0]) >= NOVELTY
+        else:
+            new = novelty(PROSE + around, m[0].lower() if m[0].isupper() else m[0]) >= LETTERS_NOVELTY
+        if new:
+            rest = LAST_LINE.match(text, m.end())
+            found.append((m.start(), 3, rest.end() if rest else m.end()))
     return sorted(found)
 
 
