@@ -1,6 +1,6 @@
 """Best-fit packing of documents into training sequences of one length.
 
-A pack holds no two documents of one source and no two likely copies.  Open packs
+A pack holds no two documents of one source and no two of one group of near copies.  Open packs
 stand in order of the room they have left, each with two bitmaps: the sources and
 the groups of copies inside.  A document goes into the pack with the least
 sufficient room; if that conflicts, the next larger one is tried, and so on, until
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlens.llm.near_duplicates import find_duplicates, set_keys
 from motionlens.llm.shared import map_texts, settle, table
 from motionlens.llm.shingles import shingle_sets
 from motionlens.llm.tokens import counter
@@ -30,19 +31,24 @@ def measure(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
     """``doc_id, source, n_tokens, cluster`` of each row of ``doc_id, source, text``.
 
     ``n_tokens`` includes one token for the end of the text.  ``cluster`` is the text's
-    smallest shingle, which copies share as often as they share shingles; it is null
-    for a text without words."""
+    group of near copies; it is null for a text without words."""
 
     def sizes(texts: list[str]) -> list[tuple]:
         count = counter(ranks, pattern).count
-        sets, starts = shingle_sets(texts)
-        sets = sets.view(np.int64)
-        return [(count(text) + 1, int(sets[a]) if b > a else None)
-                for text, a, b in zip(texts, starts, starts[1:])]
-
-    measured = map_texts(sizes, "struct<n_tokens:bigint,cluster:bigint>")
-    return documents.select("doc_id", "source", measured("text").alias("m")).select(
-        "doc_id", "source", "m.*")
+        return [(count(text) + 1, int(node)) for text, node in zip(texts, set_keys(*shingle_sets(texts)))]
+
+    measured = map_texts(sizes, "struct<n_tokens:bigint,node:bigint>")
+    rows = documents.select("doc_id", "source", measured("text").alias("m")).select("doc_id", "source", "m.*")
+    return rows.join(copy_groups(documents), "node", "left").drop("node")
+
+
+def copy_groups(documents: DataFrame) -> DataFrame:
+    """``node, cluster``: the group of near copies of each set of shingles.
+
+    A row without an id takes part under a number made from its text."""
+    named = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), "text")
+    return (find_duplicates(named).where("n_shingles > 0")
+            .groupBy("node").agg(F.min("component_id").alias("cluster")))
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int]]:

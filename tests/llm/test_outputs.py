@@ -78,6 +78,18 @@ def test_packs_respect_capacity_sources_and_copies():
             assert len(named) == len(set(named))
 
 
+def test_near_copies_share_a_cluster_whatever_their_smallest_shingle(spark):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join([*words[:k], "new", *words[k + 1:]]) for k in range(0, 100, 5)]
+    rows = [(k if k else None, f"s{k}", t) for k, t in enumerate([*texts, "another text", None, ""])]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        measured = packing.measure(spark.createDataFrame(rows, "doc_id long, source string, text string"), file.read())
+    found = {r.source: r.cluster for r in measured.collect()}
+    assert len(found) == len(rows)
+    assert len({found[f"s{k}"] for k in range(len(texts))}) == 1
+    assert found["s20"] not in (None, found["s0"]) and found["s21"] is None and found["s22"] is None
+
+
 def test_every_document_is_packed_whole(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 7)
     rows = [(k if k else None, "hot" if k % 3 else None, 1 + k * 7 % 60, k % 5) for k in range(60)]
