@@ -7,7 +7,7 @@ next one reads it:
 2. near duplicates: one document of each group of copies stays;
 3. decontamination: documents that repeat a benchmark passage go;
 4. secrets: credentials inside texts are replaced by a mark;
-5. packing: documents are laid out in sequences of one length.
+5. packing: documents are laid out, as token ids, in sequences of one length.
 
 All stages but the last return the columns of their input.
 """
@@ -51,8 +51,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lays the documents out in packs."""
-    return packing.pack_table(docs)
+    """Lays the documents out in packs, with the token ids of their masked texts."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

@@ -116,9 +116,36 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_table(table(spark, folder, "documents"))
 
 
+def pack_tokens(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """The packs with their content: the columns of ``pack_documents`` and ``tokens``, the
+    token ids of each piece.
+
+    An id is a token's rank in the vocabulary; the first number after all ranks ends a
+    text.  Every piece comes from its own row, also where ids are null or repeated."""
+    ranks = read_ranks(ranks_file)
+
+    def encode(texts: list[str]) -> list[list[list[int]]]:
+        library = counter(ranks, PATTERN).library
+        whole = ([*library.encode_ordinary(text), library.n_vocab] for text in texts)
+        return [[ids[a:a + CAPACITY] for a in range(0, len(ids), CAPACITY)] for ids in whole]
+
+    rows = settle(documents.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "rows")
+    packed = pack_table(rows.select(F.col("row").alias("doc_id"), "source", "text"), ranks_file)
+    pieces = rows.select("row", "doc_id", F.posexplode(map_texts(encode, "array<array<int>>")("text"))
+                         .alias("piece", "tokens"))
+    return (packed.withColumnRenamed("doc_id", "row")
+            .join(pieces.withColumn("piece", F.col("piece").cast("long")), ["row", "piece"])
+            .select("pack_id", "pack_offset", "doc_id", "piece", "first_token", "n_tokens", "tokens"))
+
+
+def read_ranks(ranks_file: str | None) -> bytes:
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def pack_table(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Measures and packs documents; ``ranks_file`` is a vocabulary's rank file, by
     default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        return pack_documents(settle(measure(documents, file.read()), "measured"))
+    return pack_documents(settle(measure(documents, read_ranks(ranks_file)), "measured"))

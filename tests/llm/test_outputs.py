@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from motionlens.llm import chat_format, packing, token_files, url_filter
 from motionlens.llm.components import connected_components
-from motionlens.llm.tokens import encoder
+from motionlens.llm.tokens import counter, encoder
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +103,18 @@ def test_every_document_is_packed_whole(spark, monkeypatch):
     assert packing.pack_documents(measured.limit(0)).count() == 0
 
 
+def test_packed_tokens_come_from_their_own_rows(spark):
+    texts = ["one text", "another one", "third", None, "long words " * 3000]
+    rows = [(7, "a", texts[0]), (7, "b", texts[1]), (None, "c", texts[2]), (None, "d", None), (8, "e", texts[4])]
+    packed = packing.pack_tokens(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    library = counter(packing.read_ranks(None), packing.PATTERN).library
+    assert all(len(r.tokens) == r.n_tokens for r in packed)
+    whole = [t for r in sorted(packed, key=lambda r: r.piece) if r.doc_id == 8 for t in r.tokens]
+    found = [(r.doc_id, library.decode(r.tokens[:-1])) for r in packed if r.doc_id != 8]
+    assert sorted(found, key=str) == sorted([(k, t or "") for k, _, t in rows[:4]], key=str)
+    assert library.decode(whole[:-1]) == texts[4]
+
+
 RULES = [url_filter.Rule("allow", "good.org"), url_filter.Rule("block", "bad.org"),
          url_filter.Rule("allow", "bad.org", "/fine/")]
 

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 
 import corpus_pipeline
-from motionlens.llm import near_duplicates, vector_search
+from motionlens.llm import near_duplicates, packing, vector_search
+from motionlens.llm.tokens import counter
 
 
 def _texts() -> list[tuple]:
@@ -139,7 +140,12 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path):
     assert sorted(kept) == [*range(12), 17]
     assert kept[17].text == "a [secret] b" and kept[17].n_chars == 12
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.collect()} == {*kept}
+    packed = packed.collect()
+    assert {r.doc_id for r in packed} == {*kept}
+    ids = {r.doc_id: r.tokens for r in packed}
+    library = counter(packing.read_ranks(None), packing.PATTERN).library
+    assert {k: library.decode(v[:-1]) for k, v in ids.items()} == {k: r.text for k, r in kept.items()}
+    assert all(len(r.tokens) == r.n_tokens and r.tokens[-1] == library.n_vocab for r in packed)
     empty = documents.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
