@@ -81,3 +81,10 @@ def encode_reading(cols: dict[str, Column] | None = None) -> Column:
     # to_json quotes non-finite doubles; write them as bare tokens so the
     # value decodes back to the same numbers.
     return F.regexp_replace(text, r'"(x|y|z)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+
+
+def record_digest() -> Column:
+    """SHA-256 over key length, key and value of a topic record: equal exactly when both are."""
+    key = F.coalesce(F.col("key"), F.lit(b""))
+    key_len = F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary")
+    return F.sha2(F.concat(key_len, F.lit(b":"), key, F.coalesce(F.col("value"), F.lit(b""))), 256)

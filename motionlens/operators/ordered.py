@@ -62,10 +62,11 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str,
     count), without sorting whole groups.
 
     A quantile sketch (``percentile_approx``, partial aggregation) brackets
-    the middle ranks in a narrow value band; values below the band are only
-    counted and the band alone is ranked.  A group whose band misses the
-    middle (the sketch's error bound makes that not happen) is ranked whole
-    so the result stays exact.  Returns ``group..., n, median``."""
+    the middle ranks in a narrow value band.  Rows are counted per distinct
+    value; values below the band only add to a sum, and those in the band are
+    ranked, so a value that fills most of a group is one row.  A group whose
+    band misses the middle (the sketch's error bound makes that not happen) is
+    ranked whole so the result stays exact.  Returns ``group..., n, median``."""
     group = list(group)
     vals = df.select(*group, value).where(F.col(value).isNotNull())
     eps = 3.0 / accuracy
@@ -73,23 +74,25 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str,
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
                             accuracy).alias("_q"),
     ).select(*group, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    tagged = join_null_safe(vals, bounds, group)
+    distinct = vals.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    tagged = join_null_safe(distinct, bounds, group)
     in_band = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
     counts = tagged.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.sum(F.when(in_band, 1).otherwise(0)).alias("_inband"),
+        F.sum("_rows").alias("n"),
+        F.sum(F.when(F.col(value) < F.col("_lo"), F.col("_rows")).otherwise(0)).alias("_below"),
+        F.sum(F.when(in_band, F.col("_rows")).otherwise(0)).alias("_inband"),
     )
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
+    middle = (F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))
     counts = counts.withColumn(
-        "_ok", (F.col("_below") <= k1) & (F.col("_below") + F.col("_inband") > k2))
+        "_ok", (F.col("_below") <= middle[0]) & (F.col("_below") + F.col("_inband") > middle[1]))
     band = join_null_safe(tagged, counts, group).where(~F.col("_ok") | in_band)
     base = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    rank_w = Window.partitionBy(*group, "_ok").orderBy(value)
-    ranked = band.withColumn("_rank", F.row_number().over(rank_w) - 1 + base)
-    mid = ranked.where((F.col("_rank") == k1) | (F.col("_rank") == k2))
-    return mid.groupBy(*group).agg(F.first("n").alias("n"), F.avg(value).alias("median"))
+    rank_w = Window.partitionBy(*group, "_ok").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = band.withColumn("_end", F.sum("_rows").over(rank_w) + base)
+    held = sum(((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_rows"))).cast("int") for rank in middle)
+    return ranked.where(held > 0).groupBy(*group).agg(
+        F.first("n").alias("n"), (F.sum(F.col(value) * held) / 2).alias("median"))
 
 
 def carried_max(summary: DataFrame, key: str, value: str, fan: int = 3600) -> DataFrame:

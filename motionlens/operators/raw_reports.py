@@ -11,6 +11,8 @@ from motionlens.operators.ordered import exact_median, neighbour_gaps, running_m
 
 _US = 1_000_000
 _HOUR_NS = 3600 * 1_000_000_000
+# Holds the difference of any two BIGINTs.
+_WIDE = "decimal(20,0)"
 _HOUR_US = 3600 * _US
 
 
@@ -55,15 +57,16 @@ def resent_records(decoded_with_bytes: DataFrame) -> DataFrame:
 
 def missing_messages(decoded: DataFrame) -> DataFrame:
     """Per (sessionId, deviceId): range and number of distinct message ids,
-    and the counter values never seen inside the range."""
+    and the counter values never seen inside the range (NULL if a BIGINT cannot
+    hold that number)."""
     ids = decoded.where(F.col("messageId").isNotNull()) \
         .select("sessionId", "deviceId", "messageId").distinct()
     return ids.groupBy("sessionId", "deviceId").agg(
         F.min("messageId").alias("min_message"),
         F.max("messageId").alias("max_message"),
         F.count(F.lit(1)).alias("distinct_messages"),
-    ).withColumn("missing", F.col("max_message") - F.col("min_message") + 1
-                 - F.col("distinct_messages"))
+    ).withColumn("missing", (F.col("max_message").cast(_WIDE) - F.col("min_message") + 1
+                             - F.col("distinct_messages")).try_cast("long"))
 
 
 def clock_skew_report(decoded: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def sensor_rates(decoded: DataFrame) -> DataFrame:
     times: their number, the exact median gap in milliseconds and the rate."""
     keys = ["sessionId", "deviceId", "sensorType"]
     gaps = neighbour_gaps(decoded, keys, "timestamp", _HOUR_NS).withColumn(
-        "_gap_ms", (F.col("timestamp") - F.col("prev_value")) / F.lit(1e6))
+        "_gap_ms", (F.col("timestamp").cast(_WIDE) - F.col("prev_value")).cast("double") / F.lit(1e6))
     med = exact_median(gaps, keys, "_gap_ms")
     return med.select(
         *keys,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.functions import json_values as J
@@ -69,19 +69,23 @@ def kept_readings(decoded: DataFrame, settings: DetectorSettings) -> DataFrame:
             .withColumn("magnitude", magnitude(F.col("x"), F.col("y"), F.col("z"))))
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """Records detection would lose or mislabel for reasons other than their
-    sensor type, with the first reason that applies."""
-    d = decode_records(records, keep_text=True)
+def fault() -> Column:
+    """Why a decoded record cannot be used, the first reason that applies; NULL if it can."""
     axis_bad = None
     for a in ("x", "y", "z"):
         bad = F.col(a).isNull() | F.isnan(F.col(a))
         axis_bad = bad if axis_bad is None else axis_bad | bad
-    reason = (F.when(~F.col("is_object"), "malformed")
-              .when(F.col("timestamp").isNull(), "no_time")
-              .when(F.col("sensorType").isNull(), "no_sensor")
-              .when(axis_bad, "no_axis"))
-    return (d.select("partition", "offset", "arrival_time", reason.alias("reason"),
+    return (F.when(~F.col("is_object"), "malformed")
+            .when(F.col("timestamp").isNull(), "no_time")
+            .when(F.col("sensorType").isNull(), "no_sensor")
+            .when(axis_bad, "no_axis"))
+
+
+def quarantine_reasons(records: DataFrame) -> DataFrame:
+    """Records detection would lose or mislabel for reasons other than their
+    sensor type, with the first reason that applies."""
+    d = decode_records(records, keep_text=True)
+    return (d.select("partition", "offset", "arrival_time", fault().alias("reason"),
                      F.col("value_text").alias("value"))
              .where(F.col("reason").isNotNull()))
 

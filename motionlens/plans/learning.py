@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
+from motionlens.functions.bands import activity_label
+from motionlens.operators import classifier as C
 from motionlens.operators import learning as L
 from motionlens.operators.windows import window_stats
 from motionlens.plans import sql_fragments as sql
 from motionlens.plans.detection import window_aggregate_sql, accelerometer_readings
-from motionlens.session import shared_root
+from motionlens.session import new_run_dir, shared_root
 from motionlens.sources.tables import read_table
 
 # Starting centres of the four magnitude clusters (m/s^2).
@@ -36,6 +39,14 @@ def activity_confusion(spark: SparkSession, folder: str,
     return L.confusion(_labelled(spark, folder, "avg_magnitude", settings), settings)
 
 
+def labelled_bands(spark: SparkSession, folder: str,
+                   settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each labelled window with the ``band`` that its mean falls in."""
+    return _labelled(spark, folder, "avg_magnitude", settings).select(
+        F.col("window_end").alias("event_timestamp"), "sessionId", "deviceId", "label",
+        activity_label(F.col("avg_magnitude"), settings.bands).alias("band"))
+
+
 def learn_activity_bands(spark: SparkSession, folder: str,
                          settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Best three limits on the 0.1 grid up to 60 for window mean magnitude."""
@@ -88,6 +99,39 @@ def label_coverage(spark: SparkSession, folder: str,
     return out.withColumn("labelled_share", F.col("labelled_windows") / F.col("windows"))
 
 
+def train_activity_classifier(spark: SparkSession, folder: str, path: str | None = None,
+                              settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Learns to label windows from people's labels and tests it on unseen sessions.
+
+    A quarter of the sessions, chosen by a hash of their ids, is held out; returned are
+    their labelled windows with the true and the predicted activity (NULL if there is
+    nothing to learn from).  The model is saved below ``path``, by default a new folder."""
+    features = C.window_features(accelerometer_readings(spark, folder, settings), settings)
+    labelled = L.labelled_windows(features, read_table(spark, folder, "activity_labels"))
+    held = new_run_dir(spark, "labelled-windows")
+    labelled.withColumn("held_out", F.substring(F.sha1(F.col("sessionId").cast("binary")), 1, 1).isin(*"0123")) \
+        .write.parquet(held)
+    windows = spark.read.parquet(held)
+    test, training = windows.where("held_out"), windows.where("not held_out")
+    if training.isEmpty():
+        judged = test.withColumn("activity", F.lit(None).cast("string"))
+    else:
+        path = path or new_run_dir(spark, "activity-classifier")
+        C.train_classifier(training).write().overwrite().save(path)
+        judged = C.classify_windows(test, PipelineModel.load(path))
+    return judged.select(F.col("window_end").alias("event_timestamp"), "sessionId", "deviceId",
+                         F.col("label").alias("true_activity"), F.col("activity").alias("predicted_activity"))
+
+
+def classified_activity(spark: SparkSession, folder: str, model: str,
+                        settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Activity of every window with a defined mean, by a saved classifier instead of bands."""
+    features = C.window_features(accelerometer_readings(spark, folder, settings), settings)
+    return C.classify_windows(features, PipelineModel.load(model)).select(
+        F.col("window_end").alias("event_timestamp"), "sessionId", "deviceId", "activity", "confidence",
+        F.col("mean").alias("avg_magnitude"))
+
+
 # The results of the jobs above stated in SQL (DuckDB), for tests.
 
 def _labelled_windows_sql(finite_only: bool) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
+from motionlens.functions.readings import record_digest
 from motionlens.operators import approx as A
 from motionlens.operators import raw_reports as R
 from motionlens.operators import records as rec
@@ -67,17 +68,10 @@ def ingest_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_records(spark: SparkSession, folder: str) -> DataFrame:
     """Re-sent copies per device."""
-    records = _records(spark, folder).withColumn("_digest", _record_digest())
+    records = _records(spark, folder).withColumn("_digest", record_digest())
     return R.resent_records(rec.decode_records(records, carry=["_digest"]))
 
 
-def _record_digest():
-    """SHA-256 over key length, key and value: equal exactly when both are."""
-    key = F.coalesce(F.col("key"), F.lit(b""))
-    key_len = F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary")
-    return F.sha2(F.concat(key_len, F.lit(b":"), key, F.coalesce(F.col("value"), F.lit(b""))), 256)
-
-
 def missing_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in each session's message counter."""
     return R.missing_messages(rec.decode_records(_records(spark, folder)))
