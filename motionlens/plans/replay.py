@@ -24,7 +24,7 @@ def _replayed(spark: SparkSession, folder: str, settings: DetectorSettings) -> s
 def replay_activity_stream(spark: SparkSession, folder: str,
                            settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Activity rows a detector fed one arrival minute per micro-batch emits."""
-    return jobs.replayed_activity(spark, _replayed(spark, folder, settings))
+    return jobs.replayed_activity(spark, _replayed(spark, folder, settings), settings)
 
 
 def upsert_provisional_windows(spark: SparkSession, folder: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -135,22 +135,18 @@ def start_replay(records: DataFrame, table: str, checkpoint: str,
                  state_partitions: int | None = None) -> StreamingQuery:
     """Replay stored records as if each arrival minute had been a micro-batch of its own.
 
-    One real micro-batch may hold many minutes, as long as none comes after a later
-    one.  Each adds a slice to three logs below ``table``: ``peaks`` (event time
+    One real micro-batch may hold many minutes or a part of one, as long as no minute
+    comes after a later one.  Each adds a slice to three logs below ``table``: ``peaks`` (event time
     reached per arrival minute), ``windows`` (sums of the readings that were not
-    late) and ``activity`` (the windows that closed, each once).  A batch that runs
-    again after a stop replaces its own slices, so no reading counts twice."""
+    late) and ``activity`` (the windows that closed, each once).  The last minute seen
+    may still go on, so it closes no window before a later one begins; the readers below
+    add what it closes if it is the end.  A batch that runs again after a stop replaces its own slices, so no reading counts twice."""
     kept = kept_readings(decode_records(records), settings)
     peaks, windows, activity = (UpsertLog(f"{table}/{name}", ()) for name in
                                 ("peaks", "windows", "activity"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-
-        def reached(end: int) -> int | None:
-            top = peaks.slices(spark, PEAKS_SCHEMA, end).agg(F.max("peak")).first()[0]
-            return None if top is None else top - settings.watermark_seconds * 1_000_000
-
         batch = batch.persist()
         try:
             peaks.write(arrival_peaks(batch), batch_id)
@@ -159,10 +155,9 @@ def start_replay(records: DataFrame, table: str, checkpoint: str,
             windows.write(window_parts(batch, known, settings), batch_id)
         finally:
             batch.unpersist()
-        before, now = reached(batch_id), reached(batch_id + 1)
-        end = F.unix_micros("window_end")
-        closed = F.lit(False) if now is None else (end <= now) & (F.lit(before is None) | (end > before))
-        parts = windows.slices(spark, PARTS_SCHEMA, batch_id + 1).where(closed)
+        before, now = (_replay_watermark(peaks.slices(spark, PEAKS_SCHEMA, end), settings)
+                       for end in (batch_id, batch_id + 1))
+        parts = windows.slices(spark, PARTS_SCHEMA, batch_id + 1).where(_closed_between(before, now))
         activity.write(label_windows(added_up(parts), settings), batch_id)
 
     writer = (kept.writeStream.option("checkpointLocation", checkpoint)
@@ -170,9 +165,29 @@ def start_replay(records: DataFrame, table: str, checkpoint: str,
     return start_with_state_partitions(writer, state_partitions, kept.sparkSession)
 
 
-def replayed_activity(spark, table: str) -> DataFrame:
-    """The windows that a replay into ``table`` has closed."""
-    return UpsertLog(f"{table}/activity", ()).slices(spark, REPLAYED_SCHEMA)
+def _replay_watermark(peaks: DataFrame, settings: DetectorSettings, at_end: bool = False) -> int | None:
+    """The watermark behind the finished arrival minutes, in microseconds; the last
+    minute is finished only at the end."""
+    if not at_end:
+        last = peaks.agg(F.max("arrival")).first()[0]
+        peaks = peaks.where(F.col("arrival") < F.lit(last))
+    top = peaks.agg(F.max("peak")).first()[0]
+    return None if top is None else top - settings.watermark_seconds * 1_000_000
+
+
+def _closed_between(before: int | None, now: int | None) -> Column:
+    """Whether a window closed as the watermark moved; None is before all times."""
+    end = F.unix_micros("window_end")
+    return F.lit(False) if now is None else (end <= now) & (F.lit(before is None) | (end > before))
+
+
+def replayed_activity(spark, table: str, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The windows that a replay into ``table`` has closed, if no more records come."""
+    peaks = UpsertLog(f"{table}/peaks", ()).slices(spark, PEAKS_SCHEMA)
+    closed = _closed_between(*(_replay_watermark(peaks, settings, at_end) for at_end in (False, True)))
+    last = UpsertLog(f"{table}/windows", ()).slices(spark, PARTS_SCHEMA).where(closed)
+    stored = UpsertLog(f"{table}/activity", ()).slices(spark, REPLAYED_SCHEMA)
+    return stored.unionByName(label_windows(added_up(last), settings))
 
 
 def replayed_means(spark, table: str) -> DataFrame:

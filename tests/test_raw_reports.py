@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from motionlens.operators import raw_reports
 from motionlens.operators import records as rec
+from motionlens.operators.ordered import exact_median
 from motionlens.plans import raw_topic as P
 from motionlens.sources.tables import read_table
 
@@ -174,3 +176,20 @@ def test_reading_gaps_on_made_up_silences(spark):
     got = sorted((r.gap_start.strftime("%H:%M:%S"), r.gap_end.strftime("%H:%M:%S"), r.gap_seconds)
                  for r in R.reading_gaps(df, DEFAULT_SETTINGS).collect())
     assert got == [("10:59:00", "10:59:30", 30.0), ("10:59:40", "11:00:05", 25.0)]
+
+
+def test_values_at_both_ends_of_the_range(spark):
+    big = 9 * 10 ** 18
+    rows = [("s", "d", "gravity", number, number) for number in (big, -big)] + [("t", "d", "gravity", 3, 5)]
+    table = spark.createDataFrame(rows, "sessionId string, deviceId string, sensorType string, messageId long, "
+                                        "timestamp long")
+    gaps = {r.sessionId: r for r in raw_reports.missing_messages(table).collect()}
+    assert gaps["s"].missing is None and gaps["t"].missing == 0
+    rate = raw_reports.sensor_rates(table).first()
+    assert (rate.readings, rate.median_gap_ms) == (2, 1.8e13)
+
+
+def test_median_of_a_group_filled_by_one_value(spark):
+    rows = [("g", 5)] * 4000 + [("g", k) for k in range(5)] + [("h", 1), ("h", 1), ("h", 4), ("h", 9), (None, 7)]
+    found = exact_median(spark.createDataFrame(rows, "name string, value long"), ["name"], "value").collect()
+    assert {r["name"]: (r["n"], r["median"]) for r in found} == {"g": (4005, 5.0), "h": (4, 2.5), None: (1, 7.0)}

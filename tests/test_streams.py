@@ -117,14 +117,15 @@ def _rounded(rows, *columns):
                    for row in rows.select(*columns).collect()), key=repr)
 
 
-def test_replay_in_parts_with_a_stop_equals_the_whole(spark, odd):
+@pytest.mark.parametrize("unit", ["minute", "second"])
+def test_replay_in_parts_with_a_stop_equals_the_whole(spark, odd, unit):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = read_table(spark, odd, "sensor_records")
-    minutes = F.date_trunc("minute", "timestamp")
-    cuts = records.select(F.percentile_approx(F.unix_micros(minutes), [0.3, 0.6])).first()[0]
+    arrived = F.unix_micros(F.date_trunc(unit, "timestamp"))
+    cuts = records.select(F.percentile_approx(arrived, [0.3, 0.6])).first()[0]
     low = F.lit(None)
     for cut in [*cuts, 1 << 62]:
-        part = records.where((F.unix_micros(minutes) <= cut) & F.coalesce(F.unix_micros(minutes) > low, F.lit(True)))
+        part = records.where((arrived <= cut) & F.coalesce(arrived > low, F.lit(True)))
         part.coalesce(1).write.mode("append").parquet(f"{root}/in")
         stream = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA)
         jobs.start_replay(stream, f"{root}/out", f"{root}/ck").awaitTermination()
@@ -143,6 +144,20 @@ def test_replay_in_parts_with_a_stop_equals_the_whole(spark, odd):
     assert closed == _rounded(whole.where("emitted"), "window_end", *key) and closed
 
 
+def test_a_replayed_minute_cut_in_two_loses_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [_record("a", 1, 1.0, 0), _record("b", 40, 1.0, 1), _record("a", 2, 5.0, 2)]
+    arrivals = [datetime(2024, 1, 1, 0, 0, second) for second in (10, 20, 30)]
+    rows = [(*row[:5], arrival, 0) for row, arrival in zip(rows, arrivals)]
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = read_parquet_stream(spark, f"{root}/in", TOPIC_RECORD_SCHEMA)
+        jobs.start_replay(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    found = jobs.replayed_activity(spark, f"{root}/out").where("deviceId = 'a'").collect()
+    assert sorted((r.event_timestamp.second, r.avg_magnitude) for r in found) == [
+        (2, 1.0), (4, 3.0), (6, 3.0), (8, 3.0), (10, 3.0), (12, 5.0)]
+
+
 def test_activity_merged_in_any_order(spark, odd):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = read_table(spark, odd, "activity_records")
