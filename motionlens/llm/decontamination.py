@@ -85,12 +85,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Adds ``hit_words`` (positions of repeated words, in order), ``hit_items``
     (ids of the items they repeat, in order) and ``n_words``.
 
-    A null text has no words; items without words or id are never found.  Input
+    A null text has no words; items without words are never found.  Words of an item
+    without an id are hit like others, but it has no place in ``hit_items``.  Input
     columns of these names are replaced."""
     found = documents.withColumns({
         "n_words": F.lit(0).cast("long"), "hit_words": F.array().cast("array<int>"),
         "hit_items": F.array().cast("array<string>")})
-    items = benchmark.where("item_id is not null and text is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string"), "text")
     slices = batched((tuple(row) for row in items.toLocalIterator()), SLICE_ITEMS)
     found = _scan(found, Windows(list(next(slices, ()))))
@@ -106,7 +107,7 @@ def _scan(documents: DataFrame, windows: Windows) -> DataFrame:
         rows = []
         for words in map(words_of, texts):
             hit, items = shared.value.hits(words)
-            rows.append((len(words), np.flatnonzero(hit).tolist(), sorted(items)))
+            rows.append((len(words), np.flatnonzero(hit).tolist(), sorted(items - {None})))
         return rows
 
     found = map_texts(scan, "struct<n_words:bigint,hit_words:array<int>,hit_items:array<string>>")
