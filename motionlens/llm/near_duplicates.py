@@ -31,13 +31,14 @@ SIMILARITY = (75, 100)
 #: Two sets at the threshold share no band with probability (1 - 0.75^3)^32 = 3e-8.
 BANDS, ROWS = 32, 3
 SKETCH_BITS = 512
-#: Sets at the threshold differ in about 44 bits; more than 72 (a similarity near
-#: 0.56) is over four standard deviations away.
-MOST_DIFFERENT = 72
+#: Sets at the threshold differ in about 44 bits, and in more than these with probability 1e-8.
+MOST_DIFFERENT = 88
 SLICE_SHINGLES = 400_000
 COMMON_NODES = 16
 #: Rows of buckets that are compared by their bitmaps in one go, about.
 TILE_ROWS = 50_000
+#: What ``fingerprints`` gives for a text.
+PRINTS = "node:bigint,n_shingles:bigint,bands:array<bigint>,sketch:array<bigint>"
 FACTORS = np.random.default_rng(10).integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
 
 
@@ -165,10 +166,13 @@ def find_duplicates(documents: DataFrame) -> DataFrame:
     documents that bear it.  Texts that are null or hold no word are linked with
     nothing.  A row without an id is kept, has no component and links nothing.
     Rows that repeat an id are linked by their texts like any others."""
-    prints = map_texts(fingerprints, "struct<node:bigint,n_shingles:bigint,bands:array<bigint>,"
-                                     "sketch:array<bigint>>")
-    prints = settle(documents.select(F.col("doc_id").cast("long"), prints("text").alias("f"))
-                    .select("doc_id", "f.*"), "fingerprints")
+    prints = map_texts(fingerprints, f"struct<{PRINTS}>")
+    return group_copies(documents, settle(documents.select(
+        F.col("doc_id").cast("long"), prints("text").alias("f")).select("doc_id", "f.*"), "fingerprints"))
+
+
+def group_copies(documents: DataFrame, prints: DataFrame) -> DataFrame:
+    """``find_duplicates`` for documents whose ids and fingerprints (``PRINTS``) are stored."""
     named = prints.where("doc_id is not null and n_shingles > 0")
     nodes = settle(named.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch"))),
