@@ -14,12 +14,12 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm.near_duplicates import find_duplicates, set_keys
+from motionlens.llm.near_duplicates import PRINTS, fingerprints, group_copies
 from motionlens.llm.shared import map_texts, settle, table
-from motionlens.llm.shingles import shingle_sets
 from motionlens.llm.tokens import counter
 
 CAPACITY = 2048
@@ -33,22 +33,23 @@ def measure(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
     ``n_tokens`` includes one token for the end of the text.  ``cluster`` is the text's
     group of near copies; it is null for a text without words."""
 
-    def sizes(texts: list[str]) -> list[tuple]:
+    def look(texts: list[str]) -> pa.Array:
         count = counter(ranks, pattern).count
-        return [(count(text) + 1, int(node)) for text, node in zip(texts, set_keys(*shingle_sets(texts)))]
-
-    measured = map_texts(sizes, "struct<n_tokens:bigint,node:bigint>")
-    rows = documents.select("doc_id", "source", measured("text").alias("m")).select("doc_id", "source", "m.*")
-    return rows.join(copy_groups(documents), "node", "left").drop("node")
-
-
-def copy_groups(documents: DataFrame) -> DataFrame:
-    """``node, cluster``: the group of near copies of each set of shingles.
-
-    A row without an id takes part under a number made from its text."""
-    named = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), "text")
-    return (find_duplicates(named).where("n_shingles > 0")
-            .groupBy("node").agg(F.min("component_id").alias("cluster")))
+        sizes = pa.array([count(text) + 1 for text in texts], pa.int64())
+        prints = fingerprints(texts)
+        return pa.StructArray.from_arrays(
+            [sizes, *(prints.field(k) for k in range(prints.type.num_fields))],
+            ["n_tokens", *(field.name for field in prints.type)])
+
+    # A row without an id takes part in the search under a number made from its text.
+    number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    looked = map_texts(look, f"struct<n_tokens:bigint,{PRINTS}>")
+    rows = settle(documents.select("doc_id", "source", number.alias("number"), looked("text").alias("f"))
+                  .select("doc_id", "source", "number", "f.*"), "measured")
+    prints = rows.select(F.col("number").alias("doc_id"), "node", "n_shingles", "bands", "sketch")
+    groups = (group_copies(documents.select(number.alias("doc_id"), "text"), prints).where("n_shingles > 0")
+              .groupBy("node").agg(F.min("component_id").alias("cluster")))
+    return rows.select("doc_id", "source", "n_tokens", "node").join(groups, "node", "left").drop("node")
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int]]:

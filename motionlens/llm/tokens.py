@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN = re.compile(rf"([{LETTERS}]+)([.,]?)")
 KEPT_WORDS = 500_000
-COUNTED_WORDS = 125_000
+COUNTED_WORDS = 400_000
 
 
 class WordEncoder(dict):
