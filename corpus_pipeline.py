@@ -21,15 +21,25 @@ from motionlens.llm import decontamination, language_id, near_duplicates, packin
 from motionlens.llm.shared import sample, settle, table
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """All columns but the text under other names, so that no operator replaces them."""
+    return docs.toDF(*(c if c == "text" else f"kept {c}" for c in docs.columns))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows set aside."""
+    return found.select(*("text" if c == "text" else F.col(f"`kept {c}`").alias(c) for c in docs.columns))
+
+
 def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null or hold no letter.  If no document names its language,
     none can be learned, and any text with letters stays."""
     teachers = docs.where("text is not null and lang is not null")
     languages = language_id.learn_languages(
         sample(teachers, language_id.TRAINING_TEXTS, "doc_id", "text"))
-    judged = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text"), languages)
+    judged = language_id.identify_language(_aside(docs), languages)
     told = F.col("lang_pred") != language_id.UNKNOWN
-    return judged.where(told if languages else F.col("has_letters")).select("row.*")
+    return _restored(judged.where(told if languages else F.col("has_letters")), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +49,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that share a window of words with a benchmark item."""
-    found = decontamination.find_contamination(
-        docs.select(F.struct("*").alias("row"), "text"), table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hit_words") == 0).select("row.*")
+    found = decontamination.find_contamination(_aside(docs), table(spark, sf_dir, "benchmark"))
+    return _restored(found.where(F.size("hit_words") == 0), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
