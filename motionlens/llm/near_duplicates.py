@@ -179,7 +179,7 @@ def group_copies(documents: DataFrame, prints: DataFrame) -> DataFrame:
         "nodes")
     groups = settle(_groups(nodes), "groups")
     links = _links(documents, groups)
-    found = connected_components(links).join(nodes.select("node", "doc_id"), "node")
+    found = settle(connected_components(links).join(nodes.select("node", "doc_id"), "node"), "linked")
     least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = found.join(least, "component").select("node", "component_id")
     answer = nodes.select("node", "doc_id").join(linked, "node", "left").select(
@@ -261,7 +261,7 @@ def _links(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
     large = dealt.where("slices > 1")
     joined = connected_components(inside).select("node", F.col("component").alias("part"))
-    parts = large.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    parts = settle(large.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node")), "large")
     main = (parts.groupBy("component", "part").count().groupBy("component")
             .agg(F.max_by("part", F.struct("count", "part")).alias("main")))
     outside = (parts.join(main, "component").where("part != main")
