@@ -15,11 +15,12 @@ from motionlens.functions.activity_values import ACTIVITY_COLUMNS
 from motionlens.operators.reports import activity_distribution
 from motionlens.plans import sql_fragments as sql
 from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, WINDOW_MEAN_SQL
+from motionlens.plans.reports import ACTIVITY_TIMELINE_SQL
 from motionlens.plans.uploads import FLATTEN_PAYLOAD_SQL, UPLOADS_TO_ACTIVITY_SQL
 from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.sinks import UpsertLog
 from motionlens.sources.tables import TOPIC_RECORD_SCHEMA, UPLOAD_SCHEMA, read_table_stream
-from motionlens.streaming import jobs
+from motionlens.streaming import device_clocks, jobs, timeline
 
 
 def _run(query) -> None:
@@ -138,6 +139,26 @@ def uploads_to_activity_stream(spark: SparkSession, folder: str,
     return jobs.read_activity_sink(spark, f"{run}/activity").select(*ACTIVITY_COLUMNS)
 
 
+def detect_with_device_clocks(spark: SparkSession, folder: str,
+                              settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Closed windows of the raw topic, lateness judged by each device's own clock."""
+    use_utc(spark)
+    run = new_run_dir(spark, "device_clocks")
+    src = read_table_stream(spark, folder, "sensor_records", TOPIC_RECORD_SCHEMA)
+    _run(device_clocks.start_device_clock_detection(src, f"{run}/detected", f"{run}/checkpoint", settings))
+    return device_clocks.device_clock_activity(spark, f"{run}/detected")
+
+
+def live_activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of equal activity per session, kept current from the activity topic."""
+    use_utc(spark)
+    run = new_run_dir(spark, "timeline")
+    src = read_table_stream(spark, folder, "activity_records", TOPIC_RECORD_SCHEMA)
+    _run(timeline.start_timeline(src, f"{run}/timeline", f"{run}/checkpoint",
+                                 state_partitions=_state_partitions(spark)))
+    return timeline.live_timeline(spark, f"{run}/timeline")
+
+
 # The results of the jobs above stated in SQL (DuckDB), for tests: what each sink holds once every
 # record has been read.
 
@@ -177,3 +198,26 @@ WHERE epoch_us(event_timestamp) <= (
   SELECT max("timestamp" // 1000) FROM ({FLATTEN_PAYLOAD_SQL})
   WHERE sensorType = 'accelerometer' AND "timestamp" IS NOT NULL) - 10000000
 """
+
+# Each kept reading with the greatest event time that its device had sent before.
+_OWN_CLOCKS = f"""
+SELECT *, max(t_us) OVER (PARTITION BY deviceId ORDER BY arrival_time, "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock,
+       max(t_us) OVER (PARTITION BY deviceId) AS final_clock
+FROM ({sql.KEPT_READINGS})
+"""
+
+DEVICE_CLOCKS_SQL = f"""
+SELECT make_timestamp(end_us) AS event_timestamp, sessionId, deviceId, {sql.band('m')} AS activity,
+       {sql.confidence('m')} AS confidence, m AS avg_magnitude, readings
+FROM (SELECT end_us, sessionId, deviceId, avg(magnitude) AS m, count(*) AS readings
+      FROM (SELECT *, (t_us // 2000000 - unnest(range(5))) * 2000000 + 10000000 AS end_us FROM ({_OWN_CLOCKS}))
+      WHERE (clock IS NULL OR end_us > clock - 10000000) AND end_us <= final_clock - 10000000
+      GROUP BY ALL)
+"""
+
+LIVE_TIMELINE_SQL = f"""
+SELECT *, last_end = max(last_end) OVER (PARTITION BY sessionId, deviceId)
+          AND last_end >= max(last_end) OVER () - INTERVAL 10 SECOND AS open
+FROM ({ACTIVITY_TIMELINE_SQL})
+"""

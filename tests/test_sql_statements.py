@@ -52,6 +52,8 @@ PAIRS = [
     (streams.archive_activity, streams.ARCHIVE_ACTIVITY_SQL),
     (streams.current_activity_stream, reports.CURRENT_ACTIVITY_SQL),
     (streams.activity_distribution_stream, streams.ACTIVITY_DISTRIBUTION_STREAM_SQL),
+    (streams.detect_with_device_clocks, streams.DEVICE_CLOCKS_SQL),
+    (streams.live_activity_timeline, streams.LIVE_TIMELINE_SQL),
     (uploads.validate_envelopes, uploads.VALIDATE_ENVELOPES_SQL),
     (uploads.flatten_payload, uploads.FLATTEN_PAYLOAD_SQL),
     (uploads.ingest_receipts, uploads.INGEST_RECEIPTS_SQL),
