@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.functions.readings import record_digest
+from motionlens.operators.ordered import join_spread, kth_greatest
 from motionlens.operators.records import decode_records, fault
+from motionlens.operators.windows import SESSION_KEYS
 
 # Timestamps from 0 to below this are milliseconds: as nanoseconds they would lie in the
 # first 28 hours of 1970, as milliseconds they reach the year 5138.
@@ -15,6 +17,9 @@ MILLISECONDS_BELOW = 10 ** 14
 CLEAN_COLUMNS = ("partition", "offset", "arrival_time", "messageId", "sessionId", "deviceId", "sensorType",
                  "x", "y", "z", "accuracy", "event_time", "event_date")
 
+# Half of the earth's gravity, in m/s²: a mean vector this long is no movement.
+GRAVITY_LEFT_IN = 4.9
+
 
 def repaired_time() -> Column:
     """Event time from the column ``timestamp``, whichever of the two units a phone used."""
@@ -39,3 +44,35 @@ def clean_records(records: DataFrame) -> DataFrame:
     first = rows.groupBy("_digest").agg(
         F.min_by("_row", "_order").alias("_row"), F.count(F.lit(1)).alias("records"))
     return first.select("_row.*", F.to_date("_row.event_time").alias("event_date"), "records")
+
+
+def correct_clocks(readings: DataFrame) -> DataFrame:
+    """Clean readings with the times of fast clocks moved back, and ``shift_seconds``, by how much.
+
+    No reading arrives before it is taken.  If a tenth of a session's readings do, its clock
+    runs fast, and the lead which that tenth exceeds is taken off all of its times; so a
+    few broken times cannot move a session.  A slow clock cannot be told from late delivery."""
+    lead = F.unix_micros("event_time") - F.unix_micros("arrival_time")
+    leads = kth_greatest(readings.select(*SESSION_KEYS, lead.alias("_lead")), SESSION_KEYS, "_lead",
+                         F.expr("(n + 9) div 10"), width=1_000_000)
+    shift = F.greatest("_lead", F.lit(0))
+    moved = F.timestamp_micros(F.unix_micros("event_time") - shift)
+    return join_spread(readings, leads, SESSION_KEYS, ["partition", "offset"]).withColumns({
+        "event_time": moved, "shift_seconds": shift / F.lit(1e6)}).withColumn(
+        "event_date", F.to_date("event_time")).drop("_lead")
+
+
+def without_gravity(readings: DataFrame) -> DataFrame:
+    """Accelerometer readings with gravity taken off where a phone left it in, and
+    ``gravity_removed``.
+
+    Movement evens out over a session and gravity does not, so a long mean vector is
+    gravity.  Readings with an infinite axis are left out."""
+    infinite = [float("inf"), float("-inf")]
+    rows = readings.where((F.col("sensorType") == "accelerometer") & ~F.col("x").isin(infinite)
+                          & ~F.col("y").isin(infinite) & ~F.col("z").isin(infinite))
+    means = rows.groupBy(*SESSION_KEYS).agg(*(F.avg(a).alias(f"_{a}") for a in "xyz")).withColumn(
+        "gravity_removed", F.sqrt(sum(F.col(f"_{a}") * F.col(f"_{a}") for a in "xyz")) >= GRAVITY_LEFT_IN)
+    return join_spread(rows, means, SESSION_KEYS, ["partition", "offset"]).withColumns({
+        a: F.when(F.col("gravity_removed"), F.col(a) - F.col(f"_{a}")).otherwise(F.col(a)) for a in "xyz"
+    }).drop("_x", "_y", "_z")

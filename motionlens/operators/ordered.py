@@ -56,6 +56,40 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[f"_r_{k}" for k in keys]) if how not in ("left_semi", "left_anti") else out
 
 
+def join_spread(rows: DataFrame, small: DataFrame, keys: Sequence[str], spread: Sequence[str],
+                copies: int = 16) -> DataFrame:
+    """``join_null_safe`` of many rows with one row per key.
+
+    Each row of ``small`` is copied, and the rows of a key are dealt out over the copies by the
+    columns ``spread``, so that a key with most of the rows is joined by several tasks."""
+    dealt = rows.withColumn("_copy", F.pmod(F.hash(*spread), F.lit(copies)))
+    copied = small.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return join_null_safe(dealt, copied, [*keys, "_copy"]).drop("_copy")
+
+
+def kth_greatest(df: DataFrame, group: Sequence[str], value: str, rank: Column, width: int) -> DataFrame:
+    """Per group the ``rank``-th greatest of a BIGINT column, equal values counted singly.
+
+    ``rank`` is worked out from ``n``, the group's number of values.  Values are counted first
+    and then looked up in two steps, by ranges of ``width`` and within the one range that
+    holds the rank, so no task orders a whole group.  Returns ``group..., value``."""
+    group = list(group)
+    counted = df.groupBy(*group, value).agg(F.count(value).alias("_rows")).where("_rows > 0").withColumn(
+        "_range", F.floor(F.col(value) / F.lit(width)))
+
+    def holding(rows: DataFrame, column: str, wanted: Column) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc(column))
+        seen = rows.withColumn("n", F.sum("_rows").over(Window.partitionBy(*group))).withColumn(
+            "_upto", F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return seen.withColumn("_rank", wanted).where("_rank between _upto - _rows + 1 and _upto")
+
+    ranges = counted.groupBy(*group, "_range").agg(F.sum("_rows").alias("_rows"))
+    found = holding(ranges, "_range", rank).select(
+        *group, "_range", (F.col("_rank") - F.col("_upto") + F.col("_rows")).alias("_left"))
+    inside = join_null_safe(counted, found, [*group, "_range"])
+    return holding(inside, value, F.col("_left")).select(*group, value)
+
+
 def exact_median(df: DataFrame, group: Sequence[str], value: str,
                  accuracy: int = 100000) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
+from motionlens.functions.readings import magnitude
 from motionlens.operators.activity_table import WINDOW_KEY, activity_table
 from motionlens.operators.alignment import latest_beside
-from motionlens.operators.cleaning import CLEAN_COLUMNS, clean_records
+from motionlens.operators.cleaning import (
+    CLEAN_COLUMNS, clean_records, correct_clocks as with_corrected_clocks, without_gravity)
 from motionlens.operators.ingest import check_uploads
 from motionlens.operators.records import quarantine_reasons
 from motionlens.operators.upkeep import compare_activity, correct_activity, lost_readings
+from motionlens.operators.windows import SESSION_KEYS, label_windows, window_stats
 from motionlens.plans import sql_fragments as sql
-from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, backfill_activity
+from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, backfill_activity, write_activity_table
 from motionlens.plans.uploads import FLATTEN_PAYLOAD_SQL
 from motionlens.session import new_run_dir, use_utc
 from motionlens.sources.sinks import path_exists, write_partitioned, write_topic
@@ -41,6 +45,26 @@ def align_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return latest_beside(clean_readings(spark, folder))
 
 
+def correct_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean readings with the times of phones whose clocks run fast put right."""
+    return with_corrected_clocks(clean_readings(spark, folder)).drop("event_date")
+
+
+def rebuild_activity_history(spark: SparkSession, folder: str, path: str | None = None,
+                             settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Writes the activity history with client faults repaired, and returns it as stored.
+
+    Copies, wrong time units, fast clocks and gravity left in no longer count.  ``path`` is
+    an activity table by date, by default a new one; a rerun over the same input replaces it."""
+    readings = without_gravity(correct_clocks(spark, folder)).withColumn(
+        "magnitude", magnitude(F.col("x"), F.col("y"), F.col("z")))
+    keys = (*SESSION_KEYS, "gravity_removed")
+    history = label_windows(window_stats(readings, settings, keys), settings, (*keys, "readings"))
+    path = path or new_run_dir(spark, "activity-history")
+    write_activity_table(history, path)
+    return spark.read.parquet(path).select(*history.columns)
+
+
 def recover_lost_readings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publishes readings that uploads brought but the raw topic lacks, and returns them.
 
@@ -107,6 +131,36 @@ SELECT * FROM (
 WHERE sensorType = 'accelerometer'
 """
 
+CORRECT_CLOCKS_SQL = f"""
+WITH clean AS MATERIALIZED (
+  SELECT *, epoch_us(event_time) - epoch_us(arrival_time) AS lead_us FROM ({CLEAN_READINGS_SQL})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sessionId, deviceId ORDER BY lead_us DESC) AS nth,
+                  count(*) OVER (PARTITION BY sessionId, deviceId) AS n FROM clean),
+shifts AS (SELECT sessionId, deviceId, greatest(lead_us, 0) AS shift FROM ranked WHERE nth = (n + 9) // 10)
+SELECT c.* EXCLUDE (event_time, event_date, lead_us), make_timestamp(epoch_us(event_time) - shift) AS event_time,
+       shift / 1e6 AS shift_seconds
+FROM clean c JOIN shifts s ON c.sessionId IS NOT DISTINCT FROM s.sessionId AND c.deviceId IS NOT DISTINCT FROM s.deviceId
+"""
+
+REBUILT_HISTORY_SQL = f"""
+WITH rows AS MATERIALIZED (
+  SELECT * FROM ({CORRECT_CLOCKS_SQL})
+  WHERE sensorType = 'accelerometer' AND NOT isinf(x) AND NOT isinf(y) AND NOT isinf(z)),
+means AS (SELECT *, avg(x) OVER s AS mx, avg(y) OVER s AS my, avg(z) OVER s AS mz FROM rows
+          WINDOW s AS (PARTITION BY sessionId, deviceId)),
+freed AS (SELECT *, sqrt(mx * mx + my * my + mz * mz) >= 4.9 AS gravity_removed FROM means),
+lengths AS (
+  SELECT *, CASE WHEN gravity_removed THEN sqrt((x - mx) ** 2 + (y - my) ** 2 + (z - mz) ** 2)
+                 ELSE sqrt(x * x + y * y + z * z) END AS magnitude FROM freed),
+windows AS (
+  SELECT (epoch_us(event_time) // 2000000 - i) * 2000000 + 10000000 AS end_us, sessionId, deviceId, gravity_removed,
+         avg(magnitude) AS m, count(*) AS readings
+  FROM (SELECT *, unnest(range(5)) AS i FROM lengths) GROUP BY ALL)
+SELECT make_timestamp(end_us) AS event_timestamp, sessionId, deviceId, gravity_removed, readings, m AS avg_magnitude,
+       {sql.band('m')} AS activity, {sql.confidence('m')} AS confidence
+FROM windows
+"""
+
 _READING = "messageId, sessionId, deviceId, sensorType, x, y, z, accuracy, \"timestamp\""
 
 # Where the lost readings first stood; their keys and values are those of the ingest job.

@@ -54,26 +54,14 @@ def append_new_rows(batch: DataFrame, path: str, key: Sequence[str],
                     partition_by: Sequence[str], range_col: str | None = None) -> None:
     """Append the rows of ``batch`` whose key the table at ``path`` lacks.
 
-    Copies within the batch keep one row per key.  The anti-join reads only
-    the partitions the batch touches and, with ``range_col`` (a column that
-    grows with arrival, such as a topic offset), only rows inside the batch's
-    range of that column, which Parquet statistics turn into skipped row
-    groups; its cost follows the batch, not the table."""
+    Copies within the batch keep one row per key.  Of the table, only rows that can match
+    are read (see ``rows_in_reach``); the cost follows the batch, not the table."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(key)).persist()
     try:
         if path_exists(spark, path):
-            existing = spark.read.parquet(path)
-            if range_col is not None:
-                lo, hi = fresh.agg(F.min(range_col), F.max(range_col)).first()
-                if lo is None:
-                    existing = existing.where(F.col(range_col).isNull())
-                else:
-                    existing = existing.where(F.col(range_col).between(lo, hi)
-                                              | F.col(range_col).isNull())
-            touched = fresh.select(*partition_by).distinct()
-            existing_keys = _semi_null_safe(existing, touched, partition_by).select(*key)
-            new_rows = fresh.join(existing_keys, _null_safe(fresh, existing_keys, key), "left_anti")
+            existing = rows_in_reach(spark.read.parquet(path), fresh, partition_by, range_col).select(*key)
+            new_rows = fresh.join(existing, _null_safe(fresh, existing, key), "left_anti")
         else:
             new_rows = fresh
         (new_rows.hint("rebalance", *partition_by)
@@ -82,13 +70,26 @@ def append_new_rows(batch: DataFrame, path: str, key: Sequence[str],
         fresh.unpersist()
 
 
-def _semi_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(renamed, cond, "left_semi")
+def rows_in_reach(existing: DataFrame, fresh: DataFrame, partition_by: Sequence[str],
+                  range_col: str | None = None) -> DataFrame:
+    """The stored rows that may share a key with ``fresh``.
+
+    Only partitions that ``fresh`` also has rows for are opened.  With ``range_col`` (a column
+    that grows with arrival, such as a topic offset), Parquet statistics also skip row groups
+    outside its range.  The partition values are collected: they are fewer than
+    the table's folders, all of which a scan lists anyway."""
+    values = [F.collect_set(c).alias(c) for c in partition_by]
+    nulls = [F.coalesce(F.bool_or(F.col(c).isNull()), F.lit(False)).alias(f"_no_{c}") for c in partition_by]
+    ends = [F.min(range_col).alias("_lo"), F.max(range_col).alias("_hi")] if range_col else []
+    reach = fresh.agg(*values, *nulls, *ends).first()
+    for c in partition_by:
+        held = F.col(c).isin(reach[c]) if reach[c] else F.lit(False)
+        existing = existing.where(held | F.col(c).isNull() if reach[f"_no_{c}"] else held)
+    if range_col:
+        outside = F.col(range_col).isNull()
+        existing = existing.where(outside if reach["_lo"] is None
+                                  else F.col(range_col).between(reach["_lo"], reach["_hi"]) | outside)
+    return existing
 
 
 def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
-from motionlens.operators.ordered import join_null_safe
+from motionlens.operators.ordered import join_null_safe, join_spread
 from motionlens.operators.records import decode_records, kept_readings
 from motionlens.operators.windows import label_windows
 from motionlens.sources.sinks import UpsertLog
@@ -66,13 +66,10 @@ def _added_up(parts: DataFrame) -> DataFrame:
         *(F.sum(c).alias(c) for c in ("readings", "magnitudes", "total")))
 
 
-def _with_closed(windows: DataFrame, clocks: DataFrame, settings: DetectorSettings, salts: int = 16) -> DataFrame:
-    """Adds ``closed``: whether the device's clock has passed the window.  Each clock is copied
-    a few times, so the windows of one device are spread over several tasks."""
-    salted = windows.withColumn("_salt", F.pmod(F.hash("end", "sessionId"), F.lit(salts)))
-    copies = clocks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join_null_safe(salted, copies, ["deviceId", "_salt"]).withColumn(
-        "closed", F.col("end") <= F.col("clock") - F.lit(settings.watermark_seconds * _US)).drop("_salt", "clock")
+def _with_closed(windows: DataFrame, clocks: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """Adds ``closed``: whether the device's clock has passed the window."""
+    return join_spread(windows, clocks, ["deviceId"], ["end", "sessionId"]).withColumn(
+        "closed", F.col("end") <= F.col("clock") - F.lit(settings.watermark_seconds * _US)).drop("clock")
 
 
 def _edition(spark: SparkSession, table: str, name: str, schema: str, batch_id: int) -> DataFrame:

@@ -339,17 +339,17 @@ def start_upload_ingest(uploads: DataFrame, out_dir: str, checkpoint: str,
                 checked.select("upload_id", "landed_date"), "upload_id")
             if kafka_servers:
                 write_topic(raw, kafka_servers=kafka_servers, topic=topic)
-            append_new_rows(raw, f"{out}/raw", ["upload_id", "position"], ["landed_date"])
+            append_new_rows(raw, f"{out}/raw", ["upload_id", "position"], ["landed_date"], "upload_id")
             receipts = I.ingest_receipts(checked.drop("landed_date")).join(
                 checked.select("upload_id", "landed_date"), "upload_id")
-            append_new_rows(receipts, f"{out}/receipts", ["upload_id"], ["landed_date"])
+            append_new_rows(receipts, f"{out}/receipts", ["upload_id"], ["landed_date"], "upload_id")
             rejected = checked.where(F.col("status") == "rejected").select(
                 "upload_id", "landed_date", "reason", "body")
-            append_new_rows(rejected, f"{out}/quarantine/uploads", ["upload_id"], ["landed_date"])
+            append_new_rows(rejected, f"{out}/quarantine/uploads", ["upload_id"], ["landed_date"], "upload_id")
             lost = I.rejected_readings(checked.drop("landed_date")).join(
                 checked.select("upload_id", "landed_date"), "upload_id")
             append_new_rows(lost, f"{out}/quarantine/readings", ["upload_id", "position"],
-                            ["landed_date"])
+                            ["landed_date"], "upload_id")
         finally:
             checked.unpersist()
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from motionlens.operators.ordered import (
-    exact_median, neighbour_gaps, rank_in_groups, running_max_before)
+    exact_median, kth_greatest, neighbour_gaps, rank_in_groups, running_max_before)
 
 
 def _data(spark, n=3000, seed=7):
@@ -30,6 +30,17 @@ def test_exact_median(spark):
         assert abs(got[g][1] - statistics.median(vals)) < 1e-9
 
 
+def test_kth_greatest(spark):
+    df, rows = _data(spark)
+    groups = {}
+    for g, _, t, _ in rows:
+        groups.setdefault(g, []).append(t // 7)
+    small = df.withColumn("t", F.floor(F.col("t") / 7))
+    for width in (1, 100, 10 ** 6):
+        got = {r.g: r.t for r in kth_greatest(small, ["g"], "t", F.expr("(n + 9) div 10"), width).collect()}
+        assert got == {g: sorted(v, reverse=True)[(len(v) + 9) // 10 - 1] for g, v in groups.items()}
+
+
 def test_rank_in_groups(spark):
     df, rows = _data(spark)
     got = {r.id: r["rank"] for r in rank_in_groups(

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from motionlens.operators import ingest as I
 from motionlens.plans import detection, reports, uploads
-from motionlens.sources.sinks import UpsertLog, append_new_rows, write_topic
+from motionlens.sources.sinks import UpsertLog, append_new_rows, rows_in_reach, write_topic
 from motionlens.sources.tables import UPLOAD_SCHEMA, read_parquet_stream, read_table
 from motionlens.streaming import jobs
 
@@ -62,6 +62,19 @@ def test_append_new_rows_null_partitions(spark):
     assert spark.read.parquet(f"{root}/t").count() == 2
 
 
+def test_append_opens_only_partitions_of_the_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = spark.range(40).select("id", F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") / 10).cast("int")).alias("d"))
+    append_new_rows(days, f"{root}/t", ["id"], ["d"], "id")
+    near = rows_in_reach(spark.read.parquet(f"{root}/t"), days.where("id between 12 and 15"), ["d"], "id")
+    assert sorted(r.id for r in near.collect()) == [12, 13, 14, 15]
+    assert len(near.inputFiles()) > 0
+    scan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in scan and "GreaterThanOrEqual(id,12)" in scan
+    append_new_rows(days, f"{root}/t", ["id"], ["d"], "id")
+    assert spark.read.parquet(f"{root}/t").count() == 40
+
+
 def test_dashboard_tables(spark, odd):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reports.write_dashboard(spark, odd, f"{root}/dash")

@@ -54,6 +54,17 @@ def test_a_session_with_most_rows_is_matched_across_chunks(spark):
                 assert (beside and beside["x"]) == expected
 
 
+@BOTH
+def test_corrected_clocks_and_rebuilt_history(spark, data_dir, tmp_path, which):
+    folder = os.path.join(data_dir, which)
+    corrected = upkeep.correct_clocks(spark, folder)
+    compare(corrected, *duck(folder, upkeep.CORRECT_CLOCKS_SQL))
+    assert corrected.where("shift_seconds > 5000").count() > 0
+    expected = duck(folder, upkeep.REBUILT_HISTORY_SQL)
+    for _ in range(2):
+        compare(upkeep.rebuild_activity_history(spark, folder, f"{tmp_path}/history"), *expected)
+
+
 @BOTH
 def test_lost_readings_are_published_once(spark, data_dir, tmp_path, which):
     folder = os.path.join(data_dir, which)
