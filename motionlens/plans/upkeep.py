@@ -13,6 +13,7 @@ from motionlens.operators.cleaning import (
     CLEAN_COLUMNS, clean_records, correct_clocks as with_corrected_clocks, without_gravity)
 from motionlens.operators.ingest import check_uploads
 from motionlens.operators.records import quarantine_reasons
+from motionlens.operators.summaries import add_summaries, merged_quantiles, stored_summaries
 from motionlens.operators.upkeep import compare_activity, correct_activity, lost_readings
 from motionlens.operators.windows import SESSION_KEYS, label_windows, window_stats
 from motionlens.plans import sql_fragments as sql
@@ -65,6 +66,17 @@ def rebuild_activity_history(spark: SparkSession, folder: str, path: str | None
     return spark.read.parquet(path).select(*history.columns)
 
 
+def magnitude_summaries(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Median, 90th and 99th percentile of magnitude per device and day, and per device over
+    all days, from stored hourly summaries.
+
+    ``path`` holds the summaries, by default a new folder; a further run adds only the
+    readings that came since."""
+    path = path or new_run_dir(spark, "magnitude-summaries")
+    add_summaries(clean_readings(spark, folder), path)
+    return merged_quantiles(stored_summaries(spark, path))
+
+
 def recover_lost_readings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publishes readings that uploads brought but the raw topic lacks, and returns them.
 

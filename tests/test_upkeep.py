@@ -1,5 +1,6 @@
 """Clean readings, aligned sensors, lost readings and the corrected activity table."""
 
+import math
 import os
 import random
 from datetime import datetime, timedelta
@@ -65,6 +66,29 @@ def test_corrected_clocks_and_rebuilt_history(spark, data_dir, tmp_path, which):
         compare(upkeep.rebuild_activity_history(spark, folder, f"{tmp_path}/history"), *expected)
 
 
+@BOTH
+def test_merged_summaries_are_close_to_exact_quantiles(spark, data_dir, tmp_path, which):
+    folder = os.path.join(data_dir, which)
+    records = read_table(spark, folder, "sensor_records")
+    half = records.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    records.where(F.unix_micros("timestamp") <= half).write.parquet(f"{tmp_path}/sensor_records.parquet")
+    upkeep.magnitude_summaries(spark, str(tmp_path), f"{tmp_path}/sums")
+    for _ in range(2):
+        found = upkeep.magnitude_summaries(spark, folder, f"{tmp_path}/sums").collect()
+    exact = {}
+    for r in upkeep.clean_readings(spark, folder).where("sensorType = 'accelerometer'").collect():
+        length = math.sqrt(r.x ** 2 + r.y ** 2 + r.z ** 2)
+        if math.isfinite(length):
+            for day in (r.event_time.date(), None):
+                exact.setdefault((r.deviceId, day), []).append(length)
+    assert {(r.deviceId, r.event_date): r.readings for r in found} == {k: len(v) for k, v in exact.items()}
+    for r in found:
+        values = exact[r.deviceId, r.event_date]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert sum(x < v for x in values) <= (q + 0.01) * len(values) + 1e-9
+            assert sum(x <= v + 1e-12 for x in values) >= (q - 0.01) * len(values) - 1e-9
+
+
 @BOTH
 def test_lost_readings_are_published_once(spark, data_dir, tmp_path, which):
     folder = os.path.join(data_dir, which)
