@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.operators.ordered import join_null_safe, join_spread
 from motionlens.operators.records import decode_records, kept_readings
-from motionlens.operators.windows import label_windows
+from motionlens.operators.windows import SESSION_KEYS
 from motionlens.sources.sinks import UpsertLog
 from motionlens.streaming.jobs import AVAILABLE_NOW, start_with_state_partitions
-
-_US = 1_000_000
+from motionlens.streaming.open_windows import (
+    SUMS_SCHEMA, US, added_up, labelled, read_edition, window_ends, window_sums, write_edition)
 
 CLOCKS_SCHEMA = "deviceId string, clock long"
-OPEN_SCHEMA = "end long, sessionId string, deviceId string, readings long, magnitudes long, total double"
+OPEN_SCHEMA = f"{SUMS_SCHEMA}, sessionId string, deviceId string"
 EMITTED_SCHEMA = ("event_timestamp timestamp, sessionId string, deviceId string, activity string, "
                   "confidence double, avg_magnitude double, readings long")
 LATE_SCHEMA = ("partition int, offset long, sessionId string, deviceId string, event_time timestamp, "
@@ -35,7 +35,7 @@ def with_device_clock(kept: DataFrame, clocks: DataFrame, chunk_seconds: int = 6
 
     Readings are ordered within chunks of arrival time; between chunks only their maxima
     are carried, so a device that sends most readings is worked on by many tasks."""
-    arrived = F.floor(F.unix_micros("arrival_time") / F.lit(chunk_seconds * _US))
+    arrived = F.floor(F.unix_micros("arrival_time") / F.lit(chunk_seconds * US))
     rows = kept.withColumn("_t", F.unix_micros("event_time")).withColumn("_chunk", arrived)
     peaks = rows.groupBy("deviceId", "_chunk").agg(F.max("_t").alias("_peak")).unionByName(
         clocks.select("deviceId", F.lit(None).cast("long").alias("_chunk"), F.col("clock").alias("_peak")))
@@ -52,31 +52,16 @@ def with_device_clock(kept: DataFrame, clocks: DataFrame, chunk_seconds: int = 6
 def _sorted_windows(readings: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Adds the ends of a reading's windows, in microseconds: ``counted``, and ``missed`` ones
     that the device's clock had closed."""
-    slide, length = settings.slide_seconds * _US, settings.window_seconds * _US
-    newest = F.floor(F.col("_t") / F.lit(slide)) * F.lit(slide) + F.lit(length)
-    ends = F.transform(F.sequence(F.lit(0), F.lit(settings.windows_per_reading - 1)), lambda k: newest - k * slide)
-    closed = F.col("clock") - F.lit(settings.watermark_seconds * _US)
-    return readings.withColumn("_ends", ends).select(
+    closed = F.col("clock") - F.lit(settings.watermark_seconds * US)
+    return readings.withColumn("_ends", window_ends(F.col("_t"), settings)).select(
         "*", F.filter("_ends", lambda e: closed.isNull() | (e > closed)).alias("counted"),
         F.filter("_ends", lambda e: e <= closed).alias("missed")).drop("_ends")
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("end", "sessionId", "deviceId").agg(
-        *(F.sum(c).alias(c) for c in ("readings", "magnitudes", "total")))
-
-
 def _with_closed(windows: DataFrame, clocks: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Adds ``closed``: whether the device's clock has passed the window."""
     return join_spread(windows, clocks, ["deviceId"], ["end", "sessionId"]).withColumn(
-        "closed", F.col("end") <= F.col("clock") - F.lit(settings.watermark_seconds * _US)).drop("clock")
-
-
-def _edition(spark: SparkSession, table: str, name: str, schema: str, batch_id: int) -> DataFrame:
-    """What batch ``batch_id`` left in state table ``name``; nothing before the first batch."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/{name}/{batch_id % 2}")
+        "closed", F.col("end") <= F.col("clock") - F.lit(settings.watermark_seconds * US)).drop("clock")
 
 
 def start_device_clock_detection(records: DataFrame, table: str, checkpoint: str,
@@ -94,29 +79,21 @@ def start_device_clock_detection(records: DataFrame, table: str, checkpoint: str
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        old_clocks = _edition(spark, table, "clocks", CLOCKS_SCHEMA, batch_id - 1)
-        old_open = _edition(spark, table, "open", OPEN_SCHEMA, batch_id - 1)
+        old_clocks = read_edition(spark, f"{table}/clocks", CLOCKS_SCHEMA, batch_id - 1)
+        old_open = read_edition(spark, f"{table}/open", OPEN_SCHEMA, batch_id - 1)
         readings = _sorted_windows(with_device_clock(batch, old_clocks), settings).persist()
         try:
-            (old_clocks.unionByName(readings.select("deviceId", F.col("_t").alias("clock")))
-             .groupBy("deviceId").agg(F.max("clock").alias("clock"))
-             .write.mode("overwrite").parquet(f"{table}/clocks/{batch_id % 2}"))
+            write_edition(old_clocks.unionByName(readings.select("deviceId", F.col("_t").alias("clock")))
+                          .groupBy("deviceId").agg(F.max("clock").alias("clock")), f"{table}/clocks", batch_id)
             late.write(readings.where(F.size("missed") > 0).select(
                 "partition", "offset", "sessionId", "deviceId", "event_time",
                 F.transform("missed", F.timestamp_micros).alias("missed")), batch_id)
-            parts = readings.select(F.explode("counted").alias("end"), "sessionId", "deviceId", "magnitude").groupBy(
-                "end", "sessionId", "deviceId").agg(
-                F.count(F.lit(1)).alias("readings"), F.count("magnitude").alias("magnitudes"),
-                F.sum("magnitude").alias("total"))
-            clocks = _edition(spark, table, "clocks", CLOCKS_SCHEMA, batch_id)
-            windows = _with_closed(_added_up(old_open.unionByName(parts)), clocks, settings).persist()
+            parts = window_sums(readings, "counted", SESSION_KEYS)
+            clocks = read_edition(spark, f"{table}/clocks", CLOCKS_SCHEMA, batch_id)
+            windows = _with_closed(added_up(old_open.unionByName(parts), SESSION_KEYS), clocks, settings).persist()
             try:
-                windows.where("not closed").drop("closed").write.mode("overwrite").parquet(
-                    f"{table}/open/{batch_id % 2}")
-                done = windows.where("closed").select(
-                    F.timestamp_micros("end").alias("window_end"), "sessionId", "deviceId", "readings",
-                    F.try_divide("total", "magnitudes").alias("avg_magnitude"))
-                activity.write(label_windows(done, settings, ("sessionId", "deviceId", "readings")), batch_id)
+                write_edition(windows.where("not closed").drop("closed"), f"{table}/open", batch_id)
+                activity.write(labelled(windows.where("closed"), settings, SESSION_KEYS), batch_id)
             finally:
                 windows.unpersist()
         finally:

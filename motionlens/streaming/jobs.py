@@ -11,7 +11,7 @@ from motionlens.functions.activity_values import encode_activity
 from motionlens.operators.activity_table import WINDOW_KEY, activity_table, decode_activity_records
 from motionlens.operators.records import decode_records, kept_readings
 from motionlens.operators.replay import added_up, arrival_peaks, window_parts
-from motionlens.operators.windows import label_windows, window_stats
+from motionlens.operators.windows import SESSION_KEYS, label_windows, window_stats
 from motionlens.sources.sinks import UpsertLog, append_new_rows, write_topic
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -57,11 +57,12 @@ def watermarked_readings(records: DataFrame, settings: DetectorSettings) -> Data
     return kept.withWatermark("event_time", settings.delay)
 
 
-def activity_stream(records: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def activity_stream(records: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS,
+                    count_readings: bool = False) -> DataFrame:
     """Labelled windows of a raw record stream; in append mode each window is
     emitted once, when the watermark passes its end."""
     windows = window_stats(watermarked_readings(records, settings), settings)
-    return label_windows(windows, settings)
+    return label_windows(windows, settings, (*SESSION_KEYS, "readings") if count_readings else SESSION_KEYS)
 
 
 #: Tasks that share the output of one date in a micro-batch.
@@ -81,10 +82,13 @@ def _by_date(activity: DataFrame) -> DataFrame:
 def start_detection(records: DataFrame, sink: str, checkpoint: str,
                     settings: DetectorSettings = DEFAULT_SETTINGS,
                     trigger: dict | None = None,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None, count_readings: bool = False) -> StreamingQuery:
     """Detect activity into a Parquet table partitioned by UTC date of the
-    window end.  The file sink commits each micro-batch exactly once."""
-    out = _by_date(activity_stream(records, settings))
+    window end.  The file sink commits each micro-batch exactly once.
+
+    ``count_readings`` also keeps the number of readings of each window, which a detector
+    with another grouping needs to take over the open windows (``start_regrouped_detection``)."""
+    out = _by_date(activity_stream(records, settings, count_readings))
     writer = (out.writeStream.format("parquet").outputMode("append")
                  .option("path", sink).option("checkpointLocation", checkpoint)
                  .partitionBy("event_date")
