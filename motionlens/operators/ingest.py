@@ -170,6 +170,44 @@ def raw_records(elements: DataFrame) -> DataFrame:
     return elements.select("upload_id", "position", key.alias("key"), value.alias("value"))
 
 
+# The largest epoch milliseconds whose nanoseconds fit 64 bits.
+_LAST_MILLIS = (2 ** 63 - 1) // 10 ** 6
+
+
+def _documented_reading(e: Column) -> Column:
+    """Whether an element has a name, integer milliseconds and an array of three numbers or nulls."""
+    axes = F.try_variant_get(e, "$.values", "array<variant>")
+    number = lambda a: F.coalesce(F.schema_of_variant(a), F.lit("VOID")).rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$")
+    return F.coalesce(
+        J.get_string(e, "name").isNotNull() & J.get_long(e, "timestamp").between(-_LAST_MILLIS, _LAST_MILLIS)
+        & (F.size(axes) == 3) & F.forall(axes, number), F.lit(False))
+
+
+def documented_records(uploads: DataFrame) -> DataFrame:
+    """Keyed raw records of uploads that list ``sensorReadings`` instead of a ``payload``.
+
+    That layout has times in milliseconds and axes as an array, and no accuracy; the upload
+    checks reject it.  As there, readings from the first incomplete one on are left out."""
+    v, e = F.col("_v"), F.col("_e")
+    parsed = uploads.select("upload_id", "body", J.parse_once(J.parse_strict(F.col("body"))).alias("_v"))
+    whole = J.is_object(F.col("body"), v) & ~J.has_field(v, "payload")
+    for key in ENVELOPE_KEYS:
+        whole = whole & J.has_field(v, key)
+    listed = parsed.where(whole).select(
+        "upload_id", "_v", F.try_variant_get(v, "$.sensorReadings", "array<variant>").alias("_all"))
+    first_bad = F.array_position(F.transform("_all", _documented_reading), False)
+    taken = F.when(first_bad > 0, first_bad - 1).otherwise(F.size("_all")).cast("int")
+    rows = listed.where(F.col("_all").isNotNull()).select(
+        "upload_id", "_v", F.posexplode(F.slice("_all", F.lit(1), taken)).alias("position", "_e"))
+    nanos = J.get_long(e, "timestamp") * 1_000_000
+    value = F.to_json(F.struct(
+        *(J.field(v, key).alias(key) for key in ENVELOPE_KEYS), J.field(e, "name").alias("sensorType"),
+        *(F.variant_get(e, f"$.values[{i}]", "variant").alias(axis) for i, axis in enumerate("xyz")),
+        F.lit(None).cast("int").alias("accuracy"), nanos.alias("timestamp")), {"ignoreNullFields": "false"})
+    return rows.select("upload_id", F.col("position").cast("int").alias("position"),
+                       reading_key(nanos.cast("string"), J.get_string(e, "name")).alias("key"), value.alias("value"))
+
+
 def rejected_readings(checked: DataFrame) -> DataFrame:
     """Elements an upload lost: the first failing one with its failed check,
     and every later one as ``skipped``."""

@@ -59,10 +59,22 @@ def correct_activity(compared: DataFrame, log: UpsertLog) -> None:
 
     They form a slice of their own, numbered below all others, and win over the topic's
     records.  Windows that only the log has stay as they are."""
-    slices = compared.sparkSession.read.parquet(log.path).agg(F.min(log.SLICE)).first()[0]
-    number = max(0, -(slices or 0)) + 1
+    number = -log.next_correction(compared.sparkSession)
     wrong = compared.where(F.col("status").isin("missing", "different"))
     log.write(wrong.select(
         *WINDOW_KEY, F.col("recomputed_activity").alias("activity"),
         F.col("recomputed_confidence").alias("confidence"), F.col("recomputed_magnitude").alias("avg_magnitude"),
         F.lit(CORRECTIONS).alias("partition"), F.lit(number).cast("long").alias("offset")), -number)
+
+
+def replace_old_layout(upgraded: DataFrame, log: UpsertLog) -> None:
+    """Puts upgraded windows in the place of the rows that an activity log holds for the same records.
+
+    A later record of the window still wins, and rows that are right already add nothing."""
+    spark = upgraded.sparkSession
+    rows = upgraded.where("upgraded").drop("upgraded")
+    stored = log.read(spark).select(*rows.columns)
+    place = ["partition", "offset"]
+    same_record = rows.join(stored.select(*place), place, "left_semi")
+    wrong = same_record.exceptAll(stored)
+    log.write(wrong, log.next_correction(spark))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from motionlens.config import DEFAULT_SETTINGS, DetectorSettings
 from motionlens.functions.readings import magnitude
-from motionlens.operators.activity_table import WINDOW_KEY, activity_table
+from motionlens.operators.activity_table import WINDOW_KEY, activity_table, upgraded_activity_table
 from motionlens.operators.alignment import latest_beside
 from motionlens.operators.cleaning import (
     CLEAN_COLUMNS, clean_records, correct_clocks as with_corrected_clocks, without_gravity)
 from motionlens.operators.ingest import check_uploads
 from motionlens.operators.records import quarantine_reasons
 from motionlens.operators.summaries import add_summaries, merged_quantiles, stored_summaries
-from motionlens.operators.upkeep import compare_activity, correct_activity, lost_readings
+from motionlens.operators.upkeep import compare_activity, correct_activity, lost_readings, replace_old_layout
 from motionlens.operators.windows import SESSION_KEYS, label_windows, window_stats
 from motionlens.plans import sql_fragments as sql
 from motionlens.plans.detection import BACKFILL_ACTIVITY_SQL, backfill_activity, write_activity_table
@@ -91,6 +91,21 @@ def recover_lost_readings(spark: SparkSession, folder: str, path: str | None = N
         "upload_id", "position", *(F.col(c).cast("string").alias(c) for c in ("key", "value")))
 
 
+def upgrade_activity_layout(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Brings rows of the older activity layout into the present one, in the stored table too.
+
+    ``path`` is the table that the activity topic is merged into; a missing one (by default
+    a new folder) is first filled from the stored topic.  Returned are all windows."""
+    use_utc(spark)
+    records = read_table(spark, folder, "activity_records")
+    log = activity_log(path or new_run_dir(spark, "activity"))
+    if not path_exists(spark, log.path):
+        log.write(activity_table(records), 0)
+    upgraded = upgraded_activity_table(records)
+    replace_old_layout(upgraded, log)
+    return upgraded.drop("partition", "offset")
+
+
 def reconcile_activity(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Compares the activity table with a recomputation from the raw topic and corrects it.
 
@@ -195,3 +210,15 @@ FROM ({sql.ACTIVITY_TABLE}) a FULL JOIN ({BACKFILL_ACTIVITY_SQL}) r
   ON a.event_timestamp = r.event_timestamp AND coalesce('+' || a.sessionId, '') = coalesce('+' || r.sessionId, '')
  AND coalesce('+' || a.deviceId, '') = coalesce('+' || r.deviceId, '')
 """
+
+UPGRADED_ACTIVITY_SQL = f"""
+WITH marked AS (
+  SELECT "partition", "offset", json_type(j) = 'OBJECT' AND json_type(j, '$.messageId') IS NOT NULL
+         AND json_type(j, '$.confidence') IS NULL AS old, {sql.typed('j', 'magnitude', 'double')} AS m
+  FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM activity_records))
+SELECT event_timestamp, sessionId, deviceId, coalesce(old, false) AS upgraded,
+       CASE WHEN old THEN {sql.band('m')} ELSE activity END AS activity,
+       CASE WHEN old THEN {sql.confidence('m')} ELSE confidence END AS confidence,
+       CASE WHEN old THEN m ELSE avg_magnitude END AS avg_magnitude
+FROM ({sql.ACTIVITY_TABLE}) JOIN marked USING ("partition", "offset")
+"""

@@ -11,6 +11,7 @@ from motionlens.operators import ingest as I
 from motionlens.operators.windows import detect_activity
 from motionlens.plans import sql_fragments as sql
 from motionlens.session import new_run_dir, use_utc
+from motionlens.sources.sinks import write_topic
 from motionlens.sources.tables import read_table
 
 
@@ -50,6 +51,16 @@ def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return I.raw_records(I.published_elements(_checked(spark, folder)))
 
 
+def rescue_documented_uploads(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publishes the readings of uploads in the documented layout, which the upload checks
+    reject, and returns their records.  ``path`` is the topic's folder, by default a new one."""
+    use_utc(spark)
+    path = path or new_run_dir(spark, "rescued-uploads")
+    write_topic(I.documented_records(read_table(spark, folder, "uploads")), path, also=["upload_id", "position"])
+    return spark.read.parquet(path).select(
+        "upload_id", "position", *(F.col(c).cast("string").alias(c) for c in ("key", "value")))
+
+
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Payload elements lost behind an incomplete reading, with the reason."""
     return I.rejected_readings(_checked(spark, folder))

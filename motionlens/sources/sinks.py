@@ -106,7 +106,8 @@ class UpsertLog:
     ``write(batch, batch_id)`` stores the batch's rows in slice ``batch_id``
     (replacing that slice if the batch runs again); ``read()`` returns one row
     for every key: that of the highest slice or, with ``order``, the one greatest
-    in those columns, whichever batch brought it."""
+    in those columns, whichever batch brought it.  Corrections are slices below all others
+    (``next_correction``) and win ties."""
 
     SLICE = "_slice"
 
@@ -134,11 +135,16 @@ class UpsertLog:
         finally:
             batch.unpersist()
 
+    def next_correction(self, spark: SparkSession) -> int:
+        """The number of the next slice of corrections, below all others."""
+        lowest = spark.read.parquet(self.path).agg(F.min(self.SLICE)).first()[0]
+        return min(0, lowest or 0) - 1
+
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c != self.SLICE]
         latest = (log.groupBy(*self.key)
-                     .agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_row")))
+                     .agg(F.max_by(F.struct(*cols), F.struct(*self.order, -F.col(self.SLICE))).alias("_row")))
         return latest.select("_row.*")
 
     def slices(self, spark: SparkSession, schema: str, end: int | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import json
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -173,3 +174,52 @@ def test_published_records_equal_the_batch_form(spark, odd):
     published = streams.publish_uploads(spark, odd).select(*columns).collect()
     assert sorted(published) == sorted(U.ingest_uploads(spark, odd).select(*columns).collect())
     assert published
+
+
+def _documented_by_hand(body):
+    """Records of one upload in the documented layout, by the json module."""
+    def refuse(token):
+        raise ValueError(token)
+
+    try:
+        sent = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return []
+    if (not isinstance(sent, dict) or "payload" in sent or not {"messageId", "sessionId", "deviceId"} <= sent.keys()
+            or not isinstance(sent.get("sensorReadings"), list)):
+        return []
+    out = []
+    for reading in sent["sensorReadings"]:
+        if not isinstance(reading, dict) or not isinstance(reading.get("name"), str):
+            break
+        millis, axes = reading.get("timestamp"), reading.get("values")
+        if type(millis) is not int or not -2 ** 63 <= millis * 10 ** 6 < 2 ** 63:
+            break
+        if not isinstance(axes, list) or len(axes) != 3 or any(type(a) not in (int, float, type(None)) for a in axes):
+            break
+        key = hashlib.sha1(f"{millis * 10 ** 6}-{reading['name']}".encode()).hexdigest()
+        out.append((len(out), key, {
+            **{k: sent[k] for k in ("messageId", "sessionId", "deviceId")}, "sensorType": reading["name"],
+            "x": axes[0], "y": axes[1], "z": axes[2], "accuracy": None, "timestamp": millis * 10 ** 6}))
+    return out
+
+
+def test_documented_layout_is_rescued(spark, data_dir, tmp_path):
+    good = '{"name": "accelerometer", "timestamp": 1700000000000, "values": [1, null, 2.5]}'
+    ids = '"messageId": null, "sessionId": "s\\u00e9", "deviceId": {"a": [1]}'
+    # Made-up bodies: whole, cut short by a bad reading, and ones that do not count.
+    bodies = [f'{{{ids}, "sensorReadings": [{good}, {good}]}}', f'{{{ids}, "sensorReadings": []}}',
+              *(f'{{{ids}, "sensorReadings": [{good}, {bad}, {good}]}}' for bad in (
+                  "1", "null", "{}", good.replace("1700000000000", "1.5"), good.replace("1700000000000", "9223372036855"),
+                  good.replace("null, ", ""), good.replace("null", '"1"'), good.replace('"accelerometer"', "null"))),
+              f'{{{ids}, "payload": null, "sensorReadings": [{good}]}}', f'{{{ids}, "sensorReadings": [{good}]}} x',
+              f'{{{ids}, "sensorReadings": {good}}}', f'{{"messageId": 1, "sensorReadings": [{good}]}}', "[]", ""]
+    made = spark.createDataFrame([(-k, b) for k, b in enumerate(bodies, 1)], "upload_id long, body string")
+    stored = spark.read.parquet(os.path.join(data_dir, "sf0.01", "uploads.parquet"))
+    uploads_table = stored.unionByName(made, allowMissingColumns=True)
+    uploads_table.write.parquet(f"{tmp_path}/uploads.parquet")
+    found = {(r.upload_id, r.position): (r.key, json.loads(r.value))
+             for r in U.rescue_documented_uploads(spark, str(tmp_path)).collect()}
+    expected = {(u.upload_id, at): (key, value) for u in uploads_table.collect()
+                for at, key, value in _documented_by_hand(u.body)}
+    assert found == expected and len([k for k in found if k[0] < 0]) == 10

@@ -119,6 +119,23 @@ def test_reconciled_activity_has_nothing_left_to_correct(spark, data_dir, tmp_pa
     assert activity_log(table).read(spark).count() == len(states)
 
 
+def test_old_layout_is_replaced_once(spark, odd, tmp_path):
+    records, table = read_table(spark, odd, "activity_records"), f"{tmp_path}/activity"
+    # Some stored values turned into the older layout, made up for the test.
+    text = F.col("value").cast("string")
+    older = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        text, r',"confidence":[0-9.]+', ""), "avg_magnitude", "magnitude"), r"^\{", '{"messageId":7,')
+    records.withColumn("value", F.when(F.col("offset") % 5 == 0, older).otherwise(text).cast("binary")).toPandas().to_parquet(
+        f"{tmp_path}/activity_records.parquet", coerce_timestamps="us")
+    for name in ("sensor_records", "uploads", "activity_labels", "events"):
+        os.symlink(f"{odd}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    names, rows = duck(str(tmp_path), upkeep.UPGRADED_ACTIVITY_SQL)
+    for _ in range(2):
+        compare(upkeep.upgrade_activity_layout(spark, str(tmp_path), table), names, rows)
+        compare(activity_log(table).read(spark).drop("partition", "offset"), names, rows)
+    assert spark.read.parquet(table).where("_slice < 0").count() == sum(r[names.index("upgraded")] for r in rows) > 0
+
+
 def test_classifier_is_as_good_as_the_bands_on_unseen_sessions(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.1")
     judged = learning.train_activity_classifier(spark, folder, str(tmp_path)).toPandas()
