@@ -42,16 +42,14 @@ def resent_records(decoded_with_bytes: DataFrame) -> DataFrame:
     """Per device: records, and records repeating an earlier record's key and
     value exactly (at-least-once re-sends).
 
-    The earliest copy of each (key, value) is found with a hash aggregate on a
-    SHA-256 digest of key and value, so a record sent very many times is
-    combined map-side instead of sorted in one task."""
-    d = decoded_with_bytes
-    order = F.struct("arrival_time", "partition", "offset")
-    firsts = d.groupBy("_digest").agg(F.min(order).alias("_first"))
-    tagged = d.join(firsts, "_digest").withColumn("_resent", order != F.col("_first"))
-    return tagged.groupBy("deviceId").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("_resent").cast("long")).alias("resent"),
+    Records with the same key and value have the same device, and all of them
+    but the first are re-sends.  So they are only counted, per SHA-256 digest
+    of key and value and then per device: no record is looked up again, and one
+    sent very many times is combined before the shuffle."""
+    copies = decoded_with_bytes.groupBy("_digest", "deviceId").agg(F.count(F.lit(1)).alias("_sent"))
+    return copies.groupBy("deviceId").agg(
+        F.sum("_sent").alias("records"),
+        F.sum(F.col("_sent") - 1).alias("resent"),
     ).withColumn("resent_share", F.col("resent") / F.col("records"))
 
 

@@ -71,6 +71,11 @@ def test_resent_records(spark, odd, decoded):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
+def test_resent_records_are_counted_without_a_join(spark, odd):
+    plan = P.resent_records(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
+
+
 def test_sensor_rates(spark, odd, decoded):
     got = {(r.sessionId, r.deviceId, r.sensorType): r for r in P.sensor_rates(spark, odd).collect()}
     groups = defaultdict(set)
