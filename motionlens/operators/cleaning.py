@@ -28,15 +28,24 @@ def repaired_time() -> Column:
                               .otherwise(F.expr("`timestamp` div 1000")))
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def judged_records(records: DataFrame) -> DataFrame:
+    """Every record decoded, with ``_digest``, equal for copies, and ``reason``, its fault if it has one.
+
+    Only faulty records keep their text.  Decoding is most of the work of cleaning, and a
+    filter would repeat it for the fields it reads; so store these rows before splitting them."""
+    decoded = decode_records(records.withColumn("_digest", record_digest()), keep_text=True, carry=["_digest"])
+    return decoded.withColumn("reason", fault()).withColumns({
+        "_digest": F.unhex("_digest"), "value_text": F.when(F.col("reason").isNotNull(), F.col("value_text"))})
+
+
+def clean_records(judged: DataFrame) -> DataFrame:
     """One row per usable reading: ``CLEAN_COLUMNS`` and ``records``, how often it was sent.
 
-    Records whose key and value are equal are copies of one reading; the first to arrive
-    stands for them.  Records with a fault are left out (``quarantine_reasons`` lists
-    them), so ``records`` and the quarantine add up to all records.  A reading sent very
-    often is combined before the shuffle."""
-    decoded = decode_records(records.withColumn("_digest", record_digest()), carry=["_digest"]).where(
-        fault().isNull())
+    Input are ``judged_records``.  Records whose key and value are equal are copies of one
+    reading; the first to arrive stands for them.  Records with a fault are left out
+    (``set_aside`` lists them), so ``records`` and the quarantine add up to all records.
+    A reading sent very often is combined before the shuffle."""
+    decoded = judged.where("reason is null")
     kept = ("partition", "offset", "arrival_time", "messageId", "sessionId", "deviceId",
             F.lower("sensorType").alias("sensorType"), "x", "y", "z", "accuracy", repaired_time().alias("event_time"))
     rows = decoded.select("_digest", F.struct("arrival_time", "partition", "offset").alias("_order"),

@@ -85,9 +85,13 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     """Records detection would lose or mislabel for reasons other than their
     sensor type, with the first reason that applies."""
     d = decode_records(records, keep_text=True)
-    return (d.select("partition", "offset", "arrival_time", fault().alias("reason"),
-                     F.col("value_text").alias("value"))
-             .where(F.col("reason").isNotNull()))
+    return set_aside(d.withColumn("reason", fault()))
+
+
+def set_aside(judged: DataFrame) -> DataFrame:
+    """The faulty ones of decoded records with their text and ``reason`` (see ``fault``)."""
+    return (judged.select("partition", "offset", "arrival_time", "reason", F.col("value_text").alias("value"))
+                  .where(F.col("reason").isNotNull()))
 
 
 def publish_readings(records: DataFrame) -> DataFrame:

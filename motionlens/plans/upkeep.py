@@ -10,9 +10,9 @@ from motionlens.functions.readings import magnitude
 from motionlens.operators.activity_table import WINDOW_KEY, activity_table, upgraded_activity_table
 from motionlens.operators.alignment import latest_beside
 from motionlens.operators.cleaning import (
-    CLEAN_COLUMNS, clean_records, correct_clocks as with_corrected_clocks, without_gravity)
+    CLEAN_COLUMNS, clean_records, correct_clocks as with_corrected_clocks, judged_records, without_gravity)
 from motionlens.operators.ingest import check_uploads
-from motionlens.operators.records import quarantine_reasons
+from motionlens.operators.records import set_aside
 from motionlens.operators.summaries import add_summaries, merged_quantiles, stored_summaries
 from motionlens.operators.upkeep import compare_activity, correct_activity, lost_readings, replace_old_layout
 from motionlens.operators.windows import SESSION_KEYS, label_windows, window_stats
@@ -33,10 +33,12 @@ def clean_readings(spark: SparkSession, folder: str, path: str | None = None) ->
     how often each was sent, and ``quarantine``, the unusable records with their reason.
     A rerun over the same input replaces both."""
     use_utc(spark)
-    records = read_table(spark, folder, "sensor_records")
+    decoded = new_run_dir(spark, "decoded-records")
+    judged_records(read_table(spark, folder, "sensor_records")).write.parquet(decoded)
+    judged = spark.read.parquet(decoded)
     path = path or new_run_dir(spark, "clean-readings")
-    write_partitioned(clean_records(records), f"{path}/readings", ["event_date"])
-    quarantine_reasons(records).write.mode("overwrite").parquet(f"{path}/quarantine")
+    write_partitioned(clean_records(judged), f"{path}/readings", ["event_date"])
+    set_aside(judged).write.mode("overwrite").parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/readings").select(*CLEAN_COLUMNS)
 
 

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlens.operators.alignment import latest_beside
+from motionlens.operators.cleaning import clean_records, judged_records
+from motionlens.operators.records import set_aside
 from motionlens.plans import learning, upkeep, uploads
 from motionlens.sources.tables import read_table
 from motionlens.streaming.jobs import activity_log
@@ -27,6 +29,16 @@ def test_clean_readings_and_their_rerun(spark, data_dir, tmp_path, which):
         spark, folder, "sensor_records").count()
 
 
+def test_records_are_decoded_once_for_readings_and_quarantine(spark, odd, tmp_path):
+    judged = judged_records(read_table(spark, odd, "sensor_records"))
+    plan = lambda table: table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(judged).count("parseJson") == 1 and "Filter" not in plan(judged)
+    judged.write.parquet(f"{tmp_path}/judged")
+    stored = spark.read.parquet(f"{tmp_path}/judged")
+    assert "parseJson" not in plan(clean_records(stored)) + plan(set_aside(stored))
+    assert stored.where("reason is null and value_text is not null").isEmpty()
+
+
 @BOTH
 def test_aligned_sensors(spark, data_dir, which):
     folder = os.path.join(data_dir, which)
