@@ -9,6 +9,7 @@ from motionlens.functions.readings import record_digest
 from motionlens.operators.ordered import join_spread, kth_greatest
 from motionlens.operators.records import decode_records, fault
 from motionlens.operators.windows import SESSION_KEYS
+from motionlens.sources.sinks import stored
 
 # Timestamps from 0 to below this are milliseconds: as nanoseconds they would lie in the
 # first 28 hours of 1970, as milliseconds they reach the year 5138.
@@ -62,8 +63,8 @@ def correct_clocks(readings: DataFrame) -> DataFrame:
     runs fast, and the lead which that tenth exceeds is taken off all of its times; so a
     few broken times cannot move a session.  A slow clock cannot be told from late delivery."""
     lead = F.unix_micros("event_time") - F.unix_micros("arrival_time")
-    leads = kth_greatest(readings.select(*SESSION_KEYS, lead.alias("_lead")), SESSION_KEYS, "_lead",
-                         F.expr("(n + 9) div 10"), width=1_000_000)
+    leads = stored(kth_greatest(readings.select(*SESSION_KEYS, lead.alias("_lead")), SESSION_KEYS, "_lead",
+                                F.expr("(n + 9) div 10"), width=1_000_000), "clock-leads")
     shift = F.greatest("_lead", F.lit(0))
     moved = F.timestamp_micros(F.unix_micros("event_time") - shift)
     return join_spread(readings, leads, SESSION_KEYS, ["partition", "offset"]).withColumns({
@@ -80,8 +81,9 @@ def without_gravity(readings: DataFrame) -> DataFrame:
     infinite = [float("inf"), float("-inf")]
     rows = readings.where((F.col("sensorType") == "accelerometer") & ~F.col("x").isin(infinite)
                           & ~F.col("y").isin(infinite) & ~F.col("z").isin(infinite))
-    means = rows.groupBy(*SESSION_KEYS).agg(*(F.avg(a).alias(f"_{a}") for a in "xyz")).withColumn(
-        "gravity_removed", F.sqrt(sum(F.col(f"_{a}") * F.col(f"_{a}") for a in "xyz")) >= GRAVITY_LEFT_IN)
+    means = stored(rows.groupBy(*SESSION_KEYS).agg(*(F.avg(a).alias(f"_{a}") for a in "xyz")).withColumn(
+        "gravity_removed", F.sqrt(sum(F.col(f"_{a}") * F.col(f"_{a}") for a in "xyz")) >= GRAVITY_LEFT_IN),
+        "mean-vectors")
     return join_spread(rows, means, SESSION_KEYS, ["partition", "offset"]).withColumns({
         a: F.when(F.col("gravity_removed"), F.col(a) - F.col(f"_{a}")).otherwise(F.col(a)) for a in "xyz"
     }).drop("_x", "_y", "_z")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlens.sources.sinks import stored
+
 
 def neighbour_gaps(df: DataFrame, group: Sequence[str], value: str,
                    chunk_width: int) -> DataFrame:
@@ -70,12 +72,12 @@ def join_spread(rows: DataFrame, small: DataFrame, keys: Sequence[str], spread:
 def kth_greatest(df: DataFrame, group: Sequence[str], value: str, rank: Column, width: int) -> DataFrame:
     """Per group the ``rank``-th greatest of a BIGINT column, equal values counted singly.
 
-    ``rank`` is worked out from ``n``, the group's number of values.  Values are counted first
-    and then looked up in two steps, by ranges of ``width`` and within the one range that
-    holds the rank, so no task orders a whole group.  Returns ``group..., value``."""
+    ``rank`` is worked out from ``n``, the group's number of values.  Values are counted by
+    ranges of ``width`` first, and one by one only within the range that holds the rank, so
+    no task orders a whole group and few values are moved.  Returns ``group..., value``."""
     group = list(group)
-    counted = df.groupBy(*group, value).agg(F.count(value).alias("_rows")).where("_rows > 0").withColumn(
-        "_range", F.floor(F.col(value) / F.lit(width)))
+    ranged = df.where(F.col(value).isNotNull()).select(
+        *group, value, F.floor(F.col(value) / F.lit(width)).alias("_range"))
 
     def holding(rows: DataFrame, column: str, wanted: Column) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.desc(column))
@@ -83,10 +85,11 @@ def kth_greatest(df: DataFrame, group: Sequence[str], value: str, rank: Column,
             "_upto", F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         return seen.withColumn("_rank", wanted).where("_rank between _upto - _rows + 1 and _upto")
 
-    ranges = counted.groupBy(*group, "_range").agg(F.sum("_rows").alias("_rows"))
-    found = holding(ranges, "_range", rank).select(
-        *group, "_range", (F.col("_rank") - F.col("_upto") + F.col("_rows")).alias("_left"))
-    inside = join_null_safe(counted, found, [*group, "_range"])
+    ranges = ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    found = stored(holding(ranges, "_range", rank).select(
+        *group, "_range", (F.col("_rank") - F.col("_upto") + F.col("_rows")).alias("_left")), "ranges")
+    inside = join_null_safe(ranged, found, [*group, "_range"]).groupBy(*group, value, "_left").agg(
+        F.count(F.lit(1)).alias("_rows"))
     return holding(inside, value, F.col("_left")).select(*group, value)
 
 

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlens.session import new_run_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system it lives on.
@@ -37,6 +39,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows of a small result, written to a new folder of the cluster and read from there.
+
+    Spark then knows their size before it plans a join with a large table, and need not
+    move that table's rows about."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
@@ -164,7 +176,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 __all__ = ["write_partitioned", "append_new_rows", "UpsertLog", "latest_per_key",
-           "path_exists", "write_topic"]
+           "path_exists", "stored", "write_topic"]
 
 
 def write_topic(records: DataFrame, path: str | None = None, kafka_servers: str | None = None,

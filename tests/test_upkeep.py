@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlens.operators.alignment import latest_beside
-from motionlens.operators.cleaning import clean_records, judged_records
+from motionlens.operators.cleaning import clean_records, correct_clocks, judged_records, without_gravity
 from motionlens.operators.records import set_aside
 from motionlens.plans import learning, upkeep, uploads
 from motionlens.sources.tables import read_table
@@ -78,6 +78,18 @@ def test_corrected_clocks_and_rebuilt_history(spark, data_dir, tmp_path, which):
         compare(upkeep.rebuild_activity_history(spark, folder, f"{tmp_path}/history"), *expected)
 
 
+def test_readings_stay_where_they_are_while_clocks_are_corrected(spark, odd):
+    readings = upkeep.clean_readings(spark, odd)
+    plan = correct_clocks(readings)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_readings_stay_where_they_are_while_gravity_is_taken_off(spark, odd):
+    readings = upkeep.clean_readings(spark, odd)
+    plan = without_gravity(readings)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Aggregate" not in plan
+
+
 @BOTH
 def test_merged_summaries_are_close_to_exact_quantiles(spark, data_dir, tmp_path, which):
     folder = os.path.join(data_dir, which)
