@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motionlens.functions import json_values as J
 from motionlens.functions.readings import (
     READING_COLUMNS, encode_reading, event_time, key_from_fields, magnitude,
-    reading_field_variants, type_reading_fields,
+    plain_reading, reading_field_variants, type_reading_fields,
 )
 from motionlens.config import DetectorSettings
 
@@ -41,10 +41,11 @@ def decode_records(records: DataFrame, keep_text: bool = False,
     staged = records.select(
         "partition", "offset", F.col("timestamp").alias("arrival_time"),
         text.alias("value_text"), *carry,
-    ).select("*", J.parse_once(J.parse_lenient(F.col("value_text"))).alias("_v"))
+    ).select("*", J.parse_once(plain_reading(F.col("value_text"))).alias("_plain")).select(
+        "*", J.parse_once(F.when(F.col("_plain").isNull(), J.parse_lenient(F.col("value_text")))).alias("_v"))
     fields = staged.select(
-        "partition", "offset", "arrival_time", "value_text", *carry,
-        J.is_object(F.col("value_text"), F.col("_v")).alias("is_object"),
+        "partition", "offset", "arrival_time", "value_text", *carry, "_plain",
+        (F.col("_plain").isNotNull() | J.is_object(F.col("value_text"), F.col("_v"))).alias("is_object"),
         *reading_field_variants(F.col("_v")),
     )
     decoded = fields.select(

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from motionlens.functions.readings import READING_COLUMNS
+from motionlens.functions.readings import READING_COLUMNS, plain_reading
 from motionlens.operators import records as rec
 from motionlens.sources.tables import read_table
 from tests.plain_rules import decode_reading, same_float
@@ -135,3 +135,26 @@ def test_text_behind_an_object_and_repeated_keys(spark):
     rows = rows.withColumns({"partition": F.lit(0), "timestamp": F.current_timestamp()})
     found = {r.offset: r.timestamp for r in rec.decode_records(rows).select("offset", "timestamp").collect()}
     assert found == {0: None, 1: None, 2: None, 3: 1, 4: 5, 5: None, 6: None}
+
+
+def test_plain_readings_decode_like_any_other(spark):
+    """Made-up readings: a further key sends a text through the strict parser, which has to agree."""
+    texts = ['"x": -0.0, "y": -0, "z": 0.1234567890123456789012', '"x": 123456789012345.5, "y": 3, "z": null',
+             '"timestamp": 8999999999999999999, "messageId": -999999999999999999, "accuracy": -999999999',
+             '"timestamp": 9223372036854775807, "accuracy": 2147483648', '"messageId": 9, "messageId": 10',
+             '"sessionId": "", "deviceId": " Ä 日本 😀", "sensorType": "a, b}: NaN"', '"x": 01', '"timestamp": 1.0',
+             '"sessionId": "a\tb"', '"sessionId": "a\\u0041"', '"x": 1e-05', '"accuracy": "3"', '"x": 1.', '"x": true']
+    values = [f"{{{text}{more}}}" for text in texts for more in ("", ', "more": 0')]
+    rows = spark.createDataFrame([(k, v.encode()) for k, v in enumerate(values)], "offset long, value binary")
+    rows = rows.withColumns({"partition": F.lit(0), "timestamp": F.lit(0).cast("timestamp")})
+    found = [[str(r[c]) for c in (*FIELDS, "is_object")]
+             for r in rec.decode_records(rows).orderBy("offset").collect()]
+    assert found[::2] == found[1::2]
+    plain = rows.orderBy("offset").select(plain_reading(F.col("value").cast("string")).isNotNull()).collect()
+    assert [p[0] for p in plain] == [k % 2 == 0 and k // 2 in (0, 1, 2, 4, 5) for k in range(len(values))]
+
+
+def test_most_records_are_plain_readings(spark, sf001):
+    text = F.col("value").cast("string")
+    records = read_table(spark, sf001, "sensor_records")
+    assert records.where(plain_reading(text).isNotNull()).count() > 0.9 * records.count()
