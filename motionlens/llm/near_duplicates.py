@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlens.llm.components import connected_components
-from motionlens.llm.shared import map_texts, may_be_among, settle, table
+from motionlens.llm.shared import map_texts, mark_likely, settle, table
 from motionlens.llm.shingles import mix, shingle_sets
 
 #: Links have a Jaccard similarity of at least 75 in 100.
@@ -244,7 +244,7 @@ def _links(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` that connect all similar nodes of each group."""
     wanted = groups.select(F.col("node").alias("wanted"), F.col("doc_id").alias("wanted_id"))
     texts = documents.select(F.col("doc_id").cast("long").alias("wanted_id"), "text")
-    texts = texts.where(may_be_among(wanted.select("wanted_id"), "wanted_id"))
+    texts = mark_likely(texts, "wanted_id", wanted.select("wanted_id"), "likely").where("likely").drop("likely")
     sets = settle(texts.join(wanted, "wanted_id").withColumn("s", map_texts(
         full_sets, "struct<node:bigint,shingles:binary>")("text"))
                   .where("s.node = wanted").select("s.*"), "sets")
@@ -292,9 +292,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
           .join(stay, "component_id").where("doc_id != component_id or node != _node")
           .select(F.col("doc_id").alias("_id"), F.col("node").alias("_set")))
 
-    marked = documents.withColumn("_copied", F.coalesce(
-        may_be_among(several.select("doc_id"), "doc_id"), F.lit(False)) & F.col("doc_id").isNotNull())
-    marked = marked.withColumn("_id", F.col("doc_id").cast("long"))
+    marked = mark_likely(documents, "doc_id", several.select("doc_id"), "_copied").withColumns({
+        "_copied": F.col("_copied") & F.col("doc_id").isNotNull(), "_id": F.col("doc_id").cast("long")})
     suspects = marked.where("_copied").withColumn("_set", map_texts(set_numbers, "bigint")("text"))
     left = suspects.join(go, ["_id", "_set"], "left_anti")
     wordless = left.where("_set = 0").select(*documents.columns)

@@ -1,12 +1,14 @@
 """Near duplicates and vector search against searches of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
 
 import corpus_pipeline
 from motionlens.llm import near_duplicates, packing, vector_search
+from motionlens.llm.shared import mark_likely
 from motionlens.llm.tokens import counter
 
 
@@ -88,6 +90,21 @@ def test_similar_nodes_meet_in_buckets_whose_ends_are_unlike_them(spark, monkeyp
         assert {r.node: r.component for r in found} == {20: 20, 21: 20, 30: 30, 31: 30, 32: 30}
 
 
+def test_dropping_copies_needs_one_python_process_per_task(spark):
+    documents = spark.createDataFrame(_texts(), "doc_id long, text string, source string")
+    plan = near_duplicates.keep_one_of_each(documents)._jdf.queryExecution().executedPlan().toString()
+    steps = [part.count("ArrowEvalPython") for part in re.split("Exchange|Scan", plan)]
+    assert max(steps) == 1
+
+
+def test_marked_rows_hold_all_wanted_ids_and_few_others(spark):
+    rows = spark.range(-500, 20_000).selectExpr("if(id = 7, null, id) as id")
+    marked = mark_likely(rows, "id", rows.where("id % 100 = 0"), "likely")
+    assert marked.columns == ["id", "likely"] and marked.count() == 20_500
+    assert marked.where("id % 100 = 0 and not likely").count() == 0
+    assert marked.where("id % 100 != 0 and likely").count() < 20
+
+
 def test_no_documents_have_no_copies(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_duplicates(none).count() == 0
