@@ -65,6 +65,8 @@ def test_a_session_with_most_rows_is_matched_across_chunks(spark):
                 expected = max(before, key=lambda r: (r[4], r[0], r[1]))[6] if before else None
                 beside = found[row[1]][sensor]
                 assert (beside and beside["x"]) == expected
+    # A join would move and sort all readings once more.
+    assert "Join" not in latest_beside(table)._jdf.queryExecution().executedPlan().toString()
 
 
 @BOTH
