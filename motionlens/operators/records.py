@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motionlens.functions import json_values as J
 from motionlens.functions.readings import (
     READING_COLUMNS, encode_reading, event_time, key_from_fields, magnitude,
-    plain_reading, reading_field_variants, type_reading_fields,
+    plain_reading, strict_reading, type_reading_fields,
 )
 from motionlens.config import DetectorSettings
 
@@ -46,7 +46,7 @@ def decode_records(records: DataFrame, keep_text: bool = False,
     fields = staged.select(
         "partition", "offset", "arrival_time", "value_text", *carry, "_plain",
         (F.col("_plain").isNotNull() | J.is_object(F.col("value_text"), F.col("_v"))).alias("is_object"),
-        *reading_field_variants(F.col("_v")),
+        F.when(F.col("_plain").isNull(), strict_reading(F.col("_v"))).alias("_strict"),
     )
     decoded = fields.select(
         "partition", "offset", "arrival_time", "value_text", *carry, "is_object",

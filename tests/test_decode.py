@@ -1,12 +1,16 @@
+import contextlib
+import io
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from motionlens.functions.readings import READING_COLUMNS, plain_reading
 from motionlens.operators import records as rec
+from motionlens.operators.cleaning import judged_records
 from motionlens.sources.tables import read_table
 from tests.plain_rules import decode_reading, same_float
 
@@ -158,3 +162,12 @@ def test_most_records_are_plain_readings(spark, sf001):
     text = F.col("value").cast("string")
     records = read_table(spark, sf001, "sensor_records")
     assert records.where(plain_reading(text).isNotNull()).count() > 0.9 * records.count()
+
+
+def test_decoding_is_short_enough_for_java_to_compile(spark, sf001):
+    """Java leaves methods of more than 8000 bytes uncompiled, and each record then takes longer."""
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        judged_records(read_table(spark, sf001, "sensor_records", spread=False)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8000
