@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlens.llm.components import connected_components
-from motionlens.llm.shared import map_texts, mark_likely, settle, table
+from motionlens.llm.shared import map_texts, mark_likely, settle, settle_last, table
 from motionlens.llm.shingles import mix, shingle_sets
 
 #: Links have a Jaccard similarity of at least 75 in 100.
@@ -198,7 +198,10 @@ def _groups(nodes: DataFrame) -> DataFrame:
     buckets = settle(keys.groupBy("key").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
         .where("low != high"), "buckets")
-    pairs = (keys.join(buckets, "key")
+    # Most keys are some node's own; they need not be moved again.
+    shared = mark_likely(keys, "key", buckets.select("key"), "likely").where("likely").drop("likely")
+    members = settle(shared.join(buckets, "key"), "members")
+    pairs = (members
              .select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     for end in "ab":
@@ -208,7 +211,7 @@ def _groups(nodes: DataFrame) -> DataFrame:
     close = pairs.where(apart <= MOST_DIFFERENT).select("a", "b")
     parts = settle(connected_components(close), "parts")
     # Up to three nodes, the two ends leave no pair out.
-    ties = settle(_ties(nodes, keys.join(buckets.where("size > 3").select("key"), "key"), parts), "ties")
+    ties = settle(_ties(nodes, members.where("size > 3").select("key", "node"), parts), "ties")
     joined = connected_components(ties).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     single = joined.select(F.col("component").alias("node"), "component").join(parts, "node", "left_anti")
     return (parts.union(single).join(joined, "component", "left")
@@ -284,7 +287,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     The row with the smallest id stays; of rows that share it, the one whose text
     comes first by its set's number.  Rows without an id, and texts without a word, all stay."""
-    found = settle(find_duplicates(documents).where("doc_id is not null and n_shingles > 0"), "copies")
+    found = settle_last(
+        lambda: find_duplicates(documents).where("doc_id is not null and n_shingles > 0"), "copies")
     copied = found.groupBy("component_id").count().where("count > 1")
     several = found.join(copied, "component_id", "left_semi")
     stay = several.where("kept").groupBy("component_id").agg(F.min("node").alias("_node"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlens.llm.near_duplicates import PRINTS, fingerprints, group_copies
-from motionlens.llm.shared import map_texts, settle, table
+from motionlens.llm.shared import map_texts, settle, settle_last, table
 from motionlens.llm.tokens import counter
 
 CAPACITY = 2048
@@ -122,22 +122,30 @@ def pack_tokens(documents: DataFrame, ranks_file: str | None = None) -> DataFram
     token ids of each piece.
 
     An id is a token's rank in the vocabulary; the first number after all ranks ends a
-    text.  Every piece comes from its own row, also where ids are null or repeated."""
+    text.  Every piece comes from its own row, also where ids are null or repeated.
+    Ids that fit two bytes are moved to their packs as such, from -2^15 on, in half the space."""
     ranks = read_ranks(ranks_file)
+    short = counter(ranks, PATTERN).library.n_vocab < 1 << 16
+    least, kind = (-(1 << 15), "smallint") if short else (0, "int")
 
-    def encode(texts: list[str]) -> list[list[list[int]]]:
+    def encode(texts: list[str]) -> pa.Array:
         library = counter(ranks, PATTERN).library
-        whole = ([*library.encode_ordinary(text), library.n_vocab] for text in texts)
-        return [[ids[a:a + CAPACITY] for a in range(0, len(ids), CAPACITY)] for ids in whole]
+        whole = [np.array([*library.encode_ordinary(text), library.n_vocab]) + least for text in texts]
+        pieces = [ids[a:a + CAPACITY] for ids in whole for a in range(0, len(ids), CAPACITY)]
+        ids = pa.array(np.concatenate(whole).astype(np.int16 if short else np.int32))
+        cut = lambda sizes, values: pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
+        return cut([-(-len(ids) // CAPACITY) for ids in whole], cut([len(piece) for piece in pieces], ids))
 
     rows = settle(documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "rows")
-    packed = pack_table(rows.select(F.col("row").alias("doc_id"), "source", "text"), ranks_file)
-    pieces = rows.select("row", "doc_id", F.posexplode(map_texts(encode, "array<array<int>>")("text"))
+    packed = settle_last(
+        lambda: pack_table(rows.select(F.col("row").alias("doc_id"), "source", "text"), ranks_file), "packed")
+    pieces = rows.select("row", "doc_id", F.posexplode(map_texts(encode, f"array<array<{kind}>>")("text"))
                          .alias("piece", "tokens"))
+    tokens = F.transform("tokens", lambda t: t.cast("int") - F.lit(least)) if short else F.col("tokens")
     return (packed.withColumnRenamed("doc_id", "row")
             .join(pieces.withColumn("piece", F.col("piece").cast("long")), ["row", "piece"])
-            .select("pack_id", "pack_offset", "doc_id", "piece", "first_token", "n_tokens", "tokens"))
+            .select("pack_id", "pack_offset", "doc_id", "piece", "first_token", "n_tokens", tokens.alias("tokens")))
 
 
 def read_ranks(ranks_file: str | None) -> bytes:

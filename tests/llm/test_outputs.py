@@ -1,14 +1,17 @@
 """Token files, chat text, packs and URL verdicts on small rows."""
 
 import os
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from motionlens.llm import chat_format, packing, token_files, url_filter
 from motionlens.llm.components import connected_components
+from motionlens.llm.shared import settle
 from motionlens.llm.tokens import counter, encoder
 
 
@@ -115,6 +118,35 @@ def test_packed_tokens_come_from_their_own_rows(spark):
     assert library.decode(whole[:-1]) == texts[4]
 
 
+def test_packing_keeps_only_its_rows_and_packs_on_disk(spark):
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = {*os.listdir(folder)}
+    texts = ["many words that two texts share, all but the last: " + end for end in ("one", "two", "quixotry 漢字")]
+    packed = packing.pack_tokens(spark.createDataFrame(
+        [(k, "a", text) for k, text in enumerate(texts)], "doc_id long, source string, text string"))
+    assert {name.rsplit("-", 1)[0] for name in {*os.listdir(folder)} - before} == {"rows", "packed"}
+    library = counter(packing.read_ranks(None), packing.PATTERN).library
+    found = {r.doc_id: r.tokens for r in packed.collect()}
+    assert found == {k: [*library.encode_ordinary(text), library.n_vocab] for k, text in enumerate(texts)}
+    assert min(map(min, found.values())) < 1 << 15 < max(map(max, found.values()))
+
+
+def test_settled_rows_leave_no_shuffle_files(spark):
+    cleaner = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleaner)
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    shuffles = lambda: {str(b) for b in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        blocks.diskBlockManager().getAllBlocks()) if str(b).startswith("shuffle_")}
+    old = shuffles()
+    settled = settle(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().repartition(3), "counts")
+    for _ in range(50):
+        if shuffles() <= old:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= old and settled.count() == 7
+    assert spark.conf.get(cleaner) == before
+
+
 RULES = [url_filter.Rule("allow", "good.org"), url_filter.Rule("block", "bad.org"),
          url_filter.Rule("allow", "bad.org", "/fine/")]
 
